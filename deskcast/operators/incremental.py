@@ -1,0 +1,41 @@
+"""Summaries that stay exact under late rows, even where they cannot be updated by adding."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from deskcast.operators.joins import narrowed_to
+from deskcast.session import cached
+from deskcast.sources.tables import ParquetTable
+
+
+class IncrementalSummary:
+    """A table with one row per key, kept current load by load.
+
+    Distinct counts and model fits need more than their own last value to take in a new row. Each
+    load, already condensed by the caller, is therefore appended to ``<folder>/ledger``; the keys
+    that it touches are then summarized again from their ledger partitions and upserted into
+    ``<folder>/table``. The append happens once per load id and the upsert is a pure function of
+    the ledger, so a load can be applied again after a stop at any point.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        partitioning: str,
+        summarize: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self.table = ParquetTable(spark, f"{folder}/table", partitioning)
+        self._ledger = ParquetTable(spark, f"{folder}/ledger", partitioning)
+        self._keys = keys
+        self._summarize = summarize
+
+    def apply(self, entries: DataFrame, load_id: str) -> None:
+        """Take in one load."""
+        with cached(entries):
+            self._ledger.append(entries, load_id)
+            touched = entries.select(*self._keys).distinct()
+            history = narrowed_to(self._ledger.read_partitions_of(entries), touched, self._keys)
+            self.table.upsert(self._summarize(history), self._keys)
