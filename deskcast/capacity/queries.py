@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskcast.capacity import forecast, forests, history, plan, publications, staffing, workload
+from deskcast.capacity.call_series import backtest_calls
 from deskcast.capacity.history import DailyHistory
 from deskcast.capacity.publications import PUBLICATION
 from deskcast.functions.dates import Horizon, wall_time
@@ -94,8 +95,8 @@ def plan_spread_by_weekday(
     days = plan.spread_by_weekday(
         forecast_calendar(spark, folder, as_of), daily_share_of_month(spark, folder, as_of)
     )
-    shares = ("raw_share", "share", "exact_share")
-    return days.select("desk_id", "forecast_date", "month_target", *shares, "volume", "exact_volume")
+    spread = ("raw_share", "share", "exact_share", "volume", "exact_volume")
+    return days.select("desk_id", "forecast_date", "month_target", *spread)
 
 
 def capacity_forecast_baseline(
@@ -238,6 +239,13 @@ def approx_monthly_decided_items(spark: SparkSession, folder: str) -> DataFrame:
     return workload.monthly_decided_items(store(sketches, new_folder(spark, "item-sketches")))
 
 
+def call_volume_backtest(
+    spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Backtest and forecast each desk's daily calls with the series model."""
+    return backtest_calls(daily_call_volume(spark, folder), as_of)
+
+
 def _history(spark: SparkSession, folder: str) -> DailyHistory:
     return DailyHistory.of(FolderSource(spark, folder))
 

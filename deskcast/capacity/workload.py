@@ -38,7 +38,7 @@ def workload_entries(calls: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def daily_item_sketches(decisions: DataFrame) -> DataFrame:
-    """Per desk and day, a HyperLogLog sketch of the items decided. Sketches add up over any span."""
+    """Per desk and day, a HyperLogLog sketch of the items decided, to be merged over any span."""
     decided = workload_decisions(decisions).where(F.col("item_id").isNotNull())
     return decided.groupBy("desk_id", "submit_date").agg(
         F.hll_sketch_agg("item_id", SKETCH_BITS).alias("sketch")

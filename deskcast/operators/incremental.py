@@ -3,9 +3,9 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deskcast.operators.joins import narrowed_to
-from deskcast.session import cached
+from deskcast.operators.joins import fits_broadcast
 from deskcast.sources.tables import ParquetTable
 
 
@@ -29,13 +29,20 @@ class IncrementalSummary:
     ) -> None:
         self.table = ParquetTable(spark, f"{folder}/table", partitioning)
         self._ledger = ParquetTable(spark, f"{folder}/ledger", partitioning)
-        self._keys = keys
+        self._keys = list(keys)
         self._summarize = summarize
 
     def apply(self, entries: DataFrame, load_id: str) -> None:
         """Take in one load."""
-        with cached(entries):
-            self._ledger.append(entries, load_id)
-            touched = entries.select(*self._keys).distinct()
-            history = narrowed_to(self._ledger.read_partitions_of(entries), touched, self._keys)
-            self.table.upsert(self._summarize(history), self._keys)
+        self._ledger.append(entries, load_id)
+        load, partitions = self._ledger.read_load(load_id)
+        history = self._ledger.read(partitions)
+        touched = load.select(*self._keys).distinct()
+        if self.table.exists() and fits_broadcast(touched):
+            touched = F.broadcast(touched)
+            changed = self._summarize(history.join(touched, self._keys, "left_semi"))
+            unchanged = self.table.read(partitions).join(touched, self._keys, "left_anti")
+            self.table.replace(changed.unionByName(unchanged), partitions)
+        else:
+            # Picking out this many keys would take a shuffle that sends a hot key to one task.
+            self.table.replace(self._summarize(history), partitions)

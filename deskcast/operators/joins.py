@@ -24,6 +24,11 @@ def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> Dat
     return shuffled.unionByName(in_place)
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether a table of narrow keys is small enough to broadcast, by count and not by estimate."""
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows whose keys are not in ``wanted``, if that can be done without a shuffle.
 
@@ -31,6 +36,6 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     more than ``MAX_BROADCAST_KEYS`` rows, all ``rows`` come back, since a shuffled join of raw
     rows would cost more than aggregating them and would send a hot key to one task.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
+    if not fits_broadcast(wanted):
         return rows
     return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")

@@ -8,7 +8,7 @@ segment and joined back on the keys and the segment, so points are shuffled once
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskcast.functions.arrays import collect_ordered
@@ -24,49 +24,56 @@ def segmented(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     # Stating that the join keys are never null keeps all readers of this shuffle identical, and
     # so lets Spark run it once.
-    placed = points.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, "ts")))
+    placed = points.where(" AND ".join(f"{_quoted(name)} IS NOT NULL" for name in (*keys, "ts")))
     segment = F.expr(f"coalesce(floor(unix_date(ts) / {SEGMENT_DAYS}), 0)")
     return spread(placed.withColumn("segment", segment), *keys, "segment")
 
 
-def sequenced(points: DataFrame, keys: Sequence[str], depth: int = 0) -> DataFrame:
+def sequenced(
+    points: DataFrame, keys: Sequence[str], depth: int = 0, **from_head: str
+) -> DataFrame:
     """Number the points of each series in time and look ``depth`` points back.
 
     Adds ``segment``, ``position`` (from 1), ``n_points`` and the earlier values ``prev1`` to
-    ``prev<depth>``, which are null before the start of the series.
+    ``prev<depth>``, which are null before the start of the series. Each keyword adds a column from
+    an SQL expression on ``head``, the array of the first ``depth`` values of the series.
     """
     rows = segmented(points.select(*keys, "ts", "y"), keys)
-    within = Window.partitionBy(*keys, "segment").orderBy("ts")
-    across = Window.partitionBy(*keys).orderBy("segment")
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within, across = _window([*keys, "segment"], "ts"), _window(keys, "segment")
+    whole = f"{across} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    # Every segment holds a point, so the last ``depth`` values lie in as many segments.
+    just_before = f"{across} ROWS BETWEEN {max(depth, 1)} PRECEDING AND 1 PRECEDING"
 
+    values = collect_ordered("y", by="ts")
     summaries = rows.groupBy(*keys, "segment").agg(
         F.count("y").alias("size"),
-        F.slice(F.reverse(collect_ordered("y", by="ts")), 1, depth).alias("tail"),
+        F.slice(values, 1, depth).alias("first"),
+        F.slice(F.reverse(values), 1, depth).alias("last"),
     )
-    # Every segment holds a point, so the last ``depth`` values lie in as many segments.
-    earlier_tails = F.collect_list("tail").over(across.rowsBetween(-max(depth, 1), -1))
-    carried = summaries.select(
-        *keys,
+    carried = summaries.selectExpr(
+        *map(_quoted, keys),
         "segment",
-        (F.sum("size").over(across) - F.col("size")).alias("offset"),
-        F.sum("size").over(whole).alias("n_points"),
-        F.slice(F.flatten(F.reverse(earlier_tails)), 1, depth).alias("lead_in"),
-    )
+        f"sum(size) OVER ({across}) - size AS offset",
+        f"sum(size) OVER ({whole}) AS n_points",
+        f"slice(flatten(collect_list(first) OVER ({whole})), 1, {depth}) AS head",
+        f"slice(flatten(reverse(collect_list(last) OVER ({just_before}))), 1, {depth}) AS lead_in",
+    ).selectExpr("*", *(f"{sql} AS {name}" for name, sql in from_head.items()))
+
     steps = range(1, depth + 1)
-    local = rows.select(
+    local = rows.selectExpr(
         "*",
-        F.row_number().over(within).alias("slot"),
-        *(F.lag("y", step).over(within).alias(f"prev{step}") for step in steps),
+        f"row_number() OVER ({within}) AS slot",
+        *(f"lag(y, {step}) OVER ({within}) AS prev{step}" for step in steps),
     )
-    return _join_segments(local, carried, keys).select(
-        *keys,
+    return _join_segments(local, carried, keys).selectExpr(
+        *map(_quoted, keys),
         "segment",
         "ts",
         "y",
-        F.expr("offset + slot AS position"),
+        "offset + slot AS position",
         "n_points",
-        *(F.expr(f"coalesce(prev{n}, get(lead_in, {n} - slot)) AS prev{n}") for n in steps),
+        *(f"coalesce(prev{step}, get(lead_in, {step} - slot)) AS prev{step}" for step in steps),
+        *from_head,
     )
 
 
@@ -92,23 +99,26 @@ def with_earlier_sums(
     ``terms`` maps new column names to SQL expressions. ``wanted`` names a flag that, once true,
     stays true to the end of the series. The rows before are only aggregated, and not returned.
     """
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    across = f"{_window(keys, f'segment, {wanted}')} {before}"
+    within = f"{_window([*keys, 'segment'], 'ts')} {before}"
 
-    def sum_before(term: str, partition: Sequence[str], order: str) -> str:
-        columns = ", ".join(f"`{name}`" for name in partition)
-        window = f"{'PARTITION BY' if partition else ''} {columns} ORDER BY {order}"
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"coalesce(sum({term}) OVER ({window} {frame}), 0)"
-
-    segment = [*keys, "segment"]
-    subtotals = rows.groupBy(*segment, wanted).agg(
+    subtotals = rows.groupBy(*keys, "segment", wanted).agg(
         *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
     )
-    opening = [f"{sum_before(name, keys, f'segment, {wanted}')} AS {name}" for name in terms]
-    carried = subtotals.select(*segment, wanted, *map(F.expr, opening)).where(wanted).drop(wanted)
-    running = {
-        name: F.expr(f"{name} + {sum_before(term, segment, 'ts')}") for name, term in terms.items()
-    }
-    return _join_segments(rows.where(wanted), carried, keys).withColumns(running)
+    carried = subtotals.selectExpr(
+        *map(_quoted, keys),
+        "segment",
+        wanted,
+        *(f"nvl(sum({name}) OVER ({across}), 0) AS carried_{name}" for name in terms),
+    )
+    return _join_segments(rows.where(wanted), carried.where(wanted).drop(wanted), keys).selectExpr(
+        *map(_quoted, rows.columns),
+        *(
+            f"carried_{name} + nvl(sum({term}) OVER ({within}), 0) AS {name}"
+            for name, term in terms.items()
+        ),
+    )
 
 
 def _join_segments(
@@ -116,3 +126,12 @@ def _join_segments(
 ) -> DataFrame:
     """The points are already placed and sorted for a merge join, so only the summaries move."""
     return rows.join(per_segment.hint("merge"), [*keys, "segment"], how)
+
+
+def _window(partition: Sequence[str], order: str) -> str:
+    columns = ", ".join(map(_quoted, partition))
+    return f"PARTITION BY {columns} ORDER BY {order}" if partition else f"ORDER BY {order}"
+
+
+def _quoted(name: str) -> str:
+    return f"`{name}`"

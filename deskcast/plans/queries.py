@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskcast.functions.dates import Horizon
 from deskcast.plans.capacity_forecast import run_capacity_forecast
 from deskcast.plans.priority_list import run_priority_list
+from deskcast.plans.scoring import score_book, train_and_store
 from deskcast.plans.series_analysis import run_series_analysis
 from deskcast.plans.snapshot import take_snapshot
 from deskcast.priority.eligibility import CallingRules
@@ -40,6 +41,13 @@ def priority_list_job(
     return run_priority_list(FolderSource(spark, folder), target, CallingRules(as_of))
 
 
+def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a trained classifier, load it again, and rank the whole book of items with it."""
+    source, output = FolderSource(spark, folder), new_folder(spark, "scoring")
+    train_and_store(source, f"{output}/model")
+    return score_book(source, folder_target(spark, output), f"{output}/model")
+
+
 def source_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the operational sources into a checked snapshot and report what is dirty."""
     return take_snapshot(FolderSource(spark, folder), new_folder(spark, "snapshot"))

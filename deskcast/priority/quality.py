@@ -77,7 +77,8 @@ def attribute_summary(items: DataFrame) -> DataFrame:
                 min({value}) AS min,
                 try_divide(double(sum({name})), count({name})) AS mean,
                 max({value}) AS max,
-                percentile_approx({value}, array(0.25, 0.5, 0.75), {_QUARTILE_ACCURACY}) AS quartiles
+                percentile_approx({value}, array(0.25, 0.5, 0.75), {_QUARTILE_ACCURACY})
+                    AS quartiles
             )"""
         )
 

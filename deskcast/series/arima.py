@@ -6,6 +6,7 @@ the only Python is the solution of one small system per model, whatever the leng
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -17,11 +18,13 @@ from deskcast.functions.arrays import batch_function
 from deskcast.operators.segments import attach, per_series, sequenced
 from deskcast.series.points import SERIES
 
-# A predictor that the others explain up to this share of its squares is redundant, and the series
-# singular. The margin lets a straight line count as one although its decimal steps are inexact.
+# A predictor that the others explain up to this share of its squares is redundant.
 _REDUNDANT = 1e-12
-# Errors and weights below this, relative to the differences, are rounding noise and become 0.
-_ROUNDING = 1e-13
+# Errors and weights below this, relative to the differences, are left by the solver and become 0.
+_NEGLIGIBLE = 1e-13
+# Variation below this, relative to the values, comes from storing them as doubles. It is why a
+# straight line counts as one although its decimal steps are inexact.
+_STORAGE_NOISE = 2e-15
 
 
 @dataclass(frozen=True)
@@ -64,57 +67,68 @@ def difference_lags(points: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFr
     """The rows that all model operators start from: sequenced points with their differences.
 
     ``is_complete`` marks the points whose ``diff`` and all lags exist; they form the regression.
+    ``opening`` holds the first p differences of the series and ``anchor`` is their median.
     """
-    levels = ["y", *(f"prev{step}" for step in range(1, spec.depth + 1))]
 
-    def difference(back: int) -> Column:
-        signed = ((-1) ** step * math.comb(spec.d, step) for step in range(spec.d + 1))
-        return F.expr(" + ".join(f"{sign} * {level}" for sign, level in zip(signed, levels[back:])))
+    def difference(newest_first: Iterable[str]) -> str:
+        signs = ((-1) ** step * math.comb(spec.d, step) for step in range(spec.d + 1))
+        return " + ".join(f"{sign} * {level}" for sign, level in zip(signs, newest_first))
 
-    differences = {name: difference(back) for back, name in enumerate(["diff", *spec.lags])}
-    return sequenced(points, spec.keys, spec.depth).withColumns(
-        {**differences, "is_complete": F.col("position") > spec.depth}
+    head = [f"get(head, {index})" for index in range(spec.depth)]
+    opening = ", ".join(difference(head[last::-1]) for last in range(spec.d, spec.depth))
+    rows = sequenced(
+        points,
+        spec.keys,
+        spec.depth,
+        opening=f"array({opening})",
+        anchor=f"sort_array(array({opening}))[{spec.p // 2}]",
+    )
+    levels = ["y", *(f"prev{step}" for step in range(1, spec.depth + 1))]
+    return rows.selectExpr(
+        "*",
+        *(f"{difference(levels[n:])} AS {name}" for n, name in enumerate(["diff", *spec.lags])),
+        f"position > {spec.depth} AS is_complete",
     )
 
 
 def regression_terms(spec: ArimaSpec) -> dict[str, str]:
-    """Per-row SQL terms whose sums are all that a fit needs to know of a series.
+    """Per-row SQL terms whose sums, the ``moments``, are all that a fit needs of a series.
 
-    They are the upper triangle of the products among 1, the lags and the difference.
+    They are the upper triangle of the products among 1, the lags and the difference, and then the
+    squared level. Differences are taken from the anchor, so that a steep trend costs no precision.
     """
-    pairs = combinations_with_replacement(["1D", *spec.lags, "diff"], 2)
+    variables = ["1D", *(f"({name} - anchor)" for name in [*spec.lags, "diff"])]
+    pairs = [*combinations_with_replacement(variables, 2), ("prev1", "prev1")]
     return {
         f"product{number}": f"IF(is_complete, {left} * {right}, 0D)"
         for number, (left, right) in enumerate(pairs)
     }
 
 
-def summed(terms: dict[str, str]) -> Column:
-    """Aggregate per-row terms into an array of their sums."""
-    return F.expr(f"array({', '.join(f'sum({term})' for term in terms.values())})")
-
+def fit(lagged: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
+    """One model per series, with the columns of ``solve``.
 
-def fit(lagged: DataFrame, spec: ArimaSpec = DEFAULT_SPEC, *aggregates: Column) -> DataFrame:
-    """One model per series, with the columns of ``solve`` and any further ``aggregates``.
-
-    ``last_ts`` and ``recent``, the last values with the newest first, are what forecasts start from.
+    Forecasts start from ``last_ts`` and ``recent``, the last values with the newest first.
     """
     levels = ["y", *(f"prev{step}" for step in range(1, spec.depth))]
-    recent = ", ".join(f"max(IF(position = n_points, {level}, NULL))" for level in levels)
+    arrays = {
+        "recent": [f"max(IF(position = n_points, {level}, NULL))" for level in levels],
+        "opening": [f"max(opening[{index}])" for index in range(spec.p)],
+        "moments": [f"sum({term})" for term in regression_terms(spec).values()],
+    }
     totals = per_series(
         lagged,
         spec.keys,
         F.count("*").alias("n_points"),
         F.max("ts").alias("last_ts"),
-        F.expr(f"array({recent}) AS recent"),
-        summed(regression_terms(spec)).alias("moments"),
-        *aggregates,
+        F.max("anchor").alias("anchor"),
+        *(F.expr(f"array({', '.join(elements)}) AS {name}") for name, elements in arrays.items()),
     )
-    return solve(totals, spec, F.col("n_points"))
+    return solve(totals, spec, "n_points")
 
 
-def solve(totals: DataFrame, spec: ArimaSpec, n_points: Column) -> DataFrame:
-    """Solve each row's ``moments``, the summed regression terms of ``n_points`` points.
+def solve(totals: DataFrame, spec: ArimaSpec, n_points: str) -> DataFrame:
+    """Solve each row's ``moments``, which stem from as many points as the column ``n_points`` says.
 
     Adds ``status`` ('ok', 'short' or 'singular') and, null unless it is 'ok': ``coef`` with the
     constant first, its ``std_err``, the mean squared residual ``sigma2``, and ``sigma2_by_order``
@@ -124,9 +138,10 @@ def solve(totals: DataFrame, spec: ArimaSpec, n_points: Column) -> DataFrame:
         _least_squares,
         "coef array<double>, std_err array<double>, sigma2 double, sigma2_by_order array<double>",
     )
-    is_short = n_points < spec.min_points
-    status = F.when(is_short, "short").when(F.col("sigma2").isNull(), "singular").otherwise("ok")
-    return totals.select("*", least_squares("moments", is_short)).withColumn("status", status)
+    is_short = f"{n_points} < {spec.min_points}"
+    status = f"CASE WHEN {is_short} THEN 'short' WHEN sigma2 IS NULL THEN 'singular' ELSE 'ok' END"
+    solved = totals.select("*", least_squares("moments", "anchor", F.expr(is_short)))
+    return solved.withColumn("status", F.expr(status))
 
 
 def one_step_prediction(spec: ArimaSpec) -> Column:
@@ -138,49 +153,65 @@ def one_step_prediction(spec: ArimaSpec) -> Column:
 
 
 def residuals(lagged: DataFrame, models: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
-    """The complete lagged rows of series with a model, with ``fitted`` and ``residual`` added."""
+    """For the complete rows of series with a model, the ``fitted`` value and the ``residual``."""
     usable = models.where(F.col("status") == "ok").select(*spec.keys, "segments", "coef", "sigma2")
     fitted = F.when(F.col("sigma2") > 0, one_step_prediction(spec)).otherwise(F.col("y"))
     return (
         attach(lagged.where("is_complete"), usable, spec.keys)
         .withColumn("fitted", fitted)
-        .select(*lagged.columns, "fitted", (F.col("y") - F.col("fitted")).alias("residual"))
+        .transform(as_residuals, spec)
     )
 
 
+def as_residuals(fitted: DataFrame, spec: ArimaSpec) -> DataFrame:
+    """Cut lagged rows with a ``fitted`` value down to the table of residuals."""
+    residual = F.expr("y - fitted AS residual")
+    return fitted.select(*spec.keys, "segment", "ts", "y", "fitted", residual)
+
+
 def moment_matrices(moments: np.ndarray) -> np.ndarray:
-    """Unpack rows of summed regression terms into symmetric matrices."""
-    size = math.isqrt(2 * moments.shape[1])
+    """Unpack the cross products in rows of moments into symmetric matrices."""
+    products = moments[:, :-1]
+    size = math.isqrt(2 * products.shape[1])
     rows, columns = np.triu_indices(size)
-    matrices = np.empty((len(moments), size, size))
-    matrices[:, rows, columns] = matrices[:, columns, rows] = moments
+    matrices = np.empty((len(products), size, size))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = products
     return matrices
 
 
-def _least_squares(moments: np.ndarray, is_short: np.ndarray) -> tuple[np.ndarray, ...]:
+def _least_squares(
+    moments: np.ndarray, anchor: np.ndarray, is_short: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """Sweep the predictors in one by one (Goodnight, 1979), for a whole batch of models at once."""
     matrix = moment_matrices(moments)
-    n_rows = matrix[:, 0, :1].copy()
+    n_rows = moments[:, :1]
     scale = np.sqrt(np.einsum("nii->ni", matrix))
     scale[scale == 0] = 1
     matrix /= scale[:, :, None] * scale[:, None, :]
+    noise = _STORAGE_NOISE**2 * moments[:, -1:] / scale**2
 
-    solvable = ~is_short & np.isfinite(moments).all(axis=1)
     unexplained = np.empty((len(matrix), matrix.shape[1] - 1))
     for k in range(unexplained.shape[1]):
         column = matrix[:, :, k].copy()
-        pivot = column[:, k, None]
-        solvable &= pivot[:, 0] > _REDUNDANT
+        pivot = np.where(column[:, k] > _REDUNDANT, column[:, k], np.nan)[:, None]
         matrix -= column[:, :, None] * (column / pivot)[:, None, :]
         matrix[:, :, k] = matrix[:, k, :] = column / pivot
         matrix[:, k, k] = -1 / pivot[:, 0]
         unexplained[:, k] = matrix[:, -1, -1]
-    weights, inflation = matrix[:, -1, :-1], -np.einsum("nii->ni", matrix)[:, :-1]
-    solvable &= inflation.max(axis=1) < 1 / _REDUNDANT
+    weights, inverse = matrix[:, -1, :-1], -matrix[:, :-1, :-1]
+    own_share = 1 / np.einsum("nii->ni", inverse)
+    solvable = (own_share > np.maximum(noise[:, :-1], _REDUNDANT)).all(axis=1)
+    solvable &= ~is_short & np.isfinite(moments).all(axis=1)
 
-    unexplained[unexplained < _ROUNDING] = 0
-    weights[np.abs(weights) < _ROUNDING] = 0
+    unexplained[unexplained < np.maximum(noise[:, -1:], _NEGLIGIBLE)] = 0
+    weights[np.abs(weights) < _NEGLIGIBLE] = 0
     unexplained[~solvable] = weights[~solvable] = np.nan
     variances = unexplained * scale[:, -1:] ** 2 / n_rows
-    std_err = np.sqrt(variances[:, -1:] * inflation) / scale[:, :-1]
-    return weights * scale[:, -1:] / scale[:, :-1], std_err, variances[:, -1], variances
+
+    # This map undoes the scaling, and moves the constant from the anchor back to zero.
+    restore = np.eye(weights.shape[1]) / scale[:, None, :-1]
+    restore[:, 0, 1:] = -anchor[:, None] / scale[:, 1:-1]
+    coef = np.einsum("nij,nj->ni", restore, weights) * scale[:, -1:]
+    coef[:, 0] += anchor
+    std_err = np.sqrt(variances[:, -1:] * (restore @ inverse * restore).sum(axis=2))
+    return coef, std_err, variances[:, -1], variances

@@ -19,23 +19,14 @@ from deskcast.series.points import SERIES
 TRAIN_SHARE = 0.66
 
 
-def refits(
-    lagged: DataFrame, spec: ArimaSpec, train_share: float, **further: dict[str, str]
-) -> DataFrame:
-    """The test points, each with the least-squares model of its ``n_history`` earlier points.
-
-    Each keyword names further per-row terms; their sums over those points become an array column.
-    """
-    groups = {"moments": arima.regression_terms(spec), **further}
-    terms = {name: term for group in groups.values() for name, term in group.items()}
+def refits(lagged: DataFrame, spec: ArimaSpec, train_share: float) -> DataFrame:
+    """The test points, each with the least-squares model of its ``n_history`` earlier points."""
+    terms = arima.regression_terms(spec)
     split = with_chronological_split(lagged, train_share)
-    histories = with_earlier_sums(split, spec.keys, terms, wanted="is_test").select(
-        *lagged.columns,
-        (F.col("position") - 1).alias("n_history"),
-        F.col("y").alias("actual"),
-        *(F.expr(f"array({', '.join(group)}) AS {name}") for name, group in groups.items()),
+    histories = with_earlier_sums(split, spec.keys, terms, wanted="is_test").selectExpr(
+        "*", "position - 1 AS n_history", "y AS actual", f"array({', '.join(terms)}) AS moments"
     )
-    return arima.solve(histories, spec, F.col("n_history"))
+    return arima.solve(histories.drop(*terms), spec, "n_history")
 
 
 def walk_forward(

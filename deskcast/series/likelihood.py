@@ -6,7 +6,7 @@ same sums as least squares. So Spark does the same aggregation, and each fit, al
 backtest, iterates on a few dozen numbers however long the series is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskcast.functions.arrays import batch_function
@@ -15,7 +15,6 @@ from deskcast.series import arima, backtest
 from deskcast.series.arima import DEFAULT_SPEC, ArimaSpec
 from deskcast.series.diagnostics import named_elements, normal_tests
 from deskcast.series.newton import maximize_likelihood, shorter_predictors
-from deskcast.session import spread
 
 
 def fit(lagged: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
@@ -24,8 +23,7 @@ def fit(lagged: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
     The table serves forecasts and roots like that of ``arima.fit``. It adds ``mean_diff``,
     ``loglik`` and ``converged``, and its first ``std_err`` is that of the mean difference.
     """
-    opening = arima.summed(_opening_terms(spec)).alias("opening")
-    return _refined(arima.fit(lagged, spec, opening), *spec.keys, "last_ts")
+    return _refined(arima.fit(lagged, spec))
 
 
 def fit_summary(models: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
@@ -43,7 +41,7 @@ def coefficient_tests(models: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> Data
 
 
 def residuals(lagged: DataFrame, models: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
-    """Every lagged row that has a difference, with ``fitted`` and ``residual`` added.
+    """For every point that has a difference, the ``fitted`` value and the ``residual``.
 
     An opening difference is predicted as well as the model can from the fewer ones before it.
     """
@@ -55,7 +53,7 @@ def residuals(lagged: DataFrame, models: DataFrame, spec: ArimaSpec = DEFAULT_SP
         .fillna(0.0, spec.lags)
         .withColumn("coef", F.slice("predictors", n_lags * (spec.p + 1) + 1, spec.p + 1))
         .withColumn("fitted", arima.one_step_prediction(spec))
-        .select(*lagged.columns, "fitted", (F.col("y") - F.col("fitted")).alias("residual"))
+        .transform(arima.as_residuals, spec)
     )
 
 
@@ -63,8 +61,7 @@ def walk_forward(
     lagged: DataFrame, spec: ArimaSpec = DEFAULT_SPEC, train_share: float = backtest.TRAIN_SHARE
 ) -> DataFrame:
     """Per test point that has a model, the full refit on all earlier points and its prediction."""
-    starts = backtest.refits(lagged, spec, train_share, opening=_opening_terms(spec))
-    return _refined(starts, *spec.keys, "ts").select(
+    return _refined(backtest.refits(lagged, spec, train_share)).select(
         *spec.keys,
         "ts",
         "n_history",
@@ -77,12 +74,7 @@ def walk_forward(
     )
 
 
-def _opening_terms(spec: ArimaSpec) -> dict[str, str]:
-    """The opening differences are the lags of the first complete row."""
-    return {f"opening_{lag}": f"IF(position = {spec.depth + 1}, {lag}, 0D)" for lag in spec.lags}
-
-
-def _refined(starts: DataFrame, *identity: str) -> DataFrame:
+def _refined(starts: DataFrame) -> DataFrame:
     maximize = batch_function(
         maximize_likelihood,
         "mean_diff double, coef array<double>, std_err array<double>, sigma2 double,"
@@ -90,8 +82,8 @@ def _refined(starts: DataFrame, *identity: str) -> DataFrame:
     )
     usable = starts.where(F.col("status") == "ok").drop("std_err", "sigma2", "sigma2_by_order")
     kept = [name for name in usable.columns if name != "coef"]
-    return spread(usable, *identity).select(*kept, maximize("moments", "opening", "coef"))
+    return usable.select(*kept, maximize("moments", "anchor", "opening", "coef"))
 
 
-def _weights(spec: ArimaSpec) -> list:
+def _weights(spec: ArimaSpec) -> list[Column]:
     return named_elements("coef", ["intercept", *spec.weights])[1:]

@@ -10,17 +10,25 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Spark removes a checkpoint once no DataFrame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job compiles more than the 100 classes that Spark keeps by default, and would redo them.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python line of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def get_session(app_name: str = "deskcast") -> SparkSession:
-    """The session of a job. Master, memory and shuffle width are left to the cluster."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+
+def session_builder(app_name: str = "deskcast") -> SparkSession.Builder:
+    """A builder with the preferred settings. Master, memory and shuffle width are the cluster's."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,14 +68,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*columns).where(F.lit(False))
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Hash ``rows`` over every core ahead of work that costs far more than their bytes suggest.
 
     The partition count is explicit because adaptive execution would merge such small partitions.
     """
     spark = rows.sparkSession
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_width, spark.sparkContext.defaultParallelism), *columns)
+    adaptive_width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    width = int(adaptive_width or spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(width, spark.sparkContext.defaultParallelism), *columns)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

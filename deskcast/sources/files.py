@@ -10,6 +10,7 @@ class Folder:
     """A folder on Spark's file system, for listings and JSON documents of a few kilobytes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._jvm = spark._jvm
         self._root = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -22,6 +23,8 @@ class Folder:
 
     def read_json(self, name: str) -> dict:
         """The document stored under ``name``."""
+        if not self._fs.exists(self._child(name)):
+            raise FileNotFoundError(f"{self.path}/{name} does not exist.")
         stream = self._fs.open(self._child(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -37,7 +40,7 @@ class Folder:
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise FileExistsError(f"{final.toString()} was written by another run.")
+            raise FileExistsError(f"{self.path}/{name} was written by another run.")
 
     def _child(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self._root, name)

@@ -7,15 +7,15 @@ Nothing is deleted or changed in place.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskcast.session import cached
+from deskcast.session import cached, no_rows
 from deskcast.sources.files import Folder
 
 
@@ -60,7 +60,7 @@ class _Version:
     number: int = 0
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
-    loads: list[str] = field(default_factory=list)
+    loads: dict[str, str] = field(default_factory=dict)
 
 
 class ParquetTable:
@@ -69,8 +69,8 @@ class ParquetTable:
     A write fails with ``FileExistsError`` if someone else has written in between, so a decision
     taken on the rows that were read is never applied to different rows.
 
-    ``partitioning`` is an integer SQL expression with few values, such as ``by_year("day")``. It
-    is fixed by the first write, and merges rewrite only the partitions that they touch.
+    ``partitioning`` is an SQL expression with few integer values and no null, such as
+    ``by_year("day")``. The first write fixes it. Merges rewrite only the partitions they touch.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitioning: str | None = None) -> None:
@@ -86,17 +86,31 @@ class ParquetTable:
         """Whether anything was ever written."""
         return self._version.number > 0
 
-    def read(self) -> DataFrame:
-        """The stored rows. Later writes do not change the returned DataFrame."""
-        return self._read(self._version.folders)
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions in which ``rows`` fall."""
-        return self._read(self._partitions_of(rows))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Exchange the whole content in one step."""
-        self._write(rows, kept={})
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, or those of some partitions. Later writes do not change the result."""
+        folders = self._version.folders
+        chosen = folders if partitions is None else folders.keys() & partitions
+        return self._read(name for part in chosen for name in folders[part])
+
+    def read_load(self, load_id: str) -> tuple[DataFrame, set[str]]:
+        """The rows that were appended as one load, and the partitions that they went to."""
+        written = self._version.loads[load_id]
+        found = {
+            part: name
+            for part, names in self._version.folders.items()
+            for name in names
+            if name.startswith(written)
+        }
+        return self._read(found.values()), set(found)
+
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Exchange the whole content, or that of some partitions, in one step."""
+        if partitions is None:
+            self._write(rows, kept={})
+        else:
+            folders = self._version.folders
+            kept = {part: names for part, names in folders.items() if part not in partitions}
+            self._write(self._aligned(rows), kept)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add all of ``rows`` or none. A ``load_id`` that was appended before is ignored."""
@@ -108,26 +122,26 @@ class ParquetTable:
     ) -> None:
         """Rewrite the partitions that ``changes`` fall in as ``combine(stored, changes)``."""
         if not self.exists():
-            self.replace(combine(changes.where(F.lit(False)), changes))
-            return
-        with cached(changes):
-            touched = self._partitions_of(changes)
-            if touched:
-                folders = self._version.folders
-                kept = {part: folders[part] for part in folders.keys() - touched}
-                self._write(self._aligned(combine(self._read(touched), changes)), kept)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
+            self.replace(combine(no_rows(self.spark, changes.schema), changes))
+        elif self._version.partitioning is None:
+            self.replace(self._aligned(combine(self.read(), changes)))
+        elif values := changes.selectExpr(self._version.partitioning).distinct().collect():
+            touched = {str(value) for (value,) in values}
+            self.replace(combine(self.read(touched), changes), touched)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], keep: str | None = None) -> None:
         """Store ``changes`` in place of the rows with the same keys.
 
-        A change that does not meet ``keep`` takes its key out of the table instead.
+        ``keep`` names a flag that is not stored. Unless it is true, the key leaves the table.
         """
 
         def overlay(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            untouched = stored.join(changed, list(keys), "left_anti").select(*changed.columns)
-            return untouched.unionByName(changed if keep is None else changed.where(keep))
+            kept = changed if keep is None else changed.where(keep).drop(keep)
+            untouched = stored.join(changed, list(keys), "left_anti")
+            return untouched.select(*kept.columns).union(kept)
 
-        self.merge(changes, overlay)
+        with cached(changes):
+            self.merge(changes, overlay)
 
     def unused_folders(self) -> list[str]:
         """The data folders that this version no longer needs, for a retention policy to expire."""
@@ -135,20 +149,12 @@ class ParquetTable:
         written = Folder(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
-    def _read(self, partitions: Iterable[str]) -> DataFrame:
+    def _read(self, names: Iterable[str]) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.path}.")
-        paths = [
-            f"{self.path}/data/{name}"
-            for part in sorted(partitions)
-            for name in self._version.folders.get(part, [])
-        ]
+        paths = sorted(f"{self.path}/data/{name}" for name in names)
         return self.spark.read.schema(StructType.fromJson(self._version.schema)).parquet(*paths)
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        values = rows.selectExpr(self._version.partitioning or "0").distinct().collect()
-        return {str(value) for (value,) in values}
-
     def _aligned(self, rows: DataFrame) -> DataFrame:
         if not self.exists():
             return rows
@@ -162,21 +168,20 @@ class ParquetTable:
     def _write(
         self, rows: DataFrame, kept: dict[str, list[str]], load_id: str | None = None
     ) -> None:
-        folders = dict(kept)
-        for part, name in self._write_folders(rows).items():
-            folders[part] = [*folders.get(part, []), name]
+        name, folders = uuid.uuid4().hex, dict(kept)
+        for part, written in self._write_folder(rows, name).items():
+            folders[part] = [*folders.get(part, []), written]
         version = _Version(
             partitioning=self._version.partitioning,
             number=self._version.number + 1,
             schema=rows.schema.jsonValue(),
             folders=folders,
-            loads=self._version.loads + ([] if load_id is None else [load_id]),
+            loads=self._version.loads | ({} if load_id is None else {load_id: name}),
         )
         self._versions.create_json(f"{version.number:010d}.json", asdict(version))
         self._version = version
 
-    def _write_folders(self, rows: DataFrame) -> dict[str, str]:
-        name = uuid.uuid4().hex
+    def _write_folder(self, rows: DataFrame, name: str) -> dict[str, str]:
         target = f"{self.path}/data/{name}"
         if self._version.partitioning is None:
             rows.write.parquet(target)

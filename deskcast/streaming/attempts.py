@@ -1,7 +1,6 @@
 """The stream on the feed of contact attempts."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deskcast.priority.eligibility import CallingRules, attempt_totals, callable_if_untried
 from deskcast.session import materialize
@@ -21,10 +20,12 @@ def callable_items(
     )
     table = ParquetTable(attempts.sparkSession, f"{folder}/table")
     if not table.exists():
-        table.replace(untried.withColumn("total_attempts", F.lit(None).cast("long")))
+        table.replace(untried.selectExpr("item_id", "desk_id", "bigint(NULL) AS total_attempts"))
 
     def upsert(totals: DataFrame) -> None:
-        tried = untried.join(totals.select("item_id", "total_attempts"), "item_id")
-        table.upsert(tried, ["item_id"], keep=F.expr(rules.attempt_condition))
+        tried = untried.join(totals, "item_id").selectExpr(
+            "item_id", "desk_id", "total_attempts", f"{rules.attempt_condition} AS is_eligible"
+        )
+        table.upsert(tried, ["item_id"], keep="is_eligible")
 
     return TableStream.of_totals(attempt_totals(attempts), upsert, table, folder)

@@ -24,7 +24,8 @@ def daily_call_counts(calls: DataFrame, folder: str) -> TableStream:
             F.sum("deliveries").alias("calls"), F.count_distinct("call_id").alias("distinct_calls")
         )
 
-    summary = IncrementalSummary(calls.sparkSession, folder, _DAY, by_quarter("call_date"), summarize)
+    spark = calls.sparkSession
+    summary = IncrementalSummary(spark, folder, _DAY, by_quarter("call_date"), summarize)
     return TableStream.of_summary(calls, condense, summary, folder)
 
 
@@ -43,7 +44,7 @@ def band_alerts(calls: DataFrame, published: DataFrame, folder: str) -> TableStr
 
     def upsert(days: DataFrame) -> None:
         compared = days.join(bounds, _DAY).select(*_DAY, "calls", "batch_id", "calls_upper")
-        alerts.upsert(compared, _DAY, keep=is_exceeded)
+        alerts.upsert(compared.withColumn("is_exceeded", is_exceeded), _DAY, keep="is_exceeded")
 
     totals = history.daily_calls(calls.where(F.col("call_id").isNotNull()))
     return TableStream.of_totals(totals, upsert, alerts, folder)

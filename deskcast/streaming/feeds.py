@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deskcast.operators.incremental import IncrementalSummary
-from deskcast.session import cached, new_folder
+from deskcast.session import cached, new_folder, no_rows
 from deskcast.sources.schemas import SCHEMAS
 from deskcast.sources.tables import ParquetTable
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """Stream the Parquet files that land under ``folder``, with the schema declared for ``table``."""
+    """Stream the Parquet files that land under ``folder``, with the schema of ``table``."""
     return spark.readStream.schema(SCHEMAS[table]).load(
         folder, "parquet", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
     )
@@ -50,7 +50,11 @@ class TableStream:
 
     @classmethod
     def of_totals(
-        cls, totals: DataFrame, upsert: Callable[[DataFrame], None], table: ParquetTable, folder: str
+        cls,
+        totals: DataFrame,
+        upsert: Callable[[DataFrame], None],
+        table: ParquetTable,
+        folder: str,
     ) -> "TableStream":
         """Hand the changed rows of a streaming aggregation to ``upsert``."""
 
@@ -85,7 +89,7 @@ class TableStream:
         """Take in everything that has arrived, stop, and return the table."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
         if not self.table.exists():
-            self.apply(self.table.spark.createDataFrame([], self.rows.schema), -1)
+            self.apply(no_rows(self.table.spark, self.rows.schema), -1)
         return self.table.read()
 
     def _writer(self) -> DataStreamWriter:

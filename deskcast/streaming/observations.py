@@ -9,8 +9,10 @@ from deskcast.series.points import SERIES, current_points
 from deskcast.sources.tables import by_hash
 from deskcast.streaming.feeds import TableStream
 
+BUCKETS = 8
 
-def series_forecasts(deliveries: DataFrame, folder: str, buckets: int = 8) -> TableStream:
+
+def series_forecasts(deliveries: DataFrame, folder: str, buckets: int = BUCKETS) -> TableStream:
     """The next value of each series, refitted whenever a new, late or revised point arrives.
 
     A late point shifts all lags after it, so a changed series is refitted from all its points.

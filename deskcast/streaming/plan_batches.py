@@ -37,6 +37,7 @@ def forecast_queue(
     is_waiting = ~F.col("batch_id").eqNullSafe(F.col("last_batch"))
 
     def upsert(changed: DataFrame) -> None:
-        queue.upsert(changed.join(last, "desk_id", "left"), ["desk_id"], keep=is_waiting)
+        compared = changed.join(last, "desk_id", "left").withColumn("is_waiting", is_waiting)
+        queue.upsert(compared.drop("last_batch"), ["desk_id"], keep="is_waiting")
 
     return TableStream.of_totals(desks, upsert, queue, folder)

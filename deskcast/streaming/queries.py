@@ -44,7 +44,7 @@ def stream_eligible_items(
         CallingRules(as_of),
         new_folder(spark, "callable-items"),
     )
-    return stream.catch_up().drop("approval_date")
+    return stream.catch_up()
 
 
 def stream_plan_batches(
@@ -57,7 +57,7 @@ def stream_plan_batches(
         Horizon(as_of),
         new_folder(spark, "forecast-queue"),
     )
-    return stream.catch_up().drop("last_batch")
+    return stream.catch_up()
 
 
 def stream_series_forecast(spark: SparkSession, folder: str) -> DataFrame:
