@@ -47,6 +47,12 @@ _MONTH_DAYS = f"""(
     WINDOW same_month AS (PARTITION BY desk_id, year(approval_date), month(approval_date))
 )"""
 
+MONTHLY_ITEM_VOLUME = f"""
+SELECT DISTINCT desk_id, date_trunc('month', approval_date)::DATE AS month_start, month_total,
+    observed_days
+FROM {_MONTH_DAYS}
+"""
+
 DAILY_SHARE_OF_MONTH = f"""
 SELECT desk_id, approval_date, strftime(approval_date, '%Y-%m') AS year_month, weekday, volume,
     month_total, observed_days, volume / month_total AS share

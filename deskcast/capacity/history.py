@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskcast.functions.dates import month_start
+from deskcast.functions.dates import first_of_month, month_start
 from deskcast.session import materialize
 from deskcast.sources.readers import Source
 
@@ -52,8 +52,15 @@ def daily_decisions(decisions: DataFrame, types: Sequence[str] = WORKLOAD_DECISI
     )
 
 
+def monthly_volume(volume: DataFrame) -> DataFrame:
+    """Per desk and month, the total volume and the number of days with any."""
+    return volume.groupBy("desk_id", month_start("approval_date").alias("month_start")).agg(
+        F.sum("volume").alias("month_total"), F.count("*").alias("observed_days")
+    )
+
+
 def with_month_totals(volume: DataFrame) -> DataFrame:
-    """Add the month's total volume and ``observed_days``, its number of days with any volume."""
+    """Add the two totals of ``monthly_volume`` to each day of the month."""
     month = Window.partitionBy("desk_id", month_start("approval_date"))
     return volume.withColumns(
         {"month_total": F.sum("volume").over(month), "observed_days": F.count("*").over(month)}
@@ -62,7 +69,7 @@ def with_month_totals(volume: DataFrame) -> DataFrame:
 
 def daily_shares(volume: DataFrame, as_of: datetime) -> DataFrame:
     """Each day's fraction of its month's volume, for the months finished by ``as_of``."""
-    finished = volume.where(F.col("approval_date") < as_of.date().replace(day=1))
+    finished = volume.where(F.col("approval_date") < first_of_month(as_of))
     return with_month_totals(finished).select(
         "desk_id",
         "approval_date",
@@ -130,6 +137,14 @@ class DailyHistory:
         """The same history with its volume computed once, for work that reads it several times."""
         return replace(self, volume=materialize(self.volume))
 
+    def before(self, day: date) -> "DailyHistory":
+        """The history up to the eve of ``day``."""
+        return DailyHistory(
+            self.volume.where(F.col("approval_date") < day),
+            self.calls.where(F.col("call_date") < day),
+            self.decisions.where(F.col("submit_date") < day),
+        )
+
     def training_days(self) -> DataFrame:
         """``call_days`` and ``decision_days`` together, told apart by ``target``."""
         calls = call_days(self.volume, self.calls)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deskcast.capacity import forecast, forests, history, plan, publications, staffing, workload
 from deskcast.capacity.call_series import backtest_calls
+from deskcast.capacity.hindcast import hindcast_errors
 from deskcast.capacity.history import DailyHistory
 from deskcast.capacity.publications import PUBLICATION
 from deskcast.functions.dates import Horizon, wall_time
@@ -34,6 +35,11 @@ def daily_decision_volume(spark: SparkSession, folder: str) -> DataFrame:
     return history.daily_decisions(read_table(spark, folder, "decisions"))
 
 
+def monthly_item_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Total each desk's closed items and working days per month, the actuals of the plan."""
+    return history.monthly_volume(daily_item_volume(spark, folder))
+
+
 def daily_share_of_month(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
@@ -103,12 +109,9 @@ def capacity_forecast_baseline(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Forecast workload and headcount from weekday averages alone."""
-    days = forecast.baseline_forecast(
-        forecast_calendar(spark, folder, as_of),
-        _history(spark, folder).with_stored_volume(),
-        reviewer_productivity(spark, folder, as_of),
-        as_of,
-    )
+    past = _history(spark, folder).with_stored_volume()
+    days = forecast.baseline_workload(forecast_calendar(spark, folder, as_of), past, as_of)
+    days = staffing.with_headcount(days, reviewer_productivity(spark, folder, as_of))
     work = ("volume", "manual_rate", "manual_volume", "calls", "decisions")
     staff = ("productivity", "daily_headcount", "weekly_decisions", "weekly_headcount")
     return days.select("desk_id", "forecast_date", *work, *staff)
@@ -154,6 +157,13 @@ def forest_holdout_scores(
     return forests.holdout_scores(forests.fit_forests(past, as_of))
 
 
+def capacity_hindcast_error(
+    spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Forecast the last three finished months again, by forests and by averages, and score both."""
+    return hindcast_errors(_history(spark, folder).with_stored_volume(), as_of)
+
+
 def call_forecast_band(spark: SparkSession, folder: str) -> DataFrame:
     """Put a lower and an upper bound around every published daily call forecast."""
     days = publications.with_call_band(_publication_days(spark, folder))
@@ -171,16 +181,14 @@ def call_band_coverage(
 
 def daily_headcount(spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """Convert every published day's decisions into reviewers at today's productivity."""
-    return _staffed_days(spark, folder, as_of).selectExpr(
-        *PUBLICATION, "forecast_date", "decisions", "productivity", "daily_headcount AS headcount"
-    )
+    rates = reviewer_productivity(spark, folder, as_of)
+    return staffing.published_daily_headcount(_publication_days(spark, folder), rates)
 
 
 def weekly_headcount(spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """Convert published decisions into reviewers per Saturday-start week."""
-    week = ("week_start", "week", "days_in_week", "is_partial_week", "weekly_decisions")
-    days = _staffed_days(spark, folder, as_of).withColumnRenamed("weekly_headcount", "headcount")
-    return days.select(*PUBLICATION, *week, "productivity", "headcount").distinct()
+    rates = reviewer_productivity(spark, folder, as_of)
+    return staffing.published_weekly_headcount(_publication_days(spark, folder), rates)
 
 
 def published_forecast_accuracy(
@@ -254,11 +262,6 @@ def _publication_days(spark: SparkSession, folder: str) -> DataFrame:
     return publications.publication_days(read_table(spark, folder, "published_forecasts"))
 
 
-def _staffed_days(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
-    rates = reviewer_productivity(spark, folder, as_of)
-    return staffing.with_headcount(_publication_days(spark, folder), rates, PUBLICATION)
-
-
 def _fitted_days(days: DataFrame, spec: forests.ForestSpec, driver_name: str) -> DataFrame:
     fitted = forests.fit_forest(days, spec).fitted()
     return fitted.withColumnsRenamed({"driver": driver_name, "label": spec.name})

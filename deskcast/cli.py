@@ -50,8 +50,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = session_builder(f"deskcast {args.command}").getOrCreate()
     try:
         args.job(spark, args).show()
-    except SchemaError as error:
-        parser.exit(1, f"{error}\n")
+    except (SchemaError, FileNotFoundError, FileExistsError) as error:
+        parser.exit(1, f"deskcast {args.command}: {error}\n")
 
 
 def _series(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -60,7 +60,8 @@ def _series(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         lines = read_lines(spark, args.csv_folder)
     else:
         lines = _source(spark, args).table("series_lines")
-    return run_series_analysis(lines, args.output, ArimaSpec(args.lags, args.differences))
+    spec = ArimaSpec(args.lags, args.differences)
+    return run_series_analysis(lines, args.output, spec, args.exact)
 
 
 def _capacity(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -148,6 +149,12 @@ def _database(spark: SparkSession, url: str, args: argparse.Namespace) -> Databa
     return Database(spark, url, properties)
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("expected a whole number of at least 1")
+    return int(text)
+
+
 def _wall_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     if moment.tzinfo:
@@ -168,14 +175,15 @@ def _parser() -> argparse.ArgumentParser:
             "help": "the time of the run (default: now); give the same one to restart a run",
         },
         "--lead-months": {"type": int, "default": Horizon.lead_months},
-        "--months": {"type": int, "default": Horizon.months},
-        "--trees": {"type": int, "default": DEFAULT_BOOSTING.trees},
-        "--max-depth": {"type": int, "default": DEFAULT_BOOSTING.max_depth},
-        "--lags": {"type": int, "default": DEFAULT_SPEC.p},
+        "--months": {"type": _positive, "default": Horizon.months},
+        "--trees": {"type": _positive, "default": DEFAULT_BOOSTING.trees},
+        "--max-depth": {"type": _positive, "default": DEFAULT_BOOSTING.max_depth},
+        "--lags": {"type": _positive, "default": DEFAULT_SPEC.p},
         "--differences": {"type": int, "default": DEFAULT_SPEC.d},
+        "--exact": {"action": "store_true", "help": "fit by exact maximum likelihood"},
         "--feed": {"required": True, "help": "the folder in which Parquet files arrive"},
-        "--files-per-batch": {"type": int, "default": 1000},
-        "--buckets": {"type": int, "default": observations.BUCKETS},
+        "--files-per-batch": {"type": _positive, "default": 1000},
+        "--buckets": {"type": _positive, "default": observations.BUCKETS},
         "--every": {"help": "keep running at this interval, such as '5 minutes'"},
         "--snapshot": {"help": "read the operational tables from this snapshot instead"},
         "--jdbc-properties": {"type": Path, "help": "a JSON file with the database login"},
@@ -190,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(flag, **options[flag])
         return added
 
-    series = command("series", _series, "--output", "--lags", "--differences")
+    series = command("series", _series, "--output", "--lags", "--differences", "--exact")
     lines = series.add_mutually_exclusive_group(required=True)
     lines.add_argument("--source", help=source_help)
     lines.add_argument("--csv-folder", help="a folder with one CSV file per series")

@@ -46,6 +46,12 @@ def in_days_before(moment: Column, as_of: datetime, days: int) -> Column:
     return (moment >= wall_time(midnight - timedelta(days=days))) & (moment < wall_time(midnight))
 
 
+def first_of_month(day: date, months_later: int = 0) -> date:
+    """The first day of the month that lies ``months_later`` months after that of ``day``."""
+    years, month = divmod(day.month - 1 + months_later, 12)
+    return date(day.year + years, month + 1, 1)
+
+
 def first_day_within(as_of: datetime, days: int) -> date:
     """The first day whose midnight lies at most ``days`` times 24 hours before ``as_of``."""
     limit = as_of - timedelta(days=days)
@@ -63,11 +69,15 @@ def hours_struck_limit(as_of: datetime, more_than: int) -> datetime:
 
 @dataclass(frozen=True)
 class Horizon:
-    """The whole months that a forecast covers, starting ``lead_months`` after ``as_of``."""
+    """The whole months that a forecast covers, starting ``lead_months`` after ``as_of``.
+
+    ``leap_aware`` decides whether the models are told that a February can have 29 days.
+    """
 
     as_of: datetime
     lead_months: int = 2
     months: int = 3
+    leap_aware: bool = False
 
     def __post_init__(self) -> None:
         if self.months < 1:
@@ -84,5 +94,4 @@ class Horizon:
         return F.sequence(F.lit(self._month_start(0)), F.lit(last_day))
 
     def _month_start(self, offset: int) -> date:
-        years, month = divmod(self.as_of.month - 1 + self.lead_months + offset, 12)
-        return date(self.as_of.year + years, month + 1, 1)
+        return first_of_month(self.as_of, self.lead_months + offset)

@@ -20,11 +20,6 @@ def finite(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
-def as_number(name: str) -> Column:
-    """A number or flag as a double; missing counts as 0."""
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
-
-
 def floor_at_zero(value: Column) -> Column:
     """The value where it is positive, else 0, also where it is null or NaN."""
     return F.greatest(F.nanvl(value, F.lit(0.0)), F.lit(0.0))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 1000
 MAX_BROADCAST_KEYS = 1_000_000
+SALTS = 1024
 
 
 def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -24,6 +25,19 @@ def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> Dat
     return shuffled.unionByName(in_place)
 
 
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, salt_by: Sequence[str]
+) -> DataFrame:
+    """Left join a ``lookup``, unique in ``key``, to rows that may pile up on a few keys.
+
+    Each key is split up to ``SALTS`` ways by other columns. Its lookup row is copied only for the
+    salts that occur, so a small key costs few copies and the lookup may be of any size.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), SALTS))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def fits_broadcast(keys: DataFrame) -> bool:
     """Whether a table of narrow keys is small enough to broadcast, by count and not by estimate."""
     return keys.count() <= MAX_BROADCAST_KEYS

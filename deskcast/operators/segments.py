@@ -25,8 +25,7 @@ def segmented(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Stating that the join keys are never null keeps all readers of this shuffle identical, and
     # so lets Spark run it once.
     placed = points.where(" AND ".join(f"{_quoted(name)} IS NOT NULL" for name in (*keys, "ts")))
-    segment = F.expr(f"coalesce(floor(unix_date(ts) / {SEGMENT_DAYS}), 0)")
-    return spread(placed.withColumn("segment", segment), *keys, "segment")
+    return spread(placed.withColumn("segment", _segment_of("ts")), *keys, "segment")
 
 
 def sequenced(
@@ -46,7 +45,8 @@ def sequenced(
 
     values = collect_ordered("y", by="ts")
     summaries = rows.groupBy(*keys, "segment").agg(
-        F.count("y").alias("size"),
+        # Naming both columns keeps them from being pruned, which would take a second shuffle.
+        F.expr("count(ts, y) AS size"),
         F.slice(values, 1, depth).alias("first"),
         F.slice(F.reverse(values), 1, depth).alias("last"),
     )
@@ -79,7 +79,7 @@ def sequenced(
 
 def per_series(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate segmented rows to one row per series, in a form that ``attach`` can join back."""
-    span = F.struct(F.min("segment").alias("first"), F.max("segment").alias("last"))
+    span = F.struct(_segment_of("min(ts)").alias("first"), _segment_of("max(ts)").alias("last"))
     return rows.groupBy(*keys).agg(*aggregates, span.alias("segments"))
 
 
@@ -121,6 +121,10 @@ def with_earlier_sums(
     )
 
 
+def _segment_of(day: str) -> Column:
+    return F.expr(f"coalesce(floor(unix_date({day}) / {SEGMENT_DAYS}), 0)")
+
+
 def _join_segments(
     rows: DataFrame, per_segment: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,14 +1,22 @@
-"""Training input for MLlib that makes a seeded model repeatable."""
+"""Training input for MLlib that is cheap to build and makes a seeded model repeatable."""
 
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _MIN_PARTITIONS = 4
 _ROWS_PER_PARTITION = 100_000
 
 
+def with_feature_vector(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``features`` from non-null numeric columns, faster than a ``VectorAssembler``."""
+    values = ", ".join(f"double(`{name}`)" for name in columns)
+    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+
+
 def in_training_order(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Lay out ``n_rows`` rows by their unique ``keys`` alone.
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskcast.series import arima, backtest, diagnostics, files
+from deskcast.series import arima, backtest, diagnostics, files, likelihood
 from deskcast.series.arima import DEFAULT_SPEC, ArimaSpec
 from deskcast.series.autocorrelation import autocorrelation
 from deskcast.series.distribution import density, describe
@@ -15,13 +15,17 @@ from deskcast.session import materialize, run_together
 from deskcast.sources.tables import store
 
 
-def run_series_analysis(lines: DataFrame, output: str, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
+def run_series_analysis(
+    lines: DataFrame, output: str, spec: ArimaSpec = DEFAULT_SPEC, exact_likelihood: bool = False
+) -> DataFrame:
     """Analyse every series in ``lines`` and return the overview, one row per series.
 
     These tables are replaced under ``output``: ``points``, ``quarantine``, ``first_points``,
     ``autocorrelation``, ``fit_summary``, ``coefficient_tests``, ``roots``, ``residuals``,
     ``residual_summary``, ``residual_density``, ``backtest`` and, last, ``overview``. A series that
-    is too short or singular gets a status and no model.
+    is too short or singular gets a status and no model. Models are fitted by least squares, and
+    with ``exact_likelihood`` refined from there; the summary and backtest then list only what has
+    a model.
     """
 
     def publish(**tables: DataFrame) -> dict[str, DataFrame]:
@@ -30,25 +34,28 @@ def run_series_analysis(lines: DataFrame, output: str, spec: ArimaSpec = DEFAULT
 
     points = store(files.parse_points(lines), f"{output}/points")
     lagged = materialize(arima.difference_lags(points, spec))
-    models = materialize(arima.fit(lagged, spec))
+    all_series = models = materialize(arima.fit(lagged, spec))
+    if exact_likelihood:
+        models = materialize(likelihood.refine(models))
+    model_tables = _likelihood_tables if exact_likelihood else _least_squares_tables
+
     stored = publish(
         quarantine=files.rejected_lines(lines, points),
         first_points=first_points(points),
         autocorrelation=autocorrelation(points),
-        fit_summary=diagnostics.fit_summary(models, spec),
-        coefficient_tests=diagnostics.coefficient_tests(models, spec),
         roots=diagnostics.roots(models, spec),
-        residuals=arima.residuals(lagged, models, spec),
-        backtest=backtest.walk_forward(lagged, spec),
+        **model_tables(lagged, models, spec),
     )
     stored |= publish(
         residual_summary=describe(stored["residuals"], SERIES, "residual", count_as="n_residuals"),
         residual_density=density(stored["residuals"], SERIES, "residual"),
     )
+    fitted = with_next_value(models, spec).select(*SERIES, "coef", "forecast")
     overview = (
-        with_next_value(models, spec)
-        .join(stored["residual_summary"], list(SERIES), "left")
-        .join(backtest.backtest_errors(stored["backtest"]), list(SERIES))
+        all_series.select(*SERIES, "n_points", "status")
+        .join(fitted, "series_id", "left")
+        .join(stored["residual_summary"], "series_id", "left")
+        .join(backtest.backtest_errors(stored["backtest"]), "series_id", "left")
         .select(
             *SERIES,
             "n_points",
@@ -56,8 +63,30 @@ def run_series_analysis(lines: DataFrame, output: str, spec: ArimaSpec = DEFAULT
             *diagnostics.named_elements("coef", ["intercept", *spec.weights]),
             F.col("std").alias("residual_std"),
             F.col("forecast").alias("next_value"),
-            "n_predicted",
+            F.zeroifnull("n_predicted").alias("n_predicted"),
             "mse",
         )
     )
     return store(overview, f"{output}/overview")
+
+
+def _least_squares_tables(
+    lagged: DataFrame, models: DataFrame, spec: ArimaSpec
+) -> dict[str, DataFrame]:
+    return {
+        "fit_summary": diagnostics.fit_summary(models, spec),
+        "coefficient_tests": diagnostics.coefficient_tests(models, spec),
+        "residuals": arima.residuals(lagged, models, spec),
+        "backtest": backtest.walk_forward(lagged, spec),
+    }
+
+
+def _likelihood_tables(
+    lagged: DataFrame, models: DataFrame, spec: ArimaSpec
+) -> dict[str, DataFrame]:
+    return {
+        "fit_summary": likelihood.fit_summary(models, spec),
+        "coefficient_tests": likelihood.coefficient_tests(models, spec),
+        "residuals": likelihood.residuals(lagged, models, spec),
+        "backtest": likelihood.walk_forward(lagged, spec),
+    }

@@ -99,6 +99,11 @@ def conversion_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return _training(spark, folder).holdout_accuracy()
 
 
+def conversion_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare predicted with real conversion and gain on the holdout, by band of probability."""
+    return ranking.calibration(_training(spark, folder))
+
+
 def priority_list_baseline(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:

@@ -6,7 +6,7 @@ the only Python is the solution of one small system per model, whatever the leng
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -59,6 +59,16 @@ class ArimaSpec:
         """The names of their coefficients."""
         return [f"ar{step}" for step in range(1, self.p + 1)]
 
+    @property
+    def earlier_values(self) -> list[str]:
+        """The columns of the values before a point, nearest first."""
+        return [f"prev{step}" for step in range(1, self.depth + 1)]
+
+    def difference(self, values: Sequence[str]) -> str:
+        """SQL for the ``d``-th difference at the first of ``values``, which run back in time."""
+        signs = ((-1) ** step * math.comb(self.d, step) for step in range(self.d + 1))
+        return f"({' + '.join(f'{sign} * {value}' for sign, value in zip(signs, values))})"
+
 
 DEFAULT_SPEC = ArimaSpec()
 
@@ -69,13 +79,8 @@ def difference_lags(points: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFr
     ``is_complete`` marks the points whose ``diff`` and all lags exist; they form the regression.
     ``opening`` holds the first p differences of the series and ``anchor`` is their median.
     """
-
-    def difference(newest_first: Iterable[str]) -> str:
-        signs = ((-1) ** step * math.comb(spec.d, step) for step in range(spec.d + 1))
-        return " + ".join(f"{sign} * {level}" for sign, level in zip(signs, newest_first))
-
     head = [f"get(head, {index})" for index in range(spec.depth)]
-    opening = ", ".join(difference(head[last::-1]) for last in range(spec.d, spec.depth))
+    opening = ", ".join(spec.difference(head[last::-1]) for last in range(spec.d, spec.depth))
     rows = sequenced(
         points,
         spec.keys,
@@ -83,10 +88,10 @@ def difference_lags(points: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFr
         opening=f"array({opening})",
         anchor=f"sort_array(array({opening}))[{spec.p // 2}]",
     )
-    levels = ["y", *(f"prev{step}" for step in range(1, spec.depth + 1))]
+    values, names = ["y", *spec.earlier_values], ["diff", *spec.lags]
     return rows.selectExpr(
         "*",
-        *(f"{difference(levels[n:])} AS {name}" for n, name in enumerate(["diff", *spec.lags])),
+        *(f"{spec.difference(values[back:])} AS {name}" for back, name in enumerate(names)),
         f"position > {spec.depth} AS is_complete",
     )
 
@@ -110,9 +115,9 @@ def fit(lagged: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
 
     Forecasts start from ``last_ts`` and ``recent``, the last values with the newest first.
     """
-    levels = ["y", *(f"prev{step}" for step in range(1, spec.depth))]
+    values = ["y", *spec.earlier_values[:-1]]
     arrays = {
-        "recent": [f"max(IF(position = n_points, {level}, NULL))" for level in levels],
+        "recent": [f"max(IF(position = n_points, {value}, NULL))" for value in values],
         "opening": [f"max(opening[{index}])" for index in range(spec.p)],
         "moments": [f"sum({term})" for term in regression_terms(spec).values()],
     }
@@ -145,11 +150,10 @@ def solve(totals: DataFrame, spec: ArimaSpec, n_points: str) -> DataFrame:
 
 
 def one_step_prediction(spec: ArimaSpec) -> Column:
-    """A lagged row's ``y`` as its ``coef`` predict it from the earlier points alone."""
-    steps = range(1, spec.d + 1)
-    carried = [f"{-((-1) ** step) * math.comb(spec.d, step)} * prev{step}" for step in steps]
-    weighted = [f"coef[{number}] * {lag}" for number, lag in enumerate(spec.lags, start=1)]
-    return F.expr(" + ".join(["coef[0]", *weighted, *carried]))
+    """The value that ``coef`` predict from a row's lags and earlier values."""
+    weighted = " + ".join(f"coef[{n}] * {lag}" for n, lag in enumerate(spec.lags, start=1))
+    # The value is its predicted difference, less what the earlier values add to that difference.
+    return F.expr(f"coef[0] + {weighted} - {spec.difference(['0', *spec.earlier_values])}")
 
 
 def residuals(lagged: DataFrame, models: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
@@ -166,7 +170,7 @@ def residuals(lagged: DataFrame, models: DataFrame, spec: ArimaSpec = DEFAULT_SP
 def as_residuals(fitted: DataFrame, spec: ArimaSpec) -> DataFrame:
     """Cut lagged rows with a ``fitted`` value down to the table of residuals."""
     residual = F.expr("y - fitted AS residual")
-    return fitted.select(*spec.keys, "segment", "ts", "y", "fitted", residual)
+    return fitted.select(*spec.keys, "segment", "n_points", "ts", "y", "fitted", residual)
 
 
 def moment_matrices(moments: np.ndarray) -> np.ndarray:
@@ -189,6 +193,7 @@ def _least_squares(
     scale[scale == 0] = 1
     matrix /= scale[:, :, None] * scale[:, None, :]
     noise = _STORAGE_NOISE**2 * moments[:, -1:] / scale**2
+    noise[:, 0] = 0
 
     unexplained = np.empty((len(matrix), matrix.shape[1] - 1))
     for k in range(unexplained.shape[1]):

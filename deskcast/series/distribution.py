@@ -23,20 +23,20 @@ _BRACKET_REACH = 10 / _SKETCH_ACCURACY
 
 
 def describe(rows: DataFrame, keys: Sequence[str], column: str, count_as: str) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of a column of segmented rows.
+    """Count, mean, sample deviation, extremes and exact quartiles of a column of sequenced rows.
 
     Spark's exact percentile keeps each distinct value of a group in memory. In a long series the
     values far from all three quartiles are first moved onto the edge of a bracket around one.
     That keeps their order, and so the quartiles, but leaves under 1% of the distinct values.
     """
     levels = [p + side * _BRACKET_REACH for p in QUARTILES.values() for side in (-1, 1)]
-    sizes = per_series(rows, keys, F.count(column).alias("size"))
-    long_series = attach(rows, sizes.where(F.col("size") > LONG_SERIES), keys)
+    is_long, value = F.col("n_points") > LONG_SERIES, F.col(column)
     sketch = F.percentile_approx(column, levels, _SKETCH_ACCURACY).alias("edges")
-    bracketed = attach(rows, per_series(long_series, keys, sketch), keys, how="left")
-    quartiles = F.percentile(_snapped(F.col(column), F.col("edges")), list(QUARTILES.values()))
+    bracketed = attach(rows, per_series(rows.where(is_long), keys, sketch), keys, how="left")
+    snapped = F.when(is_long, _snapped(value, F.col("edges"))).otherwise(value)
+    quartiles = F.percentile(snapped, list(QUARTILES.values()))
     return bracketed.groupBy(*keys).agg(
-        F.count(column).alias(count_as),
+        F.count("ts").alias(count_as),
         F.avg(column).alias("mean"),
         F.stddev_samp(column).alias("std"),
         F.min(column).alias("min"),

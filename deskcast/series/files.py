@@ -13,10 +13,11 @@ from deskcast.sources.schemas import conform
 # The year that the period digit 0 stands for.
 BASE_YEAR = 1900
 
-# Groups: 1 and 4 are the optional quotes, 2 is the year digit, 3 the month and 5 the number.
-_PERIOD = r'\A("?)([0-9])-(0?[1-9]|1[0-2])\1'
+# Each field may stand in double quotes; the back references make them come in pairs.
+_PERIOD = r'\A("?)[0-9]-(?:0?[1-9]|1[0-2])\1'
+_NUMBER = r'("?)-?[0-9]+(?:\.[0-9]+)?\2'
 _LINE_END = r"\r?\z"
-_DATA_LINE = _PERIOD + r',("?)(-?[0-9]+(?:\.[0-9]+)?)\4' + _LINE_END
+_DATA_LINE = f"{_PERIOD},{_NUMBER}{_LINE_END}"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,10 +26,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     ``<number>.csv`` is the series with that id; any other file gets the ``xxhash64`` of its name.
     A large file is read in blocks, whose line numbers continue from the blocks before.
     """
+    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
+    if text.isEmpty():
+        raise FileNotFoundError(f"{folder} holds no CSV file with any line.")
     name = F.col("_metadata.file_name")
     number = F.regexp_extract(name, r"^(0|-?[1-9][0-9]*)\.csv$", 1).try_cast("long")
     lines = materialize(
-        spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").select(
+        text.select(
             F.coalesce(number, F.xxhash64(name)).alias("series_id"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
@@ -45,19 +49,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return conform("series_lines", numbered)
 
 
-def period_start(text: Column | str, base_year: int = BASE_YEAR) -> Column:
-    """The first day of the period that opens a line: ``2-07`` is 1 July 1902. Otherwise null."""
-    pattern = f"{_PERIOD}(?:,|{_LINE_END})"
-    year, month = (F.regexp_extract(text, pattern, group).try_cast("int") for group in (2, 3))
-    return F.make_date(year + base_year, month, F.lit(1))
+def period_start(period: Column, base_year: int = BASE_YEAR) -> Column:
+    """The first day of a valid period: ``2-07`` is 1 July 1902."""
+    year, month = F.substring(period, 1, 1).try_cast("int"), F.substring(period, 3, 2)
+    return F.make_date(year + base_year, month.try_cast("int"), F.lit(1))
 
 
 def parse_points(lines: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """One typed point per file and month. A month that is stated again is corrected by that."""
     data = lines.where((F.col("line_no") != 1) & F.col("line").rlike(_DATA_LINE))
-    value = F.regexp_extract("line", _DATA_LINE, 5).try_cast("double")
-    return data.groupBy("series_id", period_start("line", base_year).alias("ts")).agg(
-        F.max_by(value, "line_no").alias("y"), F.max("line_no").alias("line_no")
+    period, number = (F.btrim(F.substring_index("line", ",", end), F.lit('"\r')) for end in (1, -1))
+    return data.groupBy("series_id", period_start(period, base_year).alias("ts")).agg(
+        F.max_by(number.try_cast("double"), "line_no").alias("y"), F.max("line_no").alias("line_no")
     )
 
 
@@ -66,7 +69,7 @@ def rejected_lines(lines: DataFrame, points: DataFrame) -> DataFrame:
     line = F.col("line")
     reason = (
         F.when(line.isin("", "\r"), "blank")
-        .when(period_start(line).isNull(), "bad_period")
+        .when(~line.rlike(f"{_PERIOD}(?:,|{_LINE_END})"), "bad_period")
         .when(~line.rlike(_DATA_LINE), "bad_value")
         .otherwise("superseded")
     )

@@ -3,25 +3,34 @@
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskcast.functions.arrays import batch_function
 from deskcast.functions.numbers import Z_95
-from deskcast.series.arima import DEFAULT_SPEC, ArimaSpec
+from deskcast.series.arima import DEFAULT_SPEC, ArimaSpec, one_step_prediction
 
 
 def with_next_value(models: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
     """Add ``forecast``, the value after each series' last point; null without a model."""
-    paths = models.select("*", _paths(spec, steps=1))
-    return paths.select(*models.columns, F.col("path")[0].alias("forecast"))
+    recent = [f"recent[{back}]" for back in range(spec.depth)]
+    next_rows = models.selectExpr(
+        "*",
+        *(f"{value} AS {name}" for value, name in zip(recent, spec.earlier_values)),
+        *(f"{spec.difference(recent[back:])} AS {name}" for back, name in enumerate(spec.lags)),
+    )
+    return next_rows.select(*models.columns, one_step_prediction(spec).alias("forecast"))
 
 
 def multi_step_forecast(
     models: DataFrame, spec: ArimaSpec = DEFAULT_SPEC, steps: int = 12
 ) -> DataFrame:
     """Forecast ``steps`` points ahead by feeding predictions back in, with 95% intervals."""
-    paths = models.where(F.col("status") == "ok").select("*", _paths(spec, steps))
+    run_forward = batch_function(
+        partial(_path_and_variance_growth, d=spec.d, steps=steps),
+        "path array<double>, growth array<double>",
+    )
+    paths = models.where(F.col("status") == "ok").select("*", run_forward("coef", "recent"))
     ahead = paths.select("*", F.posexplode(F.arrays_zip("path", "growth")).alias("index", "at"))
     forecast, std_err = F.col("at.path"), F.sqrt(F.col("sigma2") * F.col("at.growth"))
     return ahead.select(
@@ -34,11 +43,6 @@ def multi_step_forecast(
     )
 
 
-def _paths(spec: ArimaSpec, steps: int) -> Column:
-    routine = partial(_path_and_variance_growth, d=spec.d, steps=steps)
-    return batch_function(routine, "path array<double>, growth array<double>")("coef", "recent")
-
-
 def _path_and_variance_growth(
     coef: np.ndarray, recent: np.ndarray, d: int, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from deskcast.functions.arrays import batch_function
 from deskcast.operators.segments import attach
 from deskcast.series import arima, backtest
 from deskcast.series.arima import DEFAULT_SPEC, ArimaSpec
-from deskcast.series.diagnostics import named_elements, normal_tests
+from deskcast.series.diagnostics import information_criteria, named_elements, normal_tests
 from deskcast.series.newton import maximize_likelihood, shorter_predictors
 
 
@@ -23,14 +23,28 @@ def fit(lagged: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
     The table serves forecasts and roots like that of ``arima.fit``. It adds ``mean_diff``,
     ``loglik`` and ``converged``, and its first ``std_err`` is that of the mean difference.
     """
-    return _refined(arima.fit(lagged, spec))
+    return refine(arima.fit(lagged, spec))
+
+
+def refine(models: DataFrame) -> DataFrame:
+    """Search for the maximum from each least-squares model, and leave out rows without one."""
+    maximize = batch_function(
+        maximize_likelihood,
+        "mean_diff double, coef array<double>, std_err array<double>, sigma2 double,"
+        " loglik double, converged boolean",
+    )
+    usable = models.where(F.col("status") == "ok").drop("std_err", "sigma2", "sigma2_by_order")
+    kept = [name for name in usable.columns if name != "coef"]
+    return usable.select(*kept, maximize("moments", "anchor", "opening", "coef"))
 
 
 def fit_summary(models: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per series, the estimates, their log-likelihood and whether the search converged."""
-    return models.select(
+    """Per series, the estimates, whether the search converged, and the fit criteria."""
+    estimates = models.select(
         *spec.keys, "n_points", "mean_diff", *_weights(spec), "sigma2", "loglik", "converged"
     )
+    n_differences = F.col("n_points") - spec.d
+    return estimates.withColumns(information_criteria(F.col("loglik"), spec.p + 2, n_differences))
 
 
 def coefficient_tests(models: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
@@ -61,7 +75,7 @@ def walk_forward(
     lagged: DataFrame, spec: ArimaSpec = DEFAULT_SPEC, train_share: float = backtest.TRAIN_SHARE
 ) -> DataFrame:
     """Per test point that has a model, the full refit on all earlier points and its prediction."""
-    return _refined(backtest.refits(lagged, spec, train_share)).select(
+    return refine(backtest.refits(lagged, spec, train_share)).select(
         *spec.keys,
         "ts",
         "n_history",
@@ -74,16 +88,5 @@ def walk_forward(
     )
 
 
-def _refined(starts: DataFrame) -> DataFrame:
-    maximize = batch_function(
-        maximize_likelihood,
-        "mean_diff double, coef array<double>, std_err array<double>, sigma2 double,"
-        " loglik double, converged boolean",
-    )
-    usable = starts.where(F.col("status") == "ok").drop("std_err", "sigma2", "sigma2_by_order")
-    kept = [name for name in usable.columns if name != "coef"]
-    return usable.select(*kept, maximize("moments", "anchor", "opening", "coef"))
-
-
 def _weights(spec: ArimaSpec) -> list[Column]:
     return named_elements("coef", ["intercept", *spec.weights])[1:]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskcast.functions.dates import wall_time
-from deskcast.operators.segments import segmented, sequenced
+from deskcast.operators.segments import sequenced
 from deskcast.operators.splits import with_chronological_split
 from deskcast.series import arima, backtest, diagnostics, files, forecasts, likelihood, points
 from deskcast.series.arima import DEFAULT_SPEC
@@ -53,7 +53,7 @@ def series_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Describe the level and spread of each series."""
-    return describe(segmented(_points(spark, folder), SERIES), SERIES, "y", count_as="n_points")
+    return describe(sequenced(_points(spark, folder), SERIES), SERIES, "y", count_as="n_points")
 
 
 def series_first_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +101,7 @@ def arima_order_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 def arima_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """List each model's in-sample one-step errors."""
-    return _residuals(spark, folder).drop("segment")
+    return _residuals(spark, folder).drop("segment", "n_points")
 
 
 def arima_residual_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +138,7 @@ def arima_backtest_error(spark: SparkSession, folder: str) -> DataFrame:
 
 def arima_likelihood_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Refine each series' model by exact maximum likelihood."""
-    return likelihood.fit_summary(likelihood.fit(_lagged(spark, folder)))
+    return likelihood.fit_summary(likelihood.fit(_lagged(spark, folder))).drop("aic", "bic", "hqic")
 
 
 def arima_likelihood_coefficient_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +149,7 @@ def arima_likelihood_coefficient_tests(spark: SparkSession, folder: str) -> Data
 def arima_likelihood_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """List the one-step errors of the maximum-likelihood models, from the second point on."""
     lagged = _lagged(spark, folder)
-    return likelihood.residuals(lagged, likelihood.fit(lagged)).drop("segment")
+    return likelihood.residuals(lagged, likelihood.fit(lagged)).drop("segment", "n_points")
 
 
 def arima_likelihood_walk_forward(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from deskcast.sources.schemas import OPERATIONAL_TABLES, SCHEMAS, check_schema, conform
@@ -29,15 +30,18 @@ class FolderSource:
     spark: SparkSession
     folder: str
 
-    def path(self, name: str) -> str:
-        """Where the table lies."""
-        return f"{self.folder}/{name}.parquet"
-
     def table(self, name: str) -> DataFrame:
         """The table with exactly its declared columns, or a ``SchemaError``."""
+        path = f"{self.folder}/{name}.parquet"
+        try:
+            stored = self.spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise FileNotFoundError(f"Table {name} is missing at {path}.") from error
+            raise
         # A declared schema alone would read a missing column as nulls.
-        check_schema(name, self.spark.read.parquet(self.path(name)).schema)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        check_schema(name, stored.schema)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -40,13 +40,13 @@ Target = Callable[[str], Table]
 
 
 def by_quarter(column: str) -> str:
-    """A partitioning for tables whose changes cluster in time."""
-    return f"year({column}) * 10 + quarter({column})"
+    """A partitioning for tables whose changes cluster in time. It wraps after 32 quarters."""
+    return f"pmod(year({column}) * 4 + quarter({column}), 32)"
 
 
 def by_year(column: str) -> str:
-    """A coarser partitioning in time, for tables with few rows per key and month."""
-    return f"year({column})"
+    """A coarser one, for tables with few rows per key and quarter. It wraps after 32 years."""
+    return f"pmod(year({column}), 32)"
 
 
 def by_hash(column: str, buckets: int) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from deskcast.capacity import forests, history, queries
+from deskcast.capacity.hindcast import hindcast_errors
 from deskcast.capacity.history import DailyHistory
 from deskcast.sources.readers import FolderSource
 from tests.support import AS_OF, assert_same_rows, tuples
@@ -96,3 +97,25 @@ def test_learned_shares_spread_the_plan(spark, dirty_extract):
     months = days.groupby(["desk_id", days.forecast_date.map(lambda day: day.month)])
     np.testing.assert_allclose(days.share, days.raw_share * (2 - months.raw_share.transform("sum")))
     np.testing.assert_allclose(days.volume, days.month_target * days.share)
+
+
+def test_the_hindcast_sees_nothing_after_its_cutoff(spark):
+    # Calls are three per item throughout. Decisions jump from two to four per manual item in May.
+    days = spark.range(650).selectExpr(
+        "1L AS desk_id",
+        "date_add(DATE '2018-01-01', int(id)) AS day",
+        "IF(weekday(day) < 5, 100L, 20L) AS volume",
+    )
+    past = DailyHistory(
+        days.selectExpr("desk_id", "day AS approval_date", "volume", "volume / 2 AS manual_volume"),
+        days.selectExpr("desk_id", "day AS call_date", "3 * volume AS calls"),
+        days.selectExpr(
+            "desk_id", "day AS submit_date", "IF(day < '2019-05-01', 1, 2) * volume AS decisions"
+        ),
+    )
+    errors = {row.measure: row for row in hindcast_errors(past, AS_OF).collect()}
+    for measure, missed in {"volume": 0, "calls": 0, "decisions": 0.5}.items():
+        row = errors[measure]
+        assert row.n_days == 92
+        assert row.learned_mae / row.mean_actual == approx(missed, abs=0.02)
+        assert row.baseline_mae / row.mean_actual == approx(missed, abs=0.02)

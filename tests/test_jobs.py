@@ -35,30 +35,38 @@ def assert_ranked_by_gain(rows):
     np.testing.assert_allclose(items.expected_gain, items.amount * items.probability * 0.05)
 
 
-def test_the_series_job_takes_a_csv_file_to_all_its_tables(tmp_path, target):
+@pytest.mark.parametrize(
+    "options, ar1, mse, own_sizes",
+    [
+        ([], -1.2012, 6393.2, {"fit_summary": 2, "residuals": 30, "backtest": 15}),
+        (["--exact"], -1.1082, 6958.3, {"fit_summary": 1, "residuals": 35, "backtest": 13}),
+    ],
+)
+def test_the_series_job_takes_a_csv_file_to_all_its_tables(
+    tmp_path, target, options, ar1, mse, own_sizes
+):
     months = [f'"{n // 12 + 1}-{n % 12 + 1:02}",{y}' for n, y in enumerate(MONTHLY_SALES)]
     folder = tmp_path / "delivered"
     folder.mkdir()
-    (folder / "sales.csv").write_text("\r\n".join(['"Month","Sales"', *months, "", "A footer", ""]))
-    (folder / "7.csv").write_text("\n".join(["Month,Sales", *months[:3]]))
+    (folder / "sales.csv").write_text("\r\n".join(["period,units", *months, "", "A footer", ""]))
+    (folder / "7.csv").write_text("\n".join(["period,units", *months[:3]]))
 
-    main(["series", "--csv-folder", str(folder), "--output", str(tmp_path)])
+    main(["series", "--csv-folder", str(folder), "--output", str(tmp_path), *options])
 
     sales, short = target("overview").read().orderBy("status").collect()
-    assert (sales.next_value, sales.n_predicted, sales.mse) == approx((556.562233, 13, 6393.19914))
+    assert (sales.ar1, sales.n_predicted, sales.mse) == approx((ar1, 13, mse), rel=1e-4)
+    assert None not in sales
     assert short == (7, 3, "short", *[None] * 8, 0, None)
     sizes = {
         "points": 39,
         "quarantine": 2,
         "first_points": 8,
         "autocorrelation": 39,
-        "fit_summary": 2,
         "coefficient_tests": 6,
         "roots": 5,
-        "residuals": 30,
         "residual_summary": 1,
         "residual_density": 1000,
-        "backtest": 15,
+        **own_sizes,
     }
     assert {name: target(name).read().count() for name in sizes} == sizes
 
@@ -162,3 +170,20 @@ def test_jobs_on_empty_sources_publish_nothing(spark, tmp_path, target, empty_ex
     assert not target("daily_forecasts").exists()
     assert target("priority_list").read().isEmpty()
     assert tuples(target("model_runs").read(), "model_id", "scoring_rows") == [(1, 0)]
+
+
+@pytest.mark.parametrize(
+    "command, message",
+    [
+        ("capacity --source {0} --target {0}", "Table monthly_plan is missing"),
+        ("capacity --source {0} --target {0} --months 0", "at least 1"),
+        ("priority --source {0} --target {0} --as-of 2019-10-15T12:00Z", "no time zone"),
+        ("score --source {0} --target {0} --model {0}", "model.json does not exist"),
+        ("series --csv-folder {0} --output {0}", "holds no CSV file"),
+    ],
+)
+def test_a_wrong_call_is_explained_and_writes_nothing(spark, tmp_path, capsys, command, message):
+    with pytest.raises(SystemExit):
+        main(command.format(tmp_path).split())
+    assert message in capsys.readouterr().err
+    assert not any(tmp_path.iterdir())

@@ -63,6 +63,14 @@ def test_children_of_a_hot_key_are_joined_where_they_lie(fixed_plans):
     assert largest_partition_share(joined) < 0.25
 
 
+def test_a_salted_lookup_spreads_a_hot_key(fixed_plans):
+    rows = fixed_plans.range(9000).selectExpr("IF(id % 3 = 0, nullif(id, 0), 7) AS key", "id")
+    lookup = fixed_plans.range(100).selectExpr("id AS key", "-id AS value")
+    joined = joins.salted_lookup(rows, lookup, "key", salt_by=["id"])
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+    assert largest_partition_share(joined) < 0.3
+
+
 def test_narrowing_is_skipped_when_the_keys_are_too_many(spark, monkeypatch):
     rows, wanted = spark.range(10), spark.range(3)
     assert joins.narrowed_to(rows, wanted, ["id"]).count() == 3

@@ -40,6 +40,7 @@ SQL = {
     capacity.daily_item_volume: capacity_sql.DAILY_ITEM_VOLUME,
     capacity.daily_call_volume: capacity_sql.DAILY_CALL_VOLUME,
     capacity.daily_decision_volume: capacity_sql.DAILY_DECISION_VOLUME,
+    capacity.monthly_item_volume: capacity_sql.MONTHLY_ITEM_VOLUME,
     capacity.daily_share_of_month: capacity_sql.DAILY_SHARE_OF_MONTH,
     capacity.trailing_manual_rate: capacity_sql.TRAILING_MANUAL_RATE,
     capacity.driver_training_days: capacity_sql.DRIVER_TRAINING_DAYS,

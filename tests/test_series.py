@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from deskcast.operators.segments import segmented
+from deskcast.operators.segments import segmented, sequenced
 from deskcast.series import files, points
 from deskcast.series.autocorrelation import BLOCK_POINTS, autocorrelation
 from deskcast.series.distribution import LONG_SERIES, density, describe
@@ -98,7 +98,7 @@ def test_quartiles_of_long_series_stay_exact(spark):
         3: draw.permutation([0.0, 1.0] * LONG_SERIES),
         4: [3.0, 1.0],
     }
-    rows = describe(segmented(series_table(spark, series), SERIES), SERIES, "y", "n").collect()
+    rows = describe(sequenced(series_table(spark, series), SERIES), SERIES, "y", "n").collect()
     assert len(rows) == len(series)
     for key, *found in rows:
         y = series[key]
