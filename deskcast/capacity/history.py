@@ -99,21 +99,33 @@ def manual_rates(volume: DataFrame, days: int = 28) -> DataFrame:
 
 def call_days(volume: DataFrame, calls: DataFrame) -> DataFrame:
     """The days with both volume (``driver``) and calls (``label``)."""
-    labels = calls.selectExpr("desk_id", "call_date AS work_date", "calls AS label")
-    return _matched_days(volume, "volume", labels)
+    return _matched_days(volume, _call_labels(calls)).drop("target")
 
 
 def decision_days(volume: DataFrame, decisions: DataFrame) -> DataFrame:
     """The days with both a known manual volume (``driver``) and decisions (``label``)."""
-    labels = decisions.selectExpr("desk_id", "submit_date AS work_date", "decisions AS label")
-    return _matched_days(volume, "manual_volume", labels)
+    return _matched_days(volume, _decision_labels(decisions)).drop("target")
 
 
-def _matched_days(volume: DataFrame, cause: str, labels: DataFrame) -> DataFrame:
-    days = with_month_totals(volume).selectExpr(
-        "desk_id", "approval_date AS work_date", f"{cause} AS driver", "observed_days"
+def _call_labels(calls: DataFrame) -> DataFrame:
+    return _labels(calls, "call_date", "calls")
+
+
+def _decision_labels(decisions: DataFrame) -> DataFrame:
+    return _labels(decisions, "submit_date", "decisions")
+
+
+def _labels(days: DataFrame, day: str, count: str) -> DataFrame:
+    return days.selectExpr("desk_id", f"{day} AS work_date", f"'{count}' target", f"{count} label")
+
+
+def _matched_days(volume: DataFrame, labels: DataFrame) -> DataFrame:
+    days = with_month_totals(volume).withColumnRenamed("approval_date", "work_date")
+    cause = "IF(target = 'calls', volume, manual_volume) AS driver"
+    matched = days.join(labels, ["desk_id", "work_date"]).selectExpr(
+        "target", "desk_id", "work_date", cause, "observed_days", "label"
     )
-    return days.where(F.col("driver").isNotNull()).join(labels, ["desk_id", "work_date"])
+    return matched.dropna(subset="driver")
 
 
 @dataclass(frozen=True)
@@ -147,16 +159,11 @@ class DailyHistory:
 
     def training_days(self) -> DataFrame:
         """``call_days`` and ``decision_days`` together, told apart by ``target``."""
-        calls = call_days(self.volume, self.calls)
-        decisions = decision_days(self.volume, self.decisions)
-        return calls.selectExpr("'calls' AS target", "*").unionByName(
-            decisions.selectExpr("'decisions' AS target", "*")
-        )
+        labels = _call_labels(self.calls).union(_decision_labels(self.decisions))
+        return _matched_days(self.volume, labels)
 
     def actuals(self) -> DataFrame:
         """All three counts in long form: ``desk_id``, ``work_date``, ``measure``, ``actual``."""
-        volume = self.volume.selectExpr("desk_id", "approval_date", "'volume'", "volume")
-        calls = self.calls.selectExpr("desk_id", "call_date", "'calls'", "calls")
-        decisions = self.decisions.selectExpr("desk_id", "submit_date", "'decisions'", "decisions")
-        stacked = volume.union(calls).union(decisions)
-        return stacked.toDF("desk_id", "work_date", "measure", "actual")
+        volume = _labels(self.volume, "approval_date", "volume")
+        stacked = volume.union(_call_labels(self.calls)).union(_decision_labels(self.decisions))
+        return stacked.withColumnsRenamed({"target": "measure", "label": "actual"})

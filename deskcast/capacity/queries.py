@@ -17,7 +17,7 @@ from deskcast.functions.dates import Horizon, wall_time
 from deskcast.functions.numbers import finite
 from deskcast.session import new_folder
 from deskcast.sources.readers import EXTRACT_TIME, FolderSource, read_table
-from deskcast.sources.tables import ParquetTable, store
+from deskcast.sources.tables import Load, ParquetTable, store
 
 
 def daily_item_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,8 +236,8 @@ def daily_workload_refresh(
     calls, decisions = (read_table(spark, folder, name) for name in ("inbound_calls", "decisions"))
     is_second = F.col("loaded_at") >= wall_time(second_load_from)
     summary = workload.open_daily_workload(spark, new_folder(spark, "daily-workload"))
-    for load_id, load in {"first": ~is_second, "second": is_second}.items():
-        summary.apply(workload.workload_entries(calls.where(load), decisions.where(load)), load_id)
+    for load, rows in {Load("first"): ~is_second, Load("second"): is_second}.items():
+        summary.apply(workload.workload_entries(calls.where(rows), decisions.where(rows)), load)
     return summary.table.read()
 
 

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskcast.operators.joins import fits_broadcast
-from deskcast.sources.tables import ParquetTable
+from deskcast.sources.tables import Load, ParquetTable
+
+# A ledger partition is compacted when it has gathered more loads than this.
+MAX_LEDGER_FOLDERS = 30
 
 
 class IncrementalSummary:
@@ -15,7 +18,7 @@ class IncrementalSummary:
     Distinct counts and model fits need more than their own last value to take in a new row. Each
     load, already condensed by the caller, is therefore appended to ``<folder>/ledger``; the keys
     that it touches are then summarized again from their ledger partitions and upserted into
-    ``<folder>/table``. The append happens once per load id and the upsert is a pure function of
+    ``<folder>/table``. The append happens once per load and the upsert is a pure function of
     the ledger, so a load can be applied again after a stop at any point.
     """
 
@@ -32,12 +35,12 @@ class IncrementalSummary:
         self._keys = list(keys)
         self._summarize = summarize
 
-    def apply(self, entries: DataFrame, load_id: str) -> None:
+    def apply(self, entries: DataFrame, load: Load) -> None:
         """Take in one load."""
-        self._ledger.append(entries, load_id)
-        load, partitions = self._ledger.read_load(load_id)
+        self._ledger.append(entries, load)
+        appended, partitions = self._ledger.read_last_load(load.name)
         history = self._ledger.read(partitions)
-        touched = load.select(*self._keys).distinct()
+        touched = appended.select(*self._keys).distinct()
         if self.table.exists() and fits_broadcast(touched):
             touched = F.broadcast(touched)
             changed = self._summarize(history.join(touched, self._keys, "left_semi"))
@@ -46,3 +49,4 @@ class IncrementalSummary:
         else:
             # Picking out this many keys would take a shuffle that sends a hot key to one task.
             self.table.replace(self._summarize(history), partitions)
+        self._ledger.compact(MAX_LEDGER_FOLDERS)

@@ -30,7 +30,10 @@ def label_problems(rows: DataFrame) -> DataFrame:
 
 
 def conflicting_rows(rows: DataFrame, problems: DataFrame) -> DataFrame:
-    """The training rows of the items that ``label_problems`` found in conflict."""
+    """The training rows of the items that ``label_problems`` found in conflict.
+
+    A hot item lies on the left of a semi join, where adaptive execution splits it.
+    """
     return rows.join(problems.where(F.col("problem") == "conflict"), "item_id", "left_semi")
 
 

@@ -13,7 +13,7 @@ from deskcast.sources.schemas import conform
 # The year that the period digit 0 stands for.
 BASE_YEAR = 1900
 
-# Each field may stand in double quotes; the back references make them come in pairs.
+# Each field may stand in double quotes; a closing quote must match an opening one.
 _PERIOD = r'\A("?)[0-9]-(?:0?[1-9]|1[0-2])\1'
 _NUMBER = r'("?)-?[0-9]+(?:\.[0-9]+)?\2'
 _LINE_END = r"\r?\z"

@@ -9,7 +9,7 @@ Nothing is deleted or changed in place.
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,13 +54,22 @@ def by_hash(column: str, buckets: int) -> str:
     return f"pmod(xxhash64({column}), {buckets})"
 
 
+class Load(NamedTuple):
+    """The identity of an append. The loads of one ``name`` come with rising numbers."""
+
+    name: str
+    number: int = 0
+
+
 @dataclass(frozen=True)
 class _Version:
+    """``folders`` lists each partition's data; ``loads`` has each name's last number and folder."""
+
     partitioning: str | None
     number: int = 0
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
-    loads: dict[str, str] = field(default_factory=dict)
+    loads: dict[str, tuple[int, str]] = field(default_factory=dict)
 
 
 class ParquetTable:
@@ -92,9 +101,9 @@ class ParquetTable:
         chosen = folders if partitions is None else folders.keys() & partitions
         return self._read(name for part in chosen for name in folders[part])
 
-    def read_load(self, load_id: str) -> tuple[DataFrame, set[str]]:
-        """The rows that were appended as one load, and the partitions that they went to."""
-        written = self._version.loads[load_id]
+    def read_last_load(self, load_name: str) -> tuple[DataFrame, set[str]]:
+        """The rows of the latest load of this name, and the partitions that they went to."""
+        _, written = self._version.loads[load_name]
         found = {
             part: name
             for part, names in self._version.folders.items()
@@ -112,10 +121,11 @@ class ParquetTable:
             kept = {part: names for part, names in folders.items() if part not in partitions}
             self._write(self._aligned(rows), kept)
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add all of ``rows`` or none. A ``load_id`` that was appended before is ignored."""
-        if load_id not in self._version.loads:
-            self._write(self._aligned(rows), self._version.folders, load_id)
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Add all of ``rows`` or none. A ``load`` that was appended before is ignored."""
+        last = self._version.loads.get(load.name) if load else None
+        if last is None or last[0] < load.number:
+            self._write(self._aligned(rows), self._version.folders, load)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -143,8 +153,17 @@ class ParquetTable:
         with cached(changes):
             self.merge(changes, overlay)
 
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the partitions that appends have spread over more than ``max_folders``."""
+        spread = {part for part, names in self._version.folders.items() if len(names) > max_folders}
+        if spread:
+            self.replace(self.read(spread), spread)
+
     def unused_folders(self) -> list[str]:
-        """The data folders that this version no longer needs, for a retention policy to expire."""
+        """The data folders that this version does not need.
+
+        A retention policy may expire those that are older than any running reader or writer.
+        """
         used = {name.split("/")[0] for names in self._version.folders.values() for name in names}
         written = Folder(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in written if name not in used]
@@ -165,9 +184,7 @@ class ParquetTable:
             )
         return rows.select(*stored.fieldNames())
 
-    def _write(
-        self, rows: DataFrame, kept: dict[str, list[str]], load_id: str | None = None
-    ) -> None:
+    def _write(self, rows: DataFrame, kept: dict[str, list[str]], load: Load | None = None) -> None:
         name, folders = uuid.uuid4().hex, dict(kept)
         for part, written in self._write_folder(rows, name).items():
             folders[part] = [*folders.get(part, []), written]
@@ -176,7 +193,7 @@ class ParquetTable:
             number=self._version.number + 1,
             schema=rows.schema.jsonValue(),
             folders=folders,
-            loads=self._version.loads | ({} if load_id is None else {load_id: name}),
+            loads=self._version.loads | ({load.name: (load.number, name)} if load else {}),
         )
         self._versions.create_json(f"{version.number:010d}.json", asdict(version))
         self._version = version

@@ -13,7 +13,7 @@ def callable_items(
 ) -> TableStream:
     """The items that may be called, from which an item drops once it was tried often enough.
 
-    Attempts fall evenly on these few items, so the table has no partitions to spare a rewrite.
+    A folder serves one set of ``items`` and one as-of time; the next day starts in a new one.
     """
     untried = materialize(
         callable_if_untried(items, rules).select("item_id", "desk_id", "approval_date")

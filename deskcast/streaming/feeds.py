@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deskcast.operators.incremental import IncrementalSummary
 from deskcast.session import cached, new_folder, no_rows
+from deskcast.sources.files import Folder
 from deskcast.sources.schemas import SCHEMAS
-from deskcast.sources.tables import ParquetTable
+from deskcast.sources.tables import Load, ParquetTable
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -22,7 +23,7 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 
 def replay(rows: DataFrame, table: str, batches: int = 3) -> DataFrame:
-    """Stream the stored ``rows`` of a table in several batches, to backfill a streamed table.
+    """Stream the stored ``rows`` of a table in several batches, as they once arrived.
 
     The rows are copied, unchanged and without a shuffle, into one delivery per span of load times.
     """
@@ -75,9 +76,12 @@ class TableStream:
         folder: str,
     ) -> "TableStream":
         """Condense each batch and apply it to a summary as one load."""
+        if summary.table.exists() and not Folder(rows.sparkSession, f"{folder}/progress").names():
+            # Batch numbers would start again, and new rows be taken for repeats.
+            raise FileNotFoundError(f"{folder} has lost its progress; start over in a new folder.")
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            summary.apply(condense(batch), f"batch-{batch_id}")
+            summary.apply(condense(batch), Load("feed", batch_id))
 
         return cls(rows, apply, summary.table, folder)
 

@@ -16,7 +16,8 @@ def forecast_queue(
 ) -> TableStream:
     """The desks whose current batch awaits its forecast, with how much of the horizon is planned.
 
-    Batches are compared with what had been ``published`` when the stream was set up.
+    Batches are compared with what had been ``published`` when the stream was set up. So each
+    restart also takes the desks off the queue that have been served in the meantime.
     """
     counts = (
         (F.col("metric") == PLAN_METRIC)
@@ -40,4 +41,6 @@ def forecast_queue(
         compared = changed.join(last, "desk_id", "left").withColumn("is_waiting", is_waiting)
         queue.upsert(compared.drop("last_batch"), ["desk_id"], keep="is_waiting")
 
+    if queue.exists():
+        upsert(queue.read())
     return TableStream.of_totals(desks, upsert, queue, folder)

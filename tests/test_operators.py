@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from deskcast.operators import joins
+from deskcast.operators import incremental, joins
 from deskcast.operators.incremental import IncrementalSummary
 from deskcast.operators.ranking import with_rank
 from deskcast.operators.segments import SEGMENT_DAYS, sequenced
 from deskcast.operators.splits import with_daily_holdout, with_holdout
+from deskcast.sources.tables import Load
 from tests.support import assert_same_rows, series_table, stop_before_commit, tuples
 
 
@@ -101,13 +102,14 @@ def test_an_incremental_summary_survives_repeats_and_stops(
     spark, tmp_path, monkeypatch, broadcast_limit
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(incremental, "MAX_LEDGER_FOLDERS", 1)
 
     def summarize(rows):
         return rows.groupBy("key").agg(F.count("v").alias("n"), F.count_distinct("v").alias("d"))
 
-    def apply(load_id, *entries):
+    def apply(name, *entries):
         summary = IncrementalSummary(spark, str(tmp_path), ["key"], "key % 2", summarize)
-        summary.apply(spark.createDataFrame(entries, "key int, v int"), load_id)
+        summary.apply(spark.createDataFrame(entries, "key int, v int"), Load(name))
         return tuples(summary.table.read())
 
     apply("a", (1, 5), (2, 5), (3, 5))
@@ -117,3 +119,4 @@ def test_an_incremental_summary_survives_repeats_and_stops(
             apply("b", *late)
     expected = [(1, 3, 2), (2, 1, 1), (3, 1, 1), (5, 1, 1)]
     assert apply("b", *late) == apply("a", (1, 5), (2, 5), (3, 5)) == apply("c") == expected
+    assert apply("d", (1, 6)) == [(1, 4, 2), *expected[1:]]

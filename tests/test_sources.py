@@ -8,7 +8,7 @@ from deskcast.plans.snapshot import take_snapshot
 from deskcast.session import new_folder, shared_folder
 from deskcast.sources.readers import CatalogSource, FolderSource, SnapshotSource, read_table
 from deskcast.sources.schemas import OPERATIONAL_TABLES, SCHEMAS, SchemaError
-from deskcast.sources.tables import ParquetTable
+from deskcast.sources.tables import Load, ParquetTable
 from tests.support import assert_same_rows, stop_before_commit, tuples, write_extract
 
 
@@ -56,9 +56,20 @@ def test_replacing_keeps_no_old_row_and_disturbs_no_reader(pairs, reopen):
 
 
 def test_a_load_is_appended_once(pairs, reopen):
-    for load_id in ("a", "a", "b", None, None):
-        reopen().append(pairs((1, 1)), load_id)
-    assert reopen().read().count() == 4
+    loads = [Load("a"), Load("a"), Load("b"), Load("a", 1), Load("a"), None, None]
+    for number, load in enumerate(loads):
+        reopen().append(pairs((number, 0)), load)
+    assert tuples(reopen().read(), "key") == [(0,), (2,), (3,), (5,), (6,)]
+
+
+def test_compacting_rewrites_only_scattered_partitions(pairs, reopen):
+    for rows in (pairs((1, 1), (11, 1)), pairs((2, 1))):
+        reopen("key DIV 10").append(rows)
+    untouched = reopen().read(["1"]).inputFiles()
+    reopen().compact()
+    assert tuples(reopen().read(), "key") == [(1,), (2,), (11,)]
+    assert len(reopen().read(["0"]).inputFiles()) == 1
+    assert reopen().read(["1"]).inputFiles() == untouched
 
 
 def test_an_upsert_rewrites_only_its_partitions(pairs, reopen):
