@@ -148,7 +148,7 @@ class ParquetTable:
         def overlay(stored: DataFrame, changed: DataFrame) -> DataFrame:
             kept = changed if keep is None else changed.where(keep).drop(keep)
             untouched = stored.join(changed, list(keys), "left_anti")
-            return untouched.select(*kept.columns).union(kept)
+            return untouched.select(*kept.columns).union(kept).hint("rebalance")
 
         with cached(changes):
             self.merge(changes, overlay)
@@ -157,7 +157,7 @@ class ParquetTable:
         """Rewrite the partitions that appends have spread over more than ``max_folders``."""
         spread = {part for part, names in self._version.folders.items() if len(names) > max_folders}
         if spread:
-            self.replace(self.read(spread), spread)
+            self.replace(self.read(spread).hint("rebalance"), spread)
 
     def unused_folders(self) -> list[str]:
         """The data folders that this version does not need.
@@ -203,9 +203,9 @@ class ParquetTable:
         if self._version.partitioning is None:
             rows.write.parquet(target)
             return {"0": name}
-        # Rebalancing splits a crowded partition over many tasks and packs the small ones.
+        # Each task writes its own share of every partition, so a crowded one is never gathered.
         placed = rows.withColumn("_part", F.expr(self._version.partitioning))
-        placed.hint("rebalance", "_part").write.partitionBy("_part").parquet(target)
+        placed.write.partitionBy("_part").parquet(target)
         entries = [entry for entry in Folder(self.spark, target).names() if "=" in entry]
         return {entry.removeprefix("_part="): f"{name}/{entry}" for entry in entries}
 
