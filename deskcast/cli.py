@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from deskcast.functions.dates import Horizon
+from deskcast.plans import loads
 from deskcast.plans.capacity_forecast import run_capacity_forecast
 from deskcast.plans.database import daily_history
 from deskcast.plans.priority_list import run_priority_list
@@ -18,13 +19,14 @@ from deskcast.plans.series_analysis import run_series_analysis
 from deskcast.plans.snapshot import take_snapshot
 from deskcast.priority.eligibility import CallingRules
 from deskcast.priority.model import DEFAULT_BOOSTING, BoostingSpec
+from deskcast.reports import REPORTS, run_report
 from deskcast.series.arima import DEFAULT_SPEC, ArimaSpec
 from deskcast.series.files import read_lines
 from deskcast.session import session_builder
 from deskcast.sources.database import Database
 from deskcast.sources.readers import CatalogSource, FolderSource, SnapshotSource, Source
 from deskcast.sources.schemas import SchemaError
-from deskcast.sources.tables import Target, folder_target
+from deskcast.sources.tables import Target, folder_target, store
 from deskcast.streaming import attempts, calls, observations, plan_batches, reviews
 from deskcast.streaming.feeds import TableStream, read_feed
 
@@ -95,6 +97,26 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return take_snapshot(_source(spark, args), args.output)
 
 
+def _load_points(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge late and revised observations into the table of current points."""
+    return loads.load_points(_source(spark, args), args.output)
+
+
+def _load_publications(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge publications into the table of the newest forecasts."""
+    return loads.load_publications(_source(spark, args), args.output)
+
+
+def _load_workload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add a delivery of calls and decisions to the table of daily workload."""
+    return loads.load_workload(_source(spark, args), args.output, args.delivery)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store one of the ready-made reports."""
+    return store(run_report(spark, args.name, args.folder, args.as_of), args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table current from a feed."""
     stream = _table_stream(spark, args)
@@ -181,6 +203,8 @@ def _parser() -> argparse.ArgumentParser:
         "--lags": {"type": _positive, "default": DEFAULT_SPEC.p},
         "--differences": {"type": int, "default": DEFAULT_SPEC.d},
         "--exact": {"action": "store_true", "help": "fit by exact maximum likelihood"},
+        "--delivery": {"required": True, "help": "a name that no other delivery has had"},
+        "--folder": {"required": True, "help": "a folder of Parquet source tables"},
         "--feed": {"required": True, "help": "the folder in which Parquet files arrive"},
         "--files-per-batch": {"type": _positive, "default": 1000},
         "--buckets": {"type": _positive, "default": observations.BUCKETS},
@@ -194,7 +218,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, job: Job, *flags: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
-        for flag in (*flags, "--snapshot", "--jdbc-properties"):
+        source_flags = () if "--folder" in flags else ("--snapshot", "--jdbc-properties")
+        for flag in (*flags, *source_flags):
             added.add_argument(flag, **options[flag])
         return added
 
@@ -202,11 +227,21 @@ def _parser() -> argparse.ArgumentParser:
     lines = series.add_mutually_exclusive_group(required=True)
     lines.add_argument("--source", help=source_help)
     lines.add_argument("--csv-folder", help="a folder with one CSV file per series")
+
     command("capacity", _capacity, "--source", "--target", "--as-of", "--lead-months", "--months")
     command("priority", _priority, "--source", "--target", "--as-of", "--trees", "--max-depth")
     command("train", _train, "--source", "--model", "--trees", "--max-depth")
     command("score", _score, "--source", "--target", "--model")
     command("snapshot", _snapshot, "--source", "--output")
+    command("load-points", _load_points, "--source", "--output")
+    command("load-publications", _load_publications, "--source", "--output")
+    command("load-workload", _load_workload, "--source", "--output", "--delivery")
+
+    report = command("report", _report, "--folder", "--output", "--as-of")
+    report.add_argument("name", choices=REPORTS, metavar="name")
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in REPORTS.items())
+
     pace = ("--files-per-batch", "--every", "--buckets")
     stream = command("stream", _stream, "--feed", "--output", "--as-of", *pace)
     stream.add_argument("name", choices=FEEDS)

@@ -9,23 +9,10 @@ from pytest import approx
 from deskcast.series import arima, backtest, diagnostics, forecasts
 from deskcast.series.arima import ArimaSpec
 from deskcast.series.distribution import density
+from tests.brute_force import next_value, regress
 from tests.support import MONTHLY_SALES, assert_same_rows, random_walk, series_table, tuples
 
 
-def regress(y, p=5, d=1):
-    """Coefficients, predictor matrix and residuals of one series."""
-    diffs = np.diff(y, d)
-    lags = [diffs[p - back : len(diffs) - back] for back in range(1, p + 1)]
-    predictors = np.column_stack([np.ones(len(diffs) - p), *lags])
-    coef = np.linalg.lstsq(predictors, diffs[p:])[0]
-    return coef, predictors, diffs[p:] - predictors @ coef
-
-
-def next_value(y, coef, d=1):
-    predicted = coef[0] + coef[1:] @ np.diff(y, d)[::-1][: len(coef) - 1]
-    return predicted - np.diff([*y, 0], d)[-1]
-
-
 @pytest.fixture(scope="module")
 def sales(spark):
     return arima.difference_lags(series_table(spark, {1: MONTHLY_SALES}))
