@@ -70,8 +70,8 @@ def _capacity(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Forecast and publish the desks that have a new plan batch."""
     source = _source(spark, args)
     history = daily_history(source) if isinstance(source, Database) else None
-    horizon = Horizon(args.as_of, args.lead_months, args.months)
-    return run_capacity_forecast(source, _target(spark, args), horizon, history)
+    horizon = Horizon(args.as_of, args.lead_months, args.months, args.leap_aware)
+    return run_capacity_forecast(source, _target(spark, args), horizon, history, args.exact_shares)
 
 
 def _priority(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -198,6 +198,8 @@ def _parser() -> argparse.ArgumentParser:
         },
         "--lead-months": {"type": int, "default": Horizon.lead_months},
         "--months": {"type": _positive, "default": Horizon.months},
+        "--leap-aware": {"action": "store_true", "help": "count 29 days in a leap February"},
+        "--exact-shares": {"action": "store_true", "help": "make the days add up to the plan"},
         "--trees": {"type": _positive, "default": DEFAULT_BOOSTING.trees},
         "--max-depth": {"type": _positive, "default": DEFAULT_BOOSTING.max_depth},
         "--lags": {"type": _positive, "default": DEFAULT_SPEC.p},
@@ -228,7 +230,8 @@ def _parser() -> argparse.ArgumentParser:
     lines.add_argument("--source", help=source_help)
     lines.add_argument("--csv-folder", help="a folder with one CSV file per series")
 
-    command("capacity", _capacity, "--source", "--target", "--as-of", "--lead-months", "--months")
+    planning = ("--lead-months", "--months", "--leap-aware", "--exact-shares")
+    command("capacity", _capacity, "--source", "--target", "--as-of", *planning)
     command("priority", _priority, "--source", "--target", "--as-of", "--trees", "--max-depth")
     command("train", _train, "--source", "--model", "--trees", "--max-depth")
     command("score", _score, "--source", "--target", "--model")

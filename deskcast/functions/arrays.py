@@ -55,7 +55,8 @@ def array_function(routine: Callable[..., np.ndarray]) -> Callable[..., Column]:
         rows = np.split(values, np.cumsum(arrays.value_lengths().to_numpy())[:-1])
         with np.errstate(all="ignore"):
             results = list(map(routine, rows, *map(_to_numpy, scalars)))
-        return pa.array(results, pa.list_(pa.float64()))
+        offsets = np.cumsum([0, *map(len, results)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(results))
 
     return F.arrow_udf(run, "array<double>")
 

@@ -91,5 +91,7 @@ def _kernel_sums(
     values: np.ndarray, start: float, step: float, bandwidth: float, grid_points: int
 ) -> np.ndarray:
     grid = start + step * np.arange(grid_points)
-    distances = np.subtract.outer(values / bandwidth, grid / bandwidth)
-    return np.exp(-0.5 * distances * distances).sum(axis=0)
+    exponents = np.subtract.outer(values / bandwidth, grid / bandwidth)
+    exponents *= exponents
+    exponents *= -0.5
+    return np.exp(exponents, out=exponents).sum(axis=0)
