@@ -116,7 +116,8 @@ def _decision_labels(decisions: DataFrame) -> DataFrame:
 
 
 def _labels(days: DataFrame, day: str, count: str) -> DataFrame:
-    return days.selectExpr("desk_id", f"{day} AS work_date", f"'{count}' target", f"{count} label")
+    labelled = days.select("desk_id", day, F.lit(count), count)
+    return labelled.toDF("desk_id", "work_date", "target", "label")
 
 
 def _matched_days(volume: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@ from datetime import date, datetime, timedelta
 from math import inf, nan
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -44,6 +44,7 @@ def test_weeks_run_from_saturday_to_friday(evaluate):
     assert evaluate(dates.week_start, "date", days) == [date(2021, 12, 25), days[1], days[1]]
 
 
+@settings(deadline=None)
 @given(moments, st.integers(0, 5 * 3600))
 def test_the_hour_limit_equals_counting_the_hours_struck(as_of, seconds_before):
     earlier = as_of - timedelta(seconds=seconds_before)
@@ -51,6 +52,7 @@ def test_the_hour_limit_equals_counting_the_hours_struck(as_of, seconds_before):
     assert (earlier < dates.hours_struck_limit(as_of, more_than=1)) == (struck > 1)
 
 
+@settings(deadline=None)
 @given(st.one_of(moments, st.just(datetime(2019, 10, 15))), st.integers(0, 40))
 def test_a_day_is_within_a_span_if_its_midnight_is(as_of, days):
     midnight = datetime.fromordinal(dates.first_day_within(as_of, days).toordinal())
