@@ -17,7 +17,7 @@ def backtest_calls(calls: DataFrame, as_of: datetime) -> DataFrame:
     The day of ``as_of`` is unfinished and left out.
     """
     finished = calls.where(F.col("call_date") < as_of.date())
-    points = finished.selectExpr("desk_id", "call_date AS ts", "double(calls) AS y")
+    points = finished.selectExpr("desk_id", "call_date AS ts", "calls AS y")
     lagged = arima.difference_lags(points, _PER_DESK)
     errors = backtest.backtest_errors(backtest.walk_forward(lagged, _PER_DESK), _PER_DESK.keys)
     forecasts = with_next_value(arima.fit(lagged, _PER_DESK), _PER_DESK)

@@ -18,14 +18,18 @@ SEGMENT_DAYS = 4096
 
 
 def segmented(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``segment`` and bring the points of each segment together.
+    """The keys, ``ts``, ``y`` as a double and ``segment``, with each segment in one partition.
 
-    Rows with a null key or date belong to no series and are left out.
+    A row with a null key, date or value is no point and is left out.
     """
+    if "segment" in keys:
+        raise ValueError("The name segment is taken by the series operators; rename that key.")
+    columns = [*map(_quoted, keys), "ts"]
     # Stating that the join keys are never null keeps all readers of this shuffle identical, and
     # so lets Spark run it once.
-    placed = points.where(" AND ".join(f"{_quoted(name)} IS NOT NULL" for name in (*keys, "ts")))
-    return spread(placed.withColumn("segment", _segment_of("ts")), *keys, "segment")
+    complete = points.where(" AND ".join(f"{name} IS NOT NULL" for name in (*columns, "y")))
+    typed = complete.selectExpr(*columns, "double(y) AS y")
+    return spread(typed.withColumn("segment", _segment_of("ts")), *keys, "segment")
 
 
 def sequenced(
@@ -37,7 +41,7 @@ def sequenced(
     ``prev<depth>``, which are null before the start of the series. Each keyword adds a column from
     an SQL expression on ``head``, the array of the first ``depth`` values of the series.
     """
-    rows = segmented(points.select(*keys, "ts", "y"), keys)
+    rows = segmented(points, keys)
     within, across = _window([*keys, "segment"], "ts"), _window(keys, "segment")
     whole = f"{across} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     # Every segment holds a point, so the last ``depth`` values lie in as many segments.

@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from deskcast.priority.model import DEFAULT_BOOSTING, BoostingSpec, ConversionModel, train
+from deskcast.priority.model import (
+    DEFAULT_BOOSTING,
+    MODEL_FILE,
+    BoostingSpec,
+    ConversionModel,
+    train,
+)
 from deskcast.priority.ranking import rank_by_gain
+from deskcast.sources.files import Folder
 from deskcast.sources.readers import Source
 from deskcast.sources.tables import Target
 
@@ -13,7 +20,12 @@ SCORE_TABLE = "item_scores"
 def train_and_store(
     source: Source, model_path: str, boosting: BoostingSpec = DEFAULT_BOOSTING
 ) -> DataFrame:
-    """Store a newly trained conversion model in a new folder and return its holdout result."""
+    """Store a newly trained conversion model and return its holdout result.
+
+    A stored model is never replaced, because published scores may stem from it.
+    """
+    if MODEL_FILE in Folder(source.spark, model_path).names():
+        raise FileExistsError(f"{model_path} already holds a model; choose a new folder.")
     training = train(source.table("training_rows"), boosting)
     training.model.save(source.spark, model_path)
     return training.holdout_accuracy()

@@ -146,7 +146,7 @@ def solve(totals: DataFrame, spec: ArimaSpec, n_points: str) -> DataFrame:
     is_short = f"{n_points} < {spec.min_points}"
     status = f"CASE WHEN {is_short} THEN 'short' WHEN sigma2 IS NULL THEN 'singular' ELSE 'ok' END"
     solved = totals.select("*", least_squares("moments", "anchor", F.expr(is_short)))
-    return solved.withColumn("status", F.expr(status))
+    return solved.selectExpr("*", f"{status} AS status")
 
 
 def one_step_prediction(spec: ArimaSpec) -> Column:

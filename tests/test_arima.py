@@ -62,6 +62,21 @@ def test_a_single_series_needs_no_key(spark):
     assert errors.first().mse == approx(6393.199140)
 
 
+def test_any_keys_and_whole_numbers_with_holes_are_accepted(spark):
+    y = np.round(random_walk(40) * 1e6)
+    sales = series_table(spark, {1: y}, days=2).selectExpr(
+        "'north' AS region", "series_id AS `product no`", "ts", "int(y) AS y"
+    )
+    holes = sales.selectExpr("region", "`product no`", "date_add(ts, 1)", "NULL")
+    spec = ArimaSpec(p=7, keys=("region", "product no"))
+    lagged = arima.difference_lags(sales.union(holes), spec)
+
+    ahead = forecasts.multi_step_forecast(arima.fit(lagged, spec), spec, steps=1).first()
+    assert ahead[:4] == ("north", 1, 1, approx(next_value(y, regress(y, p=7)[0])))
+    errors = backtest.backtest_errors(backtest.walk_forward(lagged, spec), spec.keys).first()
+    assert (errors.n_test, errors.n_predicted) == (14, 14)
+
+
 def test_coefficient_tests_and_roots(spark):
     series = {key: random_walk(13 + 9 * key, seed=key) for key in range(8)}
     models = arima.fit(arima.difference_lags(series_table(spark, series | {99: [1.0] * 20})))

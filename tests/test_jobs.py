@@ -163,6 +163,8 @@ def test_the_priority_job_logs_once_and_leaves_one_whole_list(
 def test_a_stored_model_ranks_the_whole_book(spark, tmp_path, target, extract):
     common = ["--source", extract, "--model", str(tmp_path / "model")]
     main(["train", *common, "--trees", "5"])
+    with pytest.raises(SystemExit):
+        main(["train", *common])
     main(["score", *common, "--target", str(tmp_path)])
 
     scores = target("item_scores").read()

@@ -91,6 +91,12 @@ def test_looking_back_crosses_segments_but_not_series(spark, days_apart):
             assert row[f"prev{back}"] == (row.y - back if row.y > back else None)
 
 
+def test_a_key_named_like_the_segment_column_is_refused(spark):
+    points = series_table(spark, {1: [1.0]}).withColumnRenamed("series_id", "segment")
+    with pytest.raises(ValueError, match="rename that key"):
+        sequenced(points, ["segment"])
+
+
 def test_one_long_series_is_spread_over_tasks(fixed_plans):
     rows = sequenced(series_table(fixed_plans, {1: range(1, 100_001)}), ["series_id"], depth=1)
     assert rows.where("position = y AND prev1 = y - 1").count() == 99_999
