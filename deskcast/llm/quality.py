@@ -5,7 +5,7 @@ weighted by their frequency in the whole corpus and projected on the leading sin
 labelled examples (Deerwester et al., 1990).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,7 @@ _BLANK, _LOWER, _UPPER, _DIGIT, _SYMBOL = range(5)
 # A run of this many tokens that a text has had before is marked as a repetition.
 _REPEATED_RUN = 6
 _DOCUMENTS_PER_PRODUCT = 128
+_TRIED_EXAMPLES = 2048
 # Cosines are rounded so that equal neighbours tie whatever the order of the additions.
 _COSINE_DIGITS = 9
 
@@ -59,14 +60,19 @@ class QualityModel:
         blocks = [self.terms.matrix(some).times(self.axes.__getitem__) for some in in_slices(texts)]
         return _unit_rows(np.vstack(blocks))
 
-    def vote(self, vectors: np.ndarray) -> np.ndarray:
-        """The mean label of each vector's nearest examples, weighted by their cosine."""
+    def vote(self, vectors: np.ndarray, left_out: np.ndarray | None = None) -> np.ndarray:
+        """The mean label of each vector's nearest examples, weighted by their cosine.
+
+        ``left_out`` names for each vector an example that has no vote on it.
+        """
         scores = np.full(len(vectors), self.labels.mean() if len(self.labels) else 0.5)
         if len(self.labels) == 0:
             return scores
         place = max(len(self.labels) - self.neighbours, 0)
         for top in range(0, len(vectors), _DOCUMENTS_PER_PRODUCT):
             cosines = vectors[top : top + _DOCUMENTS_PER_PRODUCT] @ self.vectors.T
+            if left_out is not None:
+                cosines[np.arange(len(cosines)), left_out[top : top + len(cosines)]] = -1
             least = np.partition(cosines, place, axis=1)[:, place] - 10.0**-_COSINE_DIGITS
             near = np.flatnonzero(cosines > least.clip(min=0)[:, None])
             rows, examples = np.divmod(near, len(self.labels))
@@ -99,10 +105,12 @@ def train_quality_model(
     max_examples: int = 8192,
     max_terms: int = 4096,
     dimensions: int = 32,
-    neighbours: int = 15,
+    neighbours: Sequence[int] = (5, 9, 15, 25),
 ) -> QualityModel:
     """Count terms in all ``docs``, and embed at most ``max_examples`` of those with ``labels``.
 
+    Of the numbers of ``neighbours``, the one is taken that best predicts examples from the others.
+
     Labels are 0 or 1. Null labels and ids, and labels without a document, are left out. An id
     counts once, with the mean of its labels. Other columns are ignored, and either table may be
     empty. What is collected and broadcast is bounded by ``max_examples`` times ``max_terms``.
@@ -118,7 +126,11 @@ def train_quality_model(
     axes = _leading_axes(matrix, dimensions)
     parts = np.array_split(matrix, 16)
     vectors = _unit_rows(np.vstack([part.astype(np.float64) @ axes for part in parts]))
-    return QualityModel(terms, axes, vectors, marked, neighbours)
+    tried = np.arange(0, len(marked), len(marked) // _TRIED_EXAMPLES + 1)
+    return min(
+        (QualityModel(terms, axes, vectors, marked, count) for count in neighbours),
+        key=lambda model: np.square(model.vote(vectors[tried], tried) - marked[tried]).sum(),
+    )
 
 
 def term_weights(texts: DataFrame, max_terms: int) -> TermWeights:
@@ -164,8 +176,8 @@ def term_counts(texts: pa.Array) -> SparseRows:
     order = np.argsort(runs)
     repeated = order[~run_starts(runs[order])]
     repeated = repeated[rows[repeated] == rows[repeated + _REPEATED_RUN - 1]]
-    echoed = np.flatnonzero((tokens[2:] == tokens[:-2]) & (rows[2:] == rows[:-2]))
-    stuttered = echoed[1:][np.diff(echoed) == 1]
+    words = np.flatnonzero(kinds[starts] != _SYMBOL)
+    stuttered = words[~run_starts((tokens + rows)[words])]
     found = [
         (rows, tokens),
         (rows[1:][is_pair], window_hashes(shapes, 2)[is_pair]),
