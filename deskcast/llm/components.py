@@ -52,7 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = steps.pop()
     while steps:
         components = _renamed(steps.pop(), "component", components)
-    return components
+    return components.select("node", "component")
 
 
 def smallest_reachable_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut 13-word passages that an earlier document holds. A text may end up empty."""
-    wrapped = docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("given"))
+    others = (f"`{name}`" for name in docs.columns if name != "text")
+    wrapped = docs.select("doc_id", "text", F.struct(*others).alias("given"))
     cleaned = remove_repeated_passages(wrapped, window=13).select("given.*", "text")
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
