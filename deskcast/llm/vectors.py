@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskcast.llm.chunks import collect_in_chunks
 from deskcast.llm.components import Forest, smallest_reachable_ids
 from deskcast.llm.texts import scramble
 from deskcast.session import materialize, spread
@@ -139,19 +140,16 @@ def _tile_pairs(nodes: DataFrame, family: HashFamily, tile_size: int) -> DataFra
                     yield pa.record_batch([buckets, owners], ["bucket", "node"])
 
     salted = nodes.withColumn("salt", F.xxhash64("group"))
-    placed = salted.select("node", "vector", "salt").mapInArrow(to_buckets, "bucket long, node long")
-    shared = materialize(placed.groupBy("bucket").count().where(F.col("count") > 1))
-    tiles = (
-        placed.join(shared, "bucket")
-        .withColumn("tiles", F.ceil(F.col("count") / tile_size))
-        .groupBy("bucket", "tiles", F.pmod(F.xxhash64("node"), "tiles").alias("tile"))
-        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    )
+    hashed = salted.select("node", "vector", "salt")
+    placed = hashed.mapInArrow(to_buckets, "bucket long, node long")
+    tiles = collect_in_chunks(placed, "bucket", "node", "node", tile_size, min_rows=2)
+    tiles = tiles.toDF("bucket", "tiles", "tile", "nodes")
     # Close vectors meet in most tables. Of the buckets with the same members, the first will do.
     split_bucket = F.when(F.col("tiles") > 1, F.col("bucket"))
-    distinct = tiles.groupBy(split_bucket, "tiles", "tile", "nodes").agg(F.min("bucket").alias("bucket"))
     members = (
-        distinct.select("bucket", "tiles", "tile", F.explode("nodes").alias("node"))
+        tiles.groupBy(split_bucket, "tiles", "tile", "nodes")
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket", "tiles", "tile", F.explode("nodes").alias("node"))
         .join(salted, "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
