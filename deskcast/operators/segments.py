@@ -1,12 +1,13 @@
 """Ordered work on series without ever holding one series in one task.
 
-A series is a set of ``keys`` with at most one value ``y`` per date ``ts``. It is cut into segments
-of ``SEGMENT_DAYS`` days. Windows over points run inside a segment. What a segment needs from the
-rest of its series (a count, the last few values, a total) is worked out on one summary row per
-segment and joined back on the keys and the segment, so points are shuffled once.
+A series is a set of ``keys`` with at most one value ``y`` per ``ts``, a date or a timestamp. It is
+cut into segments of ``SEGMENT_STEPS`` times the spacing of its points. Windows over points run
+inside a segment. What a segment needs from the rest of its series (a count, the last few values) is
+worked out on one summary row per segment and joined back, so points are shuffled once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,17 @@ from pyspark.sql import functions as F
 from deskcast.functions.arrays import collect_ordered
 from deskcast.session import spread
 
-SEGMENT_DAYS = 4096
+SEGMENT_STEPS = 4096
 
 
-def segmented(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def segmented(
+    points: DataFrame, keys: Sequence[str], spacing: timedelta | None = None
+) -> DataFrame:
     """The keys, ``ts``, ``y`` as a double and ``segment``, with each segment in one partition.
 
-    A row with a null key, date or value is no point and is left out.
+    A row with a null key, date or value is no point and is left out. ``spacing`` is about the least
+    time between two points: by default a day for dates and a minute for timestamps. It bounds the
+    size of a segment, and changes no result.
     """
     if "segment" in keys:
         raise ValueError("The name segment is taken by the series operators; rename that key.")
@@ -29,11 +34,19 @@ def segmented(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     # so lets Spark run it once.
     complete = points.where(" AND ".join(f"{name} IS NOT NULL" for name in (*columns, "y")))
     typed = complete.selectExpr(*columns, "double(y) AS y")
-    return spread(typed.withColumn("segment", _segment_of("ts")), *keys, "segment")
+    is_daily = dict(typed.dtypes)["ts"] == "date"
+    span = SEGMENT_STEPS * (spacing or (timedelta(days=1) if is_daily else timedelta(minutes=1)))
+    seconds = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', CAST(ts AS TIMESTAMP_NTZ))"
+    segment = F.expr(f"coalesce(floor({seconds} / {span.total_seconds()}D), 0)")
+    return spread(typed.withColumn("segment", segment), *keys, "segment")
 
 
 def sequenced(
-    points: DataFrame, keys: Sequence[str], depth: int = 0, **from_head: str
+    points: DataFrame,
+    keys: Sequence[str],
+    depth: int = 0,
+    spacing: timedelta | None = None,
+    **from_head: str,
 ) -> DataFrame:
     """Number the points of each series in time and look ``depth`` points back.
 
@@ -41,7 +54,7 @@ def sequenced(
     ``prev<depth>``, which are null before the start of the series. Each keyword adds a column from
     an SQL expression on ``head``, the array of the first ``depth`` values of the series.
     """
-    rows = segmented(points, keys)
+    rows = segmented(points, keys, spacing)
     within, across = _window([*keys, "segment"], "ts"), _window(keys, "segment")
     whole = f"{across} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     # Every segment holds a point, so the last ``depth`` values lie in as many segments.
@@ -69,7 +82,7 @@ def sequenced(
         f"row_number() OVER ({within}) AS slot",
         *(f"lag(y, {step}) OVER ({within}) AS prev{step}" for step in steps),
     )
-    return _join_segments(local, carried, keys).selectExpr(
+    return join_segments(local, carried, keys).selectExpr(
         *map(_quoted, keys),
         "segment",
         "ts",
@@ -83,7 +96,7 @@ def sequenced(
 
 def per_series(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate segmented rows to one row per series, in a form that ``attach`` can join back."""
-    span = F.struct(_segment_of("min(ts)").alias("first"), _segment_of("max(ts)").alias("last"))
+    span = F.expr("struct(min_by(segment, ts) AS first, max_by(segment, ts) AS last)")
     return rows.groupBy(*keys).agg(*aggregates, span.alias("segments"))
 
 
@@ -92,47 +105,13 @@ def attach(
 ) -> DataFrame:
     """Join a result of ``per_series`` to segmented rows. The segment salts the join."""
     copies = totals.withColumn("segment", F.explode(F.sequence("segments.first", "segments.last")))
-    return _join_segments(rows, copies.drop("segments"), keys, how)
-
-
-def with_earlier_sums(
-    rows: DataFrame, keys: Sequence[str], terms: Mapping[str, str], wanted: str
-) -> DataFrame:
-    """Give each ``wanted`` row the sums of ``terms`` over all earlier rows of its series.
-
-    ``terms`` maps new column names to SQL expressions. ``wanted`` names a flag that, once true,
-    stays true to the end of the series. The rows before are only aggregated, and not returned.
-    """
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    across = f"{_window(keys, f'segment, {wanted}')} {before}"
-    within = f"{_window([*keys, 'segment'], 'ts')} {before}"
-
-    subtotals = rows.groupBy(*keys, "segment", wanted).agg(
-        *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
-    )
-    carried = subtotals.selectExpr(
-        *map(_quoted, keys),
-        "segment",
-        wanted,
-        *(f"nvl(sum({name}) OVER ({across}), 0) AS carried_{name}" for name in terms),
-    )
-    return _join_segments(rows.where(wanted), carried.where(wanted).drop(wanted), keys).selectExpr(
-        *map(_quoted, rows.columns),
-        *(
-            f"carried_{name} + nvl(sum({term}) OVER ({within}), 0) AS {name}"
-            for name, term in terms.items()
-        ),
-    )
-
-
-def _segment_of(day: str) -> Column:
-    return F.expr(f"coalesce(floor(unix_date({day}) / {SEGMENT_DAYS}), 0)")
+    return join_segments(rows, copies.drop("segments"), keys, how)
 
 
-def _join_segments(
+def join_segments(
     rows: DataFrame, per_segment: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """The points are already placed and sorted for a merge join, so only the summaries move."""
+    """Join one row per segment. The points are already placed for a merge join, and stay put."""
     return rows.join(per_segment.hint("merge"), [*keys, "segment"], how)
 
 

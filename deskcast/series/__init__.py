@@ -1,5 +1,5 @@
 """Demand series: loading, description, ARIMA models, their diagnostics and backtests.
 
-Every operator takes a long table of points (key columns, a date ``ts`` that is unique per series
-and a value ``y``) and handles all series in one job. Points count as evenly spaced.
+Every operator takes a long table of points (key columns, a date or timestamp ``ts`` that is unique
+per series, and a value ``y``) and handles all series in one job. Points count as evenly spaced.
 """

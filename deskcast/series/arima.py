@@ -1,26 +1,25 @@
 """ARIMA(p, d, 0) models for all series at once, by conditional least squares.
 
 Without a moving-average part the model is a regression of each difference on a constant and its
-predecessors (Box and Jenkins, 1970). Spark sums the cross products of that regression per series;
-the only Python is the solution of one small system per model, whatever the length of the series.
+predecessors (Box and Jenkins, 1970). Each segment reduces its rows of that regression to a small
+triangular factor, and a series' model is solved from its merged factors, whatever its length.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from datetime import timedelta
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskcast.functions.arrays import batch_function
+from deskcast.functions.arrays import batch_function, collect_ordered
 from deskcast.operators.segments import attach, per_series, sequenced
+from deskcast.series.factors import factor_of
 from deskcast.series.points import SERIES
 
-# A predictor that the others explain up to this share of its squares is redundant.
-_REDUNDANT = 1e-12
-# Errors and weights below this, relative to the differences, are left by the solver and become 0.
+# What is left of a column below this share of its length is rounding, and counts as 0.
 _NEGLIGIBLE = 1e-13
 # Variation below this, relative to the values, comes from storing them as doubles. It is why a
 # straight line counts as one although its decimal steps are inexact.
@@ -29,11 +28,15 @@ _STORAGE_NOISE = 2e-15
 
 @dataclass(frozen=True)
 class ArimaSpec:
-    """``p`` lags of the ``d``-th differences, fitted apart for each value of ``keys``."""
+    """``p`` lags of the ``d``-th differences, fitted apart for each value of ``keys``.
+
+    ``spacing`` only sizes the segments of a series; see ``segmented``.
+    """
 
     p: int = 5
     d: int = 1
     keys: tuple[str, ...] = SERIES
+    spacing: timedelta | None = None
 
     def __post_init__(self) -> None:
         if self.p < 1 or self.d < 0:
@@ -49,6 +52,11 @@ class ArimaSpec:
         """The fewest points that give more regression rows than coefficients."""
         return self.depth + self.p + 2
 
+    @property
+    def width(self) -> int:
+        """The number of values in a regression row."""
+        return self.p + 3
+
     @property
     def lags(self) -> list[str]:
         """The columns of the lagged differences, nearest first."""
@@ -77,17 +85,11 @@ def difference_lags(points: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFr
     """The rows that all model operators start from: sequenced points with their differences.
 
     ``is_complete`` marks the points whose ``diff`` and all lags exist; they form the regression.
-    ``opening`` holds the first p differences of the series and ``anchor`` is their median.
+    ``opening`` holds the first p differences of the series.
     """
     head = [f"get(head, {index})" for index in range(spec.depth)]
     opening = ", ".join(spec.difference(head[last::-1]) for last in range(spec.d, spec.depth))
-    rows = sequenced(
-        points,
-        spec.keys,
-        spec.depth,
-        opening=f"array({opening})",
-        anchor=f"sort_array(array({opening}))[{spec.p // 2}]",
-    )
+    rows = sequenced(points, spec.keys, spec.depth, spec.spacing, opening=f"array({opening})")
     values, names = ["y", *spec.earlier_values], ["diff", *spec.lags]
     return rows.selectExpr(
         "*",
@@ -96,18 +98,13 @@ def difference_lags(points: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFr
     )
 
 
-def regression_terms(spec: ArimaSpec) -> dict[str, str]:
-    """Per-row SQL terms whose sums, the ``moments``, are all that a fit needs of a series.
+def regression_row(spec: ArimaSpec) -> Column:
+    """1, the lags, the difference and the level, which tells how much of them is storage noise.
 
-    They are the upper triangle of the products among 1, the lags and the difference, and then the
-    squared level. Differences are taken from the anchor, so that a steep trend costs no precision.
+    An incomplete row is all zeros, and so leaves a factor as it is.
     """
-    variables = ["1D", *(f"({name} - anchor)" for name in [*spec.lags, "diff"])]
-    pairs = [*combinations_with_replacement(variables, 2), ("prev1", "prev1")]
-    return {
-        f"product{number}": f"IF(is_complete, {left} * {right}, 0D)"
-        for number, (left, right) in enumerate(pairs)
-    }
+    values = ", ".join(["1D", *spec.lags, "diff", "prev1"])
+    return F.expr(f"IF(is_complete, array({values}), array_repeat(0D, {spec.width}))")
 
 
 def fit(lagged: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
@@ -115,25 +112,30 @@ def fit(lagged: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
 
     Forecasts start from ``last_ts`` and ``recent``, the last values with the newest first.
     """
-    values = ["y", *spec.earlier_values[:-1]]
-    arrays = {
-        "recent": [f"max(IF(position = n_points, {value}, NULL))" for value in values],
-        "opening": [f"max(opening[{index}])" for index in range(spec.p)],
-        "moments": [f"sum({term})" for term in regression_terms(spec).values()],
-    }
-    totals = per_series(
-        lagged,
+    latest = {f"last_{name}": name for name in ["y", *spec.earlier_values[:-1]]}
+    facts = {last: f"IF(position = n_points, {name}, NULL)" for last, name in latest.items()}
+    opening = {f"opening{index}": f"opening[{index}]" for index in range(spec.p)}
+    segments = lagged.groupBy(*spec.keys, "segment").agg(
+        F.count("*").alias("size"),
+        collect_ordered(regression_row(spec), by="ts").alias("rows"),
+        F.max("ts").alias("ts"),
+        *(F.expr(f"max({sql}) AS {name}") for name, sql in (facts | opening).items()),
+    )
+    series = per_series(
+        segments.withColumn("factor", factor_of(F.col("rows"), spec.width)),
         spec.keys,
-        F.count("*").alias("n_points"),
+        F.sum("size").alias("n_points"),
         F.max("ts").alias("last_ts"),
-        F.max("anchor").alias("anchor"),
-        *(F.expr(f"array({', '.join(elements)}) AS {name}") for name, elements in arrays.items()),
+        F.array(*map(F.max, latest)).alias("recent"),
+        F.array(*map(F.max, opening)).alias("opening"),
+        collect_ordered("factor", by="segment").alias("factor"),
     )
+    totals = series.withColumn("factor", factor_of(F.col("factor"), spec.width))
     return solve(totals, spec, "n_points")
 
 
 def solve(totals: DataFrame, spec: ArimaSpec, n_points: str) -> DataFrame:
-    """Solve each row's ``moments``, which stem from as many points as the column ``n_points`` says.
+    """Solve each row's ``factor``, which stems from as many points as the column ``n_points`` says.
 
     Adds ``status`` ('ok', 'short' or 'singular') and, null unless it is 'ok': ``coef`` with the
     constant first, its ``std_err``, the mean squared residual ``sigma2``, and ``sigma2_by_order``
@@ -145,7 +147,7 @@ def solve(totals: DataFrame, spec: ArimaSpec, n_points: str) -> DataFrame:
     )
     is_short = f"{n_points} < {spec.min_points}"
     status = f"CASE WHEN {is_short} THEN 'short' WHEN sigma2 IS NULL THEN 'singular' ELSE 'ok' END"
-    solved = totals.select("*", least_squares("moments", "anchor", F.expr(is_short)))
+    solved = totals.select("*", least_squares("factor", F.expr(is_short)))
     return solved.selectExpr("*", f"{status} AS status")
 
 
@@ -173,50 +175,33 @@ def as_residuals(fitted: DataFrame, spec: ArimaSpec) -> DataFrame:
     return fitted.select(*spec.keys, "segment", "n_points", "ts", "y", "fitted", residual)
 
 
-def moment_matrices(moments: np.ndarray) -> np.ndarray:
-    """Unpack the cross products in rows of moments into symmetric matrices."""
-    products = moments[:, :-1]
-    size = math.isqrt(2 * products.shape[1])
-    rows, columns = np.triu_indices(size)
-    matrices = np.empty((len(products), size, size))
-    matrices[:, rows, columns] = matrices[:, columns, rows] = products
-    return matrices
-
-
-def _least_squares(
-    moments: np.ndarray, anchor: np.ndarray, is_short: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Sweep the predictors in one by one (Goodnight, 1979), for a whole batch of models at once."""
-    matrix = moment_matrices(moments)
-    n_rows = moments[:, :1]
-    scale = np.sqrt(np.einsum("nii->ni", matrix))
-    scale[scale == 0] = 1
-    matrix /= scale[:, :, None] * scale[:, None, :]
-    noise = _STORAGE_NOISE**2 * moments[:, -1:] / scale**2
+def factor_matrices(factors: np.ndarray) -> np.ndarray:
+    """Rows of flattened factors as square matrices."""
+    width = math.isqrt(factors.shape[1])
+    return factors.reshape(-1, width, width)
+
+
+def _least_squares(factors: np.ndarray, is_short: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Back substitution for a whole batch of models at once."""
+    matrix = factor_matrices(factors)
+    lengths, size = np.linalg.norm(matrix, axis=1), matrix.shape[1] - 2
+    noise = np.maximum(_NEGLIGIBLE * lengths, _STORAGE_NOISE * lengths[:, -1:])
     noise[:, 0] = 0
 
-    unexplained = np.empty((len(matrix), matrix.shape[1] - 1))
-    for k in range(unexplained.shape[1]):
-        column = matrix[:, :, k].copy()
-        pivot = np.where(column[:, k] > _REDUNDANT, column[:, k], np.nan)[:, None]
-        matrix -= column[:, :, None] * (column / pivot)[:, None, :]
-        matrix[:, :, k] = matrix[:, k, :] = column / pivot
-        matrix[:, k, k] = -1 / pivot[:, 0]
-        unexplained[:, k] = matrix[:, -1, -1]
-    weights, inverse = matrix[:, -1, :-1], -matrix[:, :-1, :-1]
-    own_share = 1 / np.einsum("nii->ni", inverse)
-    solvable = (own_share > np.maximum(noise[:, :-1], _REDUNDANT)).all(axis=1)
-    solvable &= ~is_short & np.isfinite(moments).all(axis=1)
-
-    unexplained[unexplained < np.maximum(noise[:, -1:], _NEGLIGIBLE)] = 0
-    weights[np.abs(weights) < _NEGLIGIBLE] = 0
-    unexplained[~solvable] = weights[~solvable] = np.nan
-    variances = unexplained * scale[:, -1:] ** 2 / n_rows
-
-    # This map undoes the scaling, and moves the constant from the anchor back to zero.
-    restore = np.eye(weights.shape[1]) / scale[:, None, :-1]
-    restore[:, 0, 1:] = -anchor[:, None] / scale[:, 1:-1]
-    coef = np.einsum("nij,nj->ni", restore, weights) * scale[:, -1:]
-    coef[:, 0] += anchor
-    std_err = np.sqrt(variances[:, -1:] * (restore @ inverse * restore).sum(axis=2))
-    return coef, std_err, variances[:, -1], variances
+    inverse = np.zeros((len(matrix), size, size))
+    for k in reversed(range(size)):
+        known = np.einsum("nj,nji->ni", matrix[:, k, :size], inverse)
+        inverse[:, k] = (np.eye(size)[k] - known) / matrix[:, k, k, None]
+    # How far each predictor lies from the span of the others.
+    own_lengths = 1 / np.linalg.norm(inverse, axis=2)
+    solvable = (own_lengths > noise[:, :size]).all(axis=1)
+    solvable &= ~is_short & np.isfinite(lengths).all(axis=1)
+
+    target = matrix[:, : size + 1, size]
+    coef = np.einsum("nij,nj->ni", inverse, target[:, :size])
+    coef[np.abs(coef) * lengths[:, :size] < _NEGLIGIBLE * lengths[:, size, None]] = 0
+    unexplained = np.cumsum(target[:, :0:-1] ** 2, axis=1)[:, ::-1]
+    unexplained[unexplained <= noise[:, size, None] ** 2] = 0
+    unexplained[~solvable] = coef[~solvable] = np.nan
+    variances = unexplained / np.rint(lengths[:, :1] ** 2)
+    return coef, np.sqrt(variances[:, -1:]) / own_lengths, variances[:, -1], variances

@@ -1,6 +1,7 @@
 """The full autocorrelation curve of every series."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,12 +23,14 @@ def autocorrelation(
     """Per series and lag from 1 to its length, the correlation and its significance bands.
 
     Values are centred on the mean of the whole series and products are divided by its whole sum
-    of squares, so the curve falls to 0 at the last lag. A constant series has a null curve.
+    of squares, so the curve falls to 0 at the last lag. A constant series has a null curve. Lags
+    beyond ``max_lag`` are left out, and not computed where that is cheaper.
     """
+    last_lag = 2**31 - 2 if max_lag is None else max_lag
     rows = sequenced(points, keys)
     is_short = F.col("n_points") <= BLOCK_POINTS
-    curves = _one_block_curves(rows.where(is_short), keys).unionByName(
-        _many_block_curves(rows.where(~is_short), keys)
+    curves = _one_block_curves(rows.where(is_short), keys, last_lag).unionByName(
+        _many_block_curves(rows.where(~is_short), keys, last_lag)
     )
     # A curve holds lags 0 to n - 1. Lag 0 says nothing, so its row stands in for lag n.
     lag = F.col("gap") * BLOCK_POINTS + F.col("pos")
@@ -39,16 +42,16 @@ def autocorrelation(
         (Z_95 / F.sqrt("n_points")).alias("band95"),
         (Z_99 / F.sqrt("n_points")).alias("band99"),
     )
-    return result if max_lag is None else result.where(F.col("lag") <= max_lag)
+    return result.where(F.col("lag") <= last_lag)
 
 
-def _one_block_curves(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _one_block_curves(rows: DataFrame, keys: Sequence[str], last_lag: int) -> DataFrame:
     packed = rows.groupBy(*keys, "n_points").agg(collect_ordered("y", by="ts").alias("values"))
-    curve = array_function(_correlate_directly)("values")
+    curve = array_function(partial(_correlate_directly, last_lag=last_lag))("values")
     return packed.select(*keys, "n_points", F.lit(0).alias("gap"), curve.alias("curve"))
 
 
-def _many_block_curves(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _many_block_curves(rows: DataFrame, keys: Sequence[str], last_lag: int) -> DataFrame:
     """The curves of long series in pieces, by a Fourier transform spread over two shuffles.
 
     Each block of points is transformed alone. Regrouped by frequency band, the blocks are
@@ -75,6 +78,7 @@ def _many_block_curves(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     return (
         bands.select(*series, "band", _pieces((F.size("values") / n_blocks).cast("int"), "gap"))
+        .where(F.col("gap") <= last_lag // BLOCK_POINTS)
         .groupBy(*series, "gap")
         .agg(F.flatten(collect_ordered("piece", by="band")).alias("values"))
         .select(*series, "gap", array_function(_lags_of_spectrum)("values").alias("curve"))
@@ -87,12 +91,12 @@ def _pieces(length: Column, number_as: str) -> Column:
     return F.posexplode(pieces).alias(number_as, "piece")
 
 
-def _correlate_directly(values: np.ndarray) -> np.ndarray:
+def _correlate_directly(values: np.ndarray, last_lag: int) -> np.ndarray:
     if values.min() == values.max():
         return np.full(len(values), np.nan)
     centred = values - values.mean()
     centred /= np.abs(centred).max()
-    products = np.correlate(centred, centred, "full")[len(values) - 1 :]
+    products = np.correlate(np.pad(centred, (0, min(last_lag, len(values) - 1))), centred, "valid")
     return products / products[0]
 
 

@@ -1,7 +1,7 @@
 """Walk-forward backtests: before each test point, refit on everything earlier and predict it.
 
-A refit needs only the regression terms summed up to that point, so all refits of all series come
-from one running sum instead of one pass over the history each.
+A refit needs only the triangular factor of the rows up to that point, so all refits of all series
+come from one running update of it instead of one pass over the history each.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskcast.functions.metrics import squared_error
-from deskcast.operators.segments import with_earlier_sums
 from deskcast.operators.splits import with_chronological_split
 from deskcast.series import arima
 from deskcast.series.arima import DEFAULT_SPEC, ArimaSpec
+from deskcast.series.factors import with_earlier_factor
 from deskcast.series.points import SERIES
 
 TRAIN_SHARE = 0.66
@@ -21,12 +21,10 @@ TRAIN_SHARE = 0.66
 
 def refits(lagged: DataFrame, spec: ArimaSpec, train_share: float) -> DataFrame:
     """The test points, each with the least-squares model of its ``n_history`` earlier points."""
-    terms = arima.regression_terms(spec)
     split = with_chronological_split(lagged, train_share)
-    histories = with_earlier_sums(split, spec.keys, terms, wanted="is_test").selectExpr(
-        "*", "position - 1 AS n_history", "y AS actual", f"array({', '.join(terms)}) AS moments"
-    )
-    return arima.solve(histories.drop(*terms), spec, "n_history")
+    tests = with_earlier_factor(split, spec.keys, arima.regression_row(spec), spec.width, "is_test")
+    histories = tests.selectExpr("*", "position - 1 AS n_history", "y AS actual")
+    return arima.solve(histories, spec, "n_history")
 
 
 def walk_forward(

@@ -8,9 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskcast.functions.arrays import array_function, sum_arrays
+from deskcast.functions.arrays import array_function, collect_ordered, sum_arrays
 from deskcast.operators.segments import attach, per_series
-from deskcast.session import spread
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 GRID_POINTS = 1000
@@ -53,19 +52,13 @@ def density(
     The bandwidth follows Scott's rule (1992), and the grid reaches half the range of the values
     past both ends. Each segment adds up its own kernels; only those curves meet per series.
     """
-    low, high, count = F.min(column), F.max(column), F.count(column)
-    grids = per_series(
-        rows,
-        keys,
-        count.alias("count"),
-        (F.stddev_samp(column) * F.pow(count, -0.2)).alias("bandwidth"),
-        (low - (high - low) / 2).alias("start"),
-        (2 * (high - low) / (grid_points - 1)).alias("step"),
-    ).where((F.col("step") > 0) & (F.col("bandwidth") > 0))
-    segments = rows.groupBy(*keys, "segment").agg(F.collect_list(column).alias("values"))
+    packed = rows.groupBy(*keys, "segment").agg(collect_ordered(column, by="ts").alias("values"))
+    # Both readers below share this one shuffle, so the values are derived once.
+    segments = packed.hint("rebalance")
+    grids = _grids(segments, keys, grid_points)
     kernel_sums = array_function(partial(_kernel_sums, grid_points=grid_points))
     curves = (
-        spread(attach(segments, grids, keys), *keys, "segment")
+        attach(segments, grids, keys)
         .withColumn("curve", kernel_sums("values", "start", "step", "bandwidth"))
         .groupBy(*keys, "count", "bandwidth", "start", "step")
         .agg(sum_arrays("curve").alias("curve"))
@@ -79,6 +72,19 @@ def density(
     )
 
 
+def _grids(segments: DataFrame, keys: Sequence[str], grid_points: int) -> DataFrame:
+    values = segments.selectExpr("*", "segment AS ts", "explode_outer(values) AS value")
+    low, high, count = F.min("value"), F.max("value"), F.count("value")
+    return per_series(
+        values,
+        keys,
+        count.alias("count"),
+        (F.stddev_samp("value") * F.pow(count, -0.2)).alias("bandwidth"),
+        (low - (high - low) / 2).alias("start"),
+        (2 * (high - low) / (grid_points - 1)).alias("step"),
+    ).where((F.col("step") > 0) & (F.col("bandwidth") > 0))
+
+
 def _snapped(value: Column, edges: Column) -> Column:
     last = 2 * len(QUARTILES) - 1
     snapped = F.when(value < edges[0], edges[0]).when(value > edges[last], edges[last])

@@ -2,7 +2,7 @@
 
 Least squares treats the first p differences as given; the exact likelihood also counts them, which
 matters on short series. It depends on a series only through those opening differences and the
-same sums as least squares. So Spark does the same aggregation, and each fit, also each refit of a
+same factor as least squares. So Spark does the same aggregation, and each fit, also each refit of a
 backtest, iterates on a few dozen numbers however long the series is.
 """
 
@@ -33,9 +33,9 @@ def refine(models: DataFrame) -> DataFrame:
         "mean_diff double, coef array<double>, std_err array<double>, sigma2 double,"
         " loglik double, converged boolean",
     )
-    usable = models.where(F.col("status") == "ok").drop("std_err", "sigma2", "sigma2_by_order")
-    kept = [name for name in usable.columns if name != "coef"]
-    return usable.select(*kept, maximize("moments", "anchor", "opening", "coef"))
+    kept = models.drop("coef", "std_err", "sigma2", "sigma2_by_order").columns
+    usable = models.where(F.col("status") == "ok")
+    return usable.select(*kept, maximize("factor", "opening", "coef", F.col("sigma2") == 0))
 
 
 def fit_summary(models: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
