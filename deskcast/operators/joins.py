@@ -5,37 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 1000
 MAX_BROADCAST_KEYS = 1_000_000
-SALTS = 1024
 
 
 def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """Left join ``parents``, unique in ``key``, to children that may pile up on a few keys.
 
-    Adaptive execution cannot split the right side of a left join. So children of a hot key stay
-    where they were read and meet their parent by broadcast, and only the others are shuffled. A
-    key is hot above one ``MAX_HOT_KEYS``-th of the children, which fewer keys than that can be.
+    Adaptive execution splits either side of an inner join under skew, but not the right side of a
+    left join. So the childless parents are found apart, from the children's distinct keys alone.
     """
-    limit = max(children.count() // MAX_HOT_KEYS, 1)
-    crowded = children.groupBy(key).count().where(F.col("count") > limit).dropna()
-    is_hot = F.col(key).isNotNull() & F.col(key).isin([row[key] for row in crowded.collect()])
-    shuffled = parents.where(~is_hot).join(children.where(~is_hot), key, "left")
-    in_place = children.where(is_hot).join(F.broadcast(parents.where(is_hot)), key)
-    return shuffled.unionByName(in_place)
-
-
-def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, salt_by: Sequence[str]
-) -> DataFrame:
-    """Left join a ``lookup``, unique in ``key``, to rows that may pile up on a few keys.
-
-    Each key is split up to ``SALTS`` ways by other columns. Its lookup row is copied only for the
-    salts that occur, so a small key costs few copies and the lookup may be of any size.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), SALTS))
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
 
 
 def fits_broadcast(keys: DataFrame) -> bool:
@@ -43,6 +23,11 @@ def fits_broadcast(keys: DataFrame) -> bool:
     return keys.count() <= MAX_BROADCAST_KEYS
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """A narrow table for a join: broadcast if it fits, else shuffled, where Spark splits skew."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows whose keys are not in ``wanted``, if that can be done without a shuffle.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskcast.functions.categories import level_number
-from deskcast.operators.joins import fits_broadcast, left_join_children
+from deskcast.operators.joins import broadcast_if_small
 from deskcast.priority.features import STEP_CODES
 from deskcast.sources.schemas import NUMERIC_ATTRIBUTES
 
@@ -33,9 +33,7 @@ def label_problems(rows: DataFrame) -> DataFrame:
 def conflicting_rows(rows: DataFrame, problems: DataFrame) -> DataFrame:
     """The training rows of the items that ``label_problems`` found in conflict."""
     items = problems.where(F.col("problem") == "conflict").select("item_id")
-    if fits_broadcast(items):
-        return rows.join(F.broadcast(items), "item_id", "left_semi")
-    return left_join_children(items, rows, "item_id")
+    return rows.join(broadcast_if_small(items), "item_id")
 
 
 def code_alignment(
