@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskcast.functions.numbers import share_of_count
+from deskcast.session import materialize
 
 
 def with_holdout(rows: DataFrame, key: str, share: float, seed: int) -> DataFrame:
     """Set ``is_test`` on exactly ``share`` of the rows, rounded up. ``key`` is a unique integer.
 
     The test rows are those with the lowest hashes. Their upper limit is found one byte at a time
-    from histograms of 256 counts, so the rows are neither sorted nor shuffled. The key column is
-    read once per byte (five times for ten billion rows): pass rows that are cheap to read again.
+    from histograms of 256 counts, so the rows are neither sorted nor shuffled. The keys alone are
+    stored for that, and read once per byte (five times for ten billion rows).
     """
     draw = F.xxhash64(F.lit(seed), F.col(key).cast("long"))
-    undecided, missing = rows, None
+    keys = materialize(rows.select(key))
+    undecided, missing = keys, None
     for shift in range(56, -1, -8):
         counts = sorted(undecided.groupBy(F.shiftright(draw, shift)).count().collect())
         if missing is None:
@@ -31,7 +33,7 @@ def with_holdout(rows: DataFrame, key: str, share: float, seed: int) -> DataFram
             missing -= count
         if count == missing:
             break
-        undecided = rows.where(F.shiftright(draw, shift) == prefix)
+        undecided = keys.where(F.shiftright(draw, shift) == prefix)
     return rows.withColumn("is_test", F.shiftright(draw, shift) <= prefix)
 
 

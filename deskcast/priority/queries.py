@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskcast.operators.splits import with_holdout
-from deskcast.priority import eligibility, features, model, quality, ranking, run_log
+from deskcast.priority import eligibility, evaluation, features, model, quality, ranking, run_log
 from deskcast.priority.eligibility import CallingRules
 from deskcast.session import materialize, new_folder
 from deskcast.sources.readers import EXTRACT_TIME, read_table
@@ -104,6 +104,16 @@ def conversion_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.calibration(_training(spark, folder))
 
 
+def conversion_model_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose the classifier's depth and trees on validation items, and test the winner."""
+    return evaluation.compare_sizes(read_table(spark, folder, "training_rows"))
+
+
+def conversion_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how much holdout accuracy the classifier loses when each feature is shuffled."""
+    return evaluation.permutation_importance(_training(spark, folder))
+
+
 def priority_list_baseline(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:

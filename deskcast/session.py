@@ -58,6 +58,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize`` but as Parquet, for wide rows of which later passes need few columns."""
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of one block. Lost blocks are recomputed from lineage."""
