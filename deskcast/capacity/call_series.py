@@ -1,14 +1,16 @@
-"""Each desk's daily calls as a time series, which needs no plan to be forecast."""
+"""Each desk's daily calls and hourly steps as time series, which need no plan to be forecast."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskcast.functions.dates import hour_start, wall_time
 from deskcast.series import arima, backtest
 from deskcast.series.forecasts import with_next_value
 
 _PER_DESK = arima.ArimaSpec(keys=("desk_id",))
+_HOURLY_PER_DESK = arima.ArimaSpec(keys=("desk_id",), spacing=timedelta(hours=1))
 
 
 def backtest_calls(calls: DataFrame, as_of: datetime) -> DataFrame:
@@ -24,3 +26,19 @@ def backtest_calls(calls: DataFrame, as_of: datetime) -> DataFrame:
     return forecasts.join(errors, "desk_id").selectExpr(
         "desk_id", "n_points", "n_predicted", "mse", "naive_mse", "forecast AS next_calls"
     )
+
+
+def hourly_steps(steps: DataFrame, items: DataFrame, as_of: datetime) -> DataFrame:
+    """Per desk and clock hour ``ts``, the number ``y`` of steps opened before ``as_of``.
+
+    Steps are counted per item first, so an item in a retry loop joins with one row an hour.
+    """
+    opened = steps.where(F.col("opened_at") < wall_time(as_of))
+    per_item = opened.groupBy("item_id", hour_start("opened_at").alias("ts")).count()
+    placed = per_item.join(items.select("item_id", "desk_id"), "item_id")
+    return placed.groupBy("desk_id", "ts").agg(F.sum("count").alias("y"))
+
+
+def walk_forward_hours(hours: DataFrame) -> DataFrame:
+    """Predict each test hour of ``hourly_steps`` from a model refitted on all earlier hours."""
+    return backtest.walk_forward(arima.difference_lags(hours, _HOURLY_PER_DESK), _HOURLY_PER_DESK)

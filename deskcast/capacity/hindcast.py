@@ -24,7 +24,7 @@ def hindcast_errors(history: DailyHistory, as_of: datetime) -> DataFrame:
     cutoff = first_of_month(as_of, -(Horizon.lead_months + Horizon.months))
     horizon, known = Horizon(datetime.combine(cutoff, time.min)), history.before(cutoff)
     targets = monthly_volume(history.volume).withColumnRenamed("month_total", "month_target")
-    calendar = materialize(horizon_days(targets.select("desk_id").distinct(), targets, horizon))
+    calendar = materialize(horizon_days(targets, horizon))
 
     learned = learned_workload(calendar, known, fit_forests(known, horizon.as_of))
     baseline = baseline_workload(calendar, known, horizon.as_of)

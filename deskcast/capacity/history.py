@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskcast.capacity.plan import PLAN_METRIC
 from deskcast.functions.dates import first_of_month, month_start
 from deskcast.session import materialize
 from deskcast.sources.readers import Source
@@ -17,6 +18,19 @@ VERIFICATION_QUEUE = "Verification Active Answer"
 WORKLOAD_DECISIONS = ("Approval Review", "Cancellation Review", "Escalation Review")
 
 
+@dataclass(frozen=True)
+class Scope:
+    """What a capacity forecast counts. Texts must match exactly, case and blanks included."""
+
+    plan_metric: str = PLAN_METRIC
+    history_start: date = HISTORY_START
+    queue: str = VERIFICATION_QUEUE
+    decision_types: Sequence[str] = WORKLOAD_DECISIONS
+
+
+DEFAULT_SCOPE = Scope()
+
+
 def queue_calls(calls: DataFrame, queue: str = VERIFICATION_QUEUE) -> DataFrame:
     """The dated calls of the queue that is forecast."""
     return calls.where((F.col("queue") == queue) & F.col("call_date").isNotNull())
@@ -138,12 +152,12 @@ class DailyHistory:
     decisions: DataFrame
 
     @classmethod
-    def of(cls, source: Source) -> "DailyHistory":
+    def of(cls, source: Source, scope: Scope = DEFAULT_SCOPE) -> "DailyHistory":
         """Aggregate the raw tables of a source."""
         return cls(
-            daily_volume(source.table("work_items")),
-            daily_calls(source.table("inbound_calls")),
-            daily_decisions(source.table("decisions")),
+            daily_volume(source.table("work_items"), scope.history_start),
+            daily_calls(source.table("inbound_calls"), scope.queue),
+            daily_decisions(source.table("decisions"), scope.decision_types),
         )
 
     def with_stored_volume(self) -> "DailyHistory":

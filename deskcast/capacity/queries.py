@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskcast.capacity import forecast, forests, history, plan, publications, staffing, workload
-from deskcast.capacity.call_series import backtest_calls
+from deskcast.capacity.call_series import backtest_calls, hourly_steps, walk_forward_hours
 from deskcast.capacity.hindcast import hindcast_errors
 from deskcast.capacity.history import DailyHistory
 from deskcast.capacity.publications import PUBLICATION
@@ -17,7 +17,7 @@ from deskcast.functions.dates import Horizon, wall_time
 from deskcast.functions.numbers import finite
 from deskcast.session import new_folder
 from deskcast.sources.readers import EXTRACT_TIME, FolderSource, read_table
-from deskcast.sources.tables import Load, ParquetTable, store
+from deskcast.sources.tables import ParquetTable, store
 
 
 def daily_item_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,9 +235,9 @@ def daily_workload_refresh(
     """Build the table of daily calls and decisions, then bring it up to date with later rows."""
     calls, decisions = (read_table(spark, folder, name) for name in ("inbound_calls", "decisions"))
     is_second = F.col("loaded_at") >= wall_time(second_load_from)
-    summary = workload.open_daily_workload(spark, new_folder(spark, "daily-workload"))
-    for load, rows in {Load("first"): ~is_second, Load("second"): is_second}.items():
-        summary.apply(workload.workload_entries(calls.where(rows), decisions.where(rows)), load)
+    summary = workload.DailyWorkload(spark, new_folder(spark, "daily-workload"))
+    for load, rows in {"first": ~is_second, "second": is_second}.items():
+        summary.apply(calls.where(rows), decisions.where(rows), load)
     return summary.table.read()
 
 
@@ -254,6 +254,14 @@ def call_volume_backtest(
     return backtest_calls(daily_call_volume(spark, folder), as_of)
 
 
+def hourly_step_walk_forward(
+    spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Backtest hour-ahead forecasts of the workflow steps that arrive at each desk."""
+    steps, items = (read_table(spark, folder, name) for name in ("item_steps", "work_items"))
+    return walk_forward_hours(hourly_steps(steps, items, as_of)).drop("previous")
+
+
 def _history(spark: SparkSession, folder: str) -> DailyHistory:
     return DailyHistory.of(FolderSource(spark, folder))
 

@@ -5,28 +5,50 @@ from pyspark.sql import functions as F
 
 from deskcast.capacity.history import daily_calls, workload_decisions
 from deskcast.functions.dates import month_start
-from deskcast.operators.incremental import IncrementalSummary
-from deskcast.sources.tables import by_quarter
+from deskcast.session import cached
+from deskcast.sources.tables import ParquetTable, by_month
 
 # A sketch has 2**14 registers: at most about 8 kB, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_DAY = ["desk_id", "work_date"]
+_TOTALS = (
+    "sum(calls) AS calls",
+    "sum(decisions) AS decisions",
+    "count(DISTINCT item_id) AS decided_items",
+)
 
-def open_daily_workload(spark: SparkSession, folder: str) -> IncrementalSummary:
-    """Calls, decisions and decided items per desk and day. Feed it ``workload_entries``."""
-    keys = ["desk_id", "work_date"]
 
-    def summarize(entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*keys).agg(
-            F.sum("calls").alias("calls"),
-            F.sum("decisions").alias("decisions"),
-            F.count_distinct("item_id").alias("decided_items"),
-        )
+class DailyWorkload:
+    """Calls, decisions and decided items per desk and day, kept current load by load.
 
-    return IncrementalSummary(spark, folder, keys, by_quarter("work_date"), summarize)
+    A distinct count needs more than its last value to take in a late row. Each load is therefore
+    condensed and appended, under its name, to ``<folder>/ledger``. The days that it touches are
+    then counted again from the ledger and upserted into ``<folder>/table``; no other month is read.
+    Both steps follow from the load's own rows, so a load that was stopped can be applied again at
+    any time, also after later ones.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = ParquetTable(spark, f"{folder}/table", by_month("work_date"))
+        self._ledger = ParquetTable(spark, f"{folder}/ledger", by_month("work_date"))
 
-def workload_entries(calls: DataFrame, decisions: DataFrame) -> DataFrame:
+    def apply(self, calls: DataFrame, decisions: DataFrame, load: str) -> None:
+        """Take in one load, once. Its name must never be given to other rows."""
+        with cached(_entries(calls, decisions).withColumn("load", F.lit(load))) as entries:
+            # The calendar bounds what is collected.
+            days = [day for (day,) in entries.select("work_date").distinct().collect()]
+
+            def history() -> DataFrame:
+                return self._ledger.read_near(entries).where(F.col("work_date").isin(days))
+
+            if not self._ledger.exists() or history().where(F.col("load") == load).isEmpty():
+                self._ledger.append(entries)
+            totals = history().groupBy(*_DAY).agg(*map(F.expr, _TOTALS))
+            self.table.upsert(totals, _DAY)
+
+
+def _entries(calls: DataFrame, decisions: DataFrame) -> DataFrame:
     """Condense one load to its calls per desk and day and its decisions per desk, day and item."""
     per_day = daily_calls(calls).withColumnRenamed("call_date", "work_date")
     per_item = (

@@ -4,29 +4,32 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskcast.capacity.history import DEFAULT_SCOPE, Scope
 from deskcast.functions.dates import Horizon
 from deskcast.plans import loads
 from deskcast.plans.capacity_forecast import run_capacity_forecast
+from deskcast.plans.company_forecast import run_company_forecast
 from deskcast.plans.database import daily_history
 from deskcast.plans.priority_list import run_priority_list
 from deskcast.plans.scoring import score_book, train_and_store
-from deskcast.plans.series_analysis import run_series_analysis
+from deskcast.plans.series_analysis import run_likelihood_diagnostics, run_series_analysis
 from deskcast.plans.snapshot import take_snapshot
 from deskcast.priority.eligibility import CallingRules
 from deskcast.priority.model import DEFAULT_BOOSTING, BoostingSpec
 from deskcast.reports import REPORTS, run_report
 from deskcast.series.arima import DEFAULT_SPEC, ArimaSpec
 from deskcast.series.files import read_lines
+from deskcast.series.points import current_points
 from deskcast.session import session_builder
 from deskcast.sources.database import Database
 from deskcast.sources.readers import CatalogSource, FolderSource, SnapshotSource, Source
 from deskcast.sources.schemas import SchemaError
-from deskcast.sources.tables import Target, folder_target, store
+from deskcast.sources.tables import ParquetTable, Target, folder_target, store
 from deskcast.streaming import attempts, calls, observations, plan_batches, reviews
 from deskcast.streaming.feeds import TableStream, read_feed
 
@@ -58,32 +61,37 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _series(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit, diagnose and backtest every delivered series."""
-    if args.csv_folder:
-        lines = read_lines(spark, args.csv_folder)
-    else:
-        lines = _source(spark, args).table("series_lines")
     spec = ArimaSpec(args.lags, args.differences)
-    return run_series_analysis(lines, args.output, spec, args.exact)
+    return run_series_analysis(_lines(spark, args), args.output, spec, args.exact, args.date_format)
+
+
+def _diagnose(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit and diagnose the maximum-likelihood model of every typed series."""
+    points = current_points(_source(spark, args).table("series_points"))
+    return run_likelihood_diagnostics(points, args.output, ArimaSpec(args.lags, args.differences))
 
 
 def _capacity(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Forecast and publish the desks that have a new plan batch."""
-    source = _source(spark, args)
-    history = daily_history(source) if isinstance(source, Database) else None
+    source, target = _source(spark, args), _target(spark, args)
+    scope = Scope(args.plan_metric, args.history_start, args.queue, args.decision_types)
     horizon = Horizon(args.as_of, args.lead_months, args.months, args.leap_aware)
-    return run_capacity_forecast(source, _target(spark, args), horizon, history, args.exact_shares)
+    if args.no_desks:
+        return run_company_forecast(source, target, horizon, scope, args.exact_shares)
+    history = daily_history(source, scope) if isinstance(source, Database) else None
+    return run_capacity_forecast(source, target, horizon, history, args.exact_shares, scope)
 
 
 def _priority(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the conversion model and publish the call list."""
-    rules, boosting = CallingRules(args.as_of), BoostingSpec(args.trees, args.max_depth)
+    rules, boosting = CallingRules(args.as_of), BoostingSpec(args.trees, args.depths)
     ranked = run_priority_list(_source(spark, args), _target(spark, args), rules, boosting)
     return ranked.orderBy("rank")
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the conversion model and store it."""
-    boosting = BoostingSpec(args.trees, args.max_depth)
+    boosting = BoostingSpec(args.trees, args.depths)
     return train_and_store(_source(spark, args), args.model, boosting)
 
 
@@ -97,6 +105,11 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return take_snapshot(_source(spark, args), args.output)
 
 
+def _load_series(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read CSV files with ordinary dates into a typed series table."""
+    return loads.load_dated_series(_lines(spark, args), args.date_format, args.output)
+
+
 def _load_points(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge late and revised observations into the table of current points."""
     return loads.load_points(_source(spark, args), args.output)
@@ -117,12 +130,18 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store(run_report(spark, args.name, args.folder, args.as_of), args.output)
 
 
+def _view(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the current version of a stored table as a view in the catalog."""
+    ParquetTable(spark, args.table).create_view(args.name)
+    return spark.table(args.name)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table current from a feed."""
     stream = _table_stream(spark, args)
     if args.every:
-        stream.start(args.every).awaitTermination()
-    return stream.catch_up()
+        stream.start(args.every, args.expire).awaitTermination()
+    return stream.catch_up(args.expire)
 
 
 def _table_stream(spark: SparkSession, args: argparse.Namespace) -> TableStream:
@@ -147,7 +166,13 @@ def _table_stream(spark: SparkSession, args: argparse.Namespace) -> TableStream:
             published = static("published_forecasts")
             return plan_batches.forecast_queue(feed, published, Horizon(args.as_of), args.output)
         case _:
-            return observations.series_forecasts(feed, args.output, args.buckets)
+            return observations.series_forecasts(feed, args.output)
+
+
+def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.csv_folder:
+        return read_lines(spark, args.csv_folder)
+    return _source(spark, args).table("series_lines")
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
@@ -168,7 +193,7 @@ def _target(spark: SparkSession, args: argparse.Namespace) -> Target:
 
 def _database(spark: SparkSession, url: str, args: argparse.Namespace) -> Database:
     properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-    return Database(spark, url, properties)
+    return Database(spark, url, properties, args.jdbc_connections)
 
 
 def _positive(text: str) -> int:
@@ -200,19 +225,26 @@ def _parser() -> argparse.ArgumentParser:
         "--months": {"type": _positive, "default": Horizon.months},
         "--leap-aware": {"action": "store_true", "help": "count 29 days in a leap February"},
         "--exact-shares": {"action": "store_true", "help": "make the days add up to the plan"},
+        "--plan-metric": {"default": DEFAULT_SCOPE.plan_metric},
+        "--history-start": {"type": date.fromisoformat, "default": DEFAULT_SCOPE.history_start},
+        "--queue": {"default": DEFAULT_SCOPE.queue},
+        "--decision-types": {"nargs": "+", "default": DEFAULT_SCOPE.decision_types},
+        "--no-desks": {"action": "store_true", "help": "forecast the business as a whole"},
         "--trees": {"type": _positive, "default": DEFAULT_BOOSTING.trees},
-        "--max-depth": {"type": _positive, "default": DEFAULT_BOOSTING.max_depth},
+        "--depths": {"type": _positive, "nargs": "+", "default": DEFAULT_BOOSTING.depths},
         "--lags": {"type": _positive, "default": DEFAULT_SPEC.p},
         "--differences": {"type": int, "default": DEFAULT_SPEC.d},
         "--exact": {"action": "store_true", "help": "fit by exact maximum likelihood"},
         "--delivery": {"required": True, "help": "a name that no other delivery has had"},
         "--folder": {"required": True, "help": "a folder of Parquet source tables"},
+        "--table": {"required": True, "help": "the folder of a stored table"},
         "--feed": {"required": True, "help": "the folder in which Parquet files arrive"},
         "--files-per-batch": {"type": _positive, "default": 1000},
-        "--buckets": {"type": _positive, "default": observations.BUCKETS},
+        "--expire": {"action": "store_true", "help": "delete this run's own superseded writes"},
         "--every": {"help": "keep running at this interval, such as '5 minutes'"},
         "--snapshot": {"help": "read the operational tables from this snapshot instead"},
         "--jdbc-properties": {"type": Path, "help": "a JSON file with the database login"},
+        "--jdbc-connections": {"type": _positive, "default": Database.max_connections},
     }
     parser = argparse.ArgumentParser(prog="deskcast")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -220,32 +252,38 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, job: Job, *flags: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
-        source_flags = () if "--folder" in flags else ("--snapshot", "--jdbc-properties")
-        for flag in (*flags, *source_flags):
+        source_flags = ("--snapshot", "--jdbc-properties", "--jdbc-connections")
+        for flag in flags if job in (_report, _view) else (*flags, *source_flags):
             added.add_argument(flag, **options[flag])
         return added
 
-    series = command("series", _series, "--output", "--lags", "--differences", "--exact")
-    lines = series.add_mutually_exclusive_group(required=True)
-    lines.add_argument("--source", help=source_help)
-    lines.add_argument("--csv-folder", help="a folder with one CSV file per series")
-
-    planning = ("--lead-months", "--months", "--leap-aware", "--exact-shares")
-    command("capacity", _capacity, "--source", "--target", "--as-of", *planning)
-    command("priority", _priority, "--source", "--target", "--as-of", "--trees", "--max-depth")
-    command("train", _train, "--source", "--model", "--trees", "--max-depth")
+    order = ("--lags", "--differences")
+    series = command("series", _series, "--output", *order, "--exact")
+    for reader in (series, command("load-series", _load_series, "--output")):
+        lines = reader.add_mutually_exclusive_group(required=True)
+        lines.add_argument("--source", help=source_help)
+        lines.add_argument("--csv-folder", help="a folder with one CSV file per series")
+        reader.add_argument("--date-format", required=reader is not series, help="as MM/dd/yyyy")
+    command("diagnose", _diagnose, "--source", "--output", *order)
+
+    planning = ("--lead-months", "--months", "--leap-aware", "--exact-shares", "--no-desks")
+    scope = ("--plan-metric", "--history-start", "--queue", "--decision-types")
+    command("capacity", _capacity, "--source", "--target", "--as-of", *planning, *scope)
+    command("priority", _priority, "--source", "--target", "--as-of", "--trees", "--depths")
+    command("train", _train, "--source", "--model", "--trees", "--depths")
     command("score", _score, "--source", "--target", "--model")
     command("snapshot", _snapshot, "--source", "--output")
     command("load-points", _load_points, "--source", "--output")
     command("load-publications", _load_publications, "--source", "--output")
     command("load-workload", _load_workload, "--source", "--output", "--delivery")
+    command("view", _view, "--table").add_argument("name", help="the name of the view")
 
     report = command("report", _report, "--folder", "--output", "--as-of")
     report.add_argument("name", choices=REPORTS, metavar="name")
     report.formatter_class = argparse.RawDescriptionHelpFormatter
     report.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in REPORTS.items())
 
-    pace = ("--files-per-batch", "--every", "--buckets")
+    pace = ("--files-per-batch", "--every", "--expire")
     stream = command("stream", _stream, "--feed", "--output", "--as-of", *pace)
     stream.add_argument("name", choices=FEEDS)
     stream.add_argument("--source", help=f"for the static tables: {source_help}")

@@ -19,6 +19,12 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def hour_start(moment: str) -> Column:
+    """The start of the clock hour of a timestamp without zone, whatever the session's zone."""
+    parts = (part(moment) for part in (F.year, F.month, F.day, F.hour))
+    return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+
+
 def days_in_month(day: Column | str, leap_aware: bool = False) -> Column:
     """The length of the month. Planning counts February as 28 days unless ``leap_aware``."""
     length = F.dayofmonth(F.last_day(day))

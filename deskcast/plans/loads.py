@@ -1,11 +1,30 @@
 """Jobs that take one delivery of new and late rows into a stored table. All can be repeated."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 
 from deskcast.capacity import publications, workload
-from deskcast.series import points
+from deskcast.series import dated_files, points
+from deskcast.session import cached
 from deskcast.sources.readers import Source
-from deskcast.sources.tables import Load
+from deskcast.sources.tables import store, store_all
+
+log = logging.getLogger(__name__)
+
+
+def load_dated_series(lines: DataFrame, date_format: Column | str, folder: str) -> DataFrame:
+    """Parse CSV lines with ordinary dates, and return the typed points as stored.
+
+    ``points``, ``quarantine`` and ``unmatched_files`` are replaced under ``folder``. The last lists
+    the files in which the format fits no line; a warning says when there are any.
+    """
+    with cached(dated_files.parse_lines(lines, date_format)) as parsed:
+        unmatched = store(dated_files.unmatched_files(parsed), f"{folder}/unmatched_files").count()
+        if unmatched:
+            log.warning("The date format fits no line of %d files; see unmatched_files.", unmatched)
+        rejected = dated_files.rejected_lines(parsed)
+        return store_all(folder, points=dated_files.points(parsed), quarantine=rejected)["points"]
 
 
 def load_points(delivery: Source, folder: str) -> DataFrame:
@@ -24,7 +43,6 @@ def load_publications(delivery: Source, folder: str) -> DataFrame:
 
 def load_workload(delivery: Source, folder: str, delivery_name: str) -> DataFrame:
     """Add delivered calls and decisions to the daily workload, once per ``delivery_name``."""
-    summary = workload.open_daily_workload(delivery.spark, folder)
-    calls, decisions = delivery.table("inbound_calls"), delivery.table("decisions")
-    summary.apply(workload.workload_entries(calls, decisions), Load(delivery_name))
+    summary = workload.DailyWorkload(delivery.spark, folder)
+    summary.apply(delivery.table("inbound_calls"), delivery.table("decisions"), delivery_name)
     return summary.table.read()

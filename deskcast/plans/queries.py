@@ -3,21 +3,32 @@
 What a job publishes goes to a new folder under ``spark.checkpoint.dir``.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskcast.capacity.history import Scope
 from deskcast.functions.dates import Horizon
 from deskcast.plans.capacity_forecast import run_capacity_forecast
+from deskcast.plans.company_forecast import run_company_forecast
 from deskcast.plans.priority_list import run_priority_list
 from deskcast.plans.scoring import score_book, train_and_store
-from deskcast.plans.series_analysis import run_series_analysis
+from deskcast.plans.series_analysis import run_likelihood_diagnostics, run_series_analysis
 from deskcast.plans.snapshot import take_snapshot
 from deskcast.priority.eligibility import CallingRules
+from deskcast.series.points import current_points
 from deskcast.session import new_folder
 from deskcast.sources.readers import EXTRACT_TIME, FolderSource, read_table
 from deskcast.sources.tables import folder_target
 
+# The callback and document work that funded loans bring, in the source system's terms.
+FUNDING_SCOPE = Scope(
+    plan_metric="funded #",
+    history_start=date(2018, 1, 1),
+    queue="Verification Callback",
+    decision_types=("Approval Review", "Document Review"),
+)
+
 
 def series_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
     """Analyse every series file from raw text to its model, diagnostics and backtest error."""
@@ -25,6 +36,12 @@ def series_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_series_analysis(lines, new_folder(spark, "series-analysis"))
 
 
+def arima_likelihood_diagnostics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Diagnose every series' maximum-likelihood model, and forecast the next value with it."""
+    points = current_points(read_table(spark, folder, "series_points"))
+    return run_likelihood_diagnostics(points, new_folder(spark, "likelihood-diagnostics"))
+
+
 def capacity_forecast_job(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
@@ -33,6 +50,14 @@ def capacity_forecast_job(
     return run_capacity_forecast(FolderSource(spark, folder), target, Horizon(as_of))
 
 
+def company_capacity_forecast_job(
+    spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME, scope: Scope = FUNDING_SCOPE
+) -> DataFrame:
+    """Forecast and publish the capacity of the whole business, for another kind of work."""
+    target = folder_target(spark, new_folder(spark, "company-forecast"))
+    return run_company_forecast(FolderSource(spark, folder), target, Horizon(as_of), scope)
+
+
 def priority_list_job(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:

@@ -1,22 +1,25 @@
-"""The series job: from raw CSV lines to fitted models, their diagnostics and their backtest."""
-
-from functools import partial
+"""The series jobs: from raw CSV lines or typed points to fitted models and their diagnostics."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskcast.plans.loads import load_dated_series
 from deskcast.series import arima, backtest, diagnostics, files, likelihood
 from deskcast.series.arima import DEFAULT_SPEC, ArimaSpec
 from deskcast.series.autocorrelation import autocorrelation
 from deskcast.series.distribution import density, describe
 from deskcast.series.forecasts import with_next_value
 from deskcast.series.points import SERIES, first_points
-from deskcast.session import materialize, run_together
-from deskcast.sources.tables import store
+from deskcast.session import materialize
+from deskcast.sources.tables import store, store_all
 
 
 def run_series_analysis(
-    lines: DataFrame, output: str, spec: ArimaSpec = DEFAULT_SPEC, exact_likelihood: bool = False
+    lines: DataFrame,
+    output: str,
+    spec: ArimaSpec = DEFAULT_SPEC,
+    exact_likelihood: bool = False,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Analyse every series in ``lines`` and return the overview, one row per series.
 
@@ -25,28 +28,28 @@ def run_series_analysis(
     ``residual_summary``, ``residual_density``, ``backtest`` and, last, ``overview``. A series that
     is too short or singular gets a status and no model. Models are fitted by least squares, and
     with ``exact_likelihood`` refined from there; the summary and backtest then list only what has
-    a model.
+    a model. The lines hold periods like ``2-07``, or dates in ``date_format``.
     """
-
-    def publish(**tables: DataFrame) -> dict[str, DataFrame]:
-        writes = (partial(store, rows, f"{output}/{name}") for name, rows in tables.items())
-        return dict(zip(tables, run_together(lines.sparkSession, *writes)))
-
-    points = store(files.parse_points(lines), f"{output}/points")
+    if date_format:
+        points = load_dated_series(lines, date_format, output)
+    else:
+        points = store(files.parse_points(lines), f"{output}/points")
+        store(files.rejected_lines(lines, points), f"{output}/quarantine")
     lagged = materialize(arima.difference_lags(points, spec))
     all_series = models = materialize(arima.fit(lagged, spec))
     if exact_likelihood:
         models = materialize(likelihood.refine(models))
     model_tables = _likelihood_tables if exact_likelihood else _least_squares_tables
 
-    stored = publish(
-        quarantine=files.rejected_lines(lines, points),
+    stored = store_all(
+        output,
         first_points=first_points(points),
         autocorrelation=autocorrelation(points),
         roots=diagnostics.roots(models, spec),
         **model_tables(lagged, models, spec),
     )
-    stored |= publish(
+    stored |= store_all(
+        output,
         residual_summary=describe(stored["residuals"], SERIES, "residual", count_as="n_residuals"),
         residual_density=density(stored["residuals"], SERIES, "residual"),
     )
@@ -70,6 +73,44 @@ def run_series_analysis(
     return store(overview, f"{output}/overview")
 
 
+def run_likelihood_diagnostics(
+    points: DataFrame, output: str, spec: ArimaSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Fit each series once by maximum likelihood, diagnose that model, and return the overview.
+
+    These tables are replaced under ``output``: ``fit_summary``, ``next_values``,
+    ``coefficient_tests``, ``roots``, ``residuals``, ``residual_summary``, ``residual_density`` and,
+    last, ``overview``. Short and singular series are left out. One that did not converge is
+    described by the best values reached, and has no coefficient tests.
+    """
+    keys = list(spec.keys)
+    lagged = materialize(arima.difference_lags(points, spec))
+    models = materialize(likelihood.fit(lagged, spec))
+    stored = store_all(
+        output,
+        fit_summary=likelihood.fit_summary(models, spec),
+        next_values=with_next_value(models, spec).select(*keys, F.expr("forecast AS next_value")),
+        coefficient_tests=likelihood.coefficient_tests(models, spec),
+        roots=diagnostics.roots(models, spec),
+        residuals=likelihood.residuals(lagged, models, spec),
+    )
+    stored |= store_all(
+        output,
+        residual_summary=describe(stored["residuals"], keys, "residual", count_as="n_residuals"),
+        residual_density=density(stored["residuals"], keys, "residual"),
+    )
+    statistics = stored["residual_summary"].drop("n_residuals")
+    overview = stored["fit_summary"]
+    for part in (
+        stored["roots"].groupBy(*keys).agg(F.min("modulus").alias("min_modulus")),
+        statistics.toDF(*keys, *(f"residual_{name}" for name in statistics.drop(*keys).columns)),
+        stored["residual_density"].groupBy(*keys).agg(F.max("density").alias("peak_density")),
+        stored["next_values"],
+    ):
+        overview = overview.join(part, keys, "left")
+    return store(overview, f"{output}/overview")
+
+
 def _least_squares_tables(
     lagged: DataFrame, models: DataFrame, spec: ArimaSpec
 ) -> dict[str, DataFrame]:

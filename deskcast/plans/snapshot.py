@@ -1,25 +1,32 @@
 """The snapshot job: one checked copy of the sources for all jobs of a day, and what is dirty."""
 
+import uuid
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskcast.session import run_together
-from deskcast.sources.readers import Source
+from deskcast.sources.files import Versions
+from deskcast.sources.readers import Source, read_table
 from deskcast.sources.schemas import OPERATIONAL_TABLES
-from deskcast.sources.tables import store
 
 
 def take_snapshot(source: Source, folder: str) -> DataFrame:
-    """Replace the copy of each source under ``folder`` and report on the copies.
+    """Copy each source to a new snapshot under ``folder`` and report on the copies.
 
-    All schemas are checked before the first write, so a bad source leaves the old snapshot whole.
-    ``SnapshotSource`` reads the result.
+    One marker makes all copies current together, so a bad source or a stop leaves the old snapshot
+    whole. ``SnapshotSource`` reads the result.
     """
-    tables = {name: source.table(name) for name in OPERATIONAL_TABLES}
-    writes = (partial(store, rows, f"{folder}/{name}") for name, rows in tables.items())
-    copies = dict(zip(tables, run_together(source.spark, *writes)))
+    spark, copy = source.spark, f"copy-{uuid.uuid4().hex}"
+    versions = Versions(spark, folder)
+    writes = [
+        partial(source.table(name).write.parquet, f"{folder}/{copy}/{name}.parquet")
+        for name in OPERATIONAL_TABLES
+    ]
+    run_together(spark, *writes)
+    versions.add(copy=copy)
+    copies = {name: read_table(spark, f"{folder}/{copy}", name) for name in OPERATIONAL_TABLES}
     reports = (_dirt_report(name, rows, copies["work_items"]) for name, rows in copies.items())
     return reduce(DataFrame.unionByName, reports)
 

@@ -15,6 +15,10 @@ class Folder:
         self._root = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """Its path with the scheme and authority of its file system."""
+        return self._fs.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The sorted names of its entries; none if the folder does not exist."""
         if not self._fs.exists(self._root):
@@ -42,5 +46,24 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another run.")
 
+    def delete(self, name: str) -> None:
+        """Remove an entry that the caller has made itself, with all that it holds."""
+        self._fs.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self._root, name)
+
+
+class Versions:
+    """The numbered commit markers in ``<path>/versions``. ``latest`` is empty before the first."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, f"{path}/versions")
+        names = [name for name in self._folder.names() if name.endswith(".json")]
+        self.latest = self._folder.read_json(names[-1]) if names else {}
+
+    def add(self, **content: object) -> None:
+        """Commit the version after ``latest``, or raise ``FileExistsError`` if there is one."""
+        version = {"number": self.latest.get("number", 0) + 1, **content}
+        self._folder.create_json(f"{version['number']:010d}.json", version)
+        self.latest = version

@@ -1,5 +1,6 @@
 """Readers that hand out the source tables by name, checked against their declared schemas."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
@@ -7,8 +8,8 @@ from typing import Protocol
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from deskcast.sources.schemas import OPERATIONAL_TABLES, SCHEMAS, check_schema, conform
-from deskcast.sources.tables import ParquetTable
+from deskcast.sources.files import Versions
+from deskcast.sources.schemas import OPERATIONAL_TABLES, check_schema, conform, declared
 
 # When the standard extract was taken. The ready-made queries use it unless given another time.
 EXTRACT_TIME = datetime(2019, 10, 15, 12)
@@ -19,8 +20,8 @@ class Source(Protocol):
 
     spark: SparkSession
 
-    def table(self, name: str) -> DataFrame:
-        """The table with exactly its declared columns, or a ``SchemaError``."""
+    def table(self, name: str, without: Collection[str] = ()) -> DataFrame:
+        """The declared columns of the table but those ``without``, or a ``SchemaError``."""
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,8 @@ class FolderSource:
     spark: SparkSession
     folder: str
 
-    def table(self, name: str) -> DataFrame:
-        """The table with exactly its declared columns, or a ``SchemaError``."""
+    def table(self, name: str, without: Collection[str] = ()) -> DataFrame:
+        """The declared columns of the table but those ``without``, or a ``SchemaError``."""
         path = f"{self.folder}/{name}.parquet"
         try:
             stored = self.spark.read.parquet(path)
@@ -40,8 +41,8 @@ class FolderSource:
                 raise FileNotFoundError(f"Table {name} is missing at {path}.") from error
             raise
         # A declared schema alone would read a missing column as nulls.
-        check_schema(name, stored.schema)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        check_schema(name, stored.schema, without)
+        return self.spark.read.schema(declared(name, without)).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -51,27 +52,27 @@ class CatalogSource:
     spark: SparkSession
     namespace: str
 
-    def table(self, name: str) -> DataFrame:
-        """The table with exactly its declared columns, or a ``SchemaError``."""
-        return conform(name, self.spark.table(f"{self.namespace}.{name}"))
+    def table(self, name: str, without: Collection[str] = ()) -> DataFrame:
+        """The declared columns of the table but those ``without``, or a ``SchemaError``."""
+        return conform(name, self.spark.table(f"{self.namespace}.{name}"), without)
 
 
-@dataclass(frozen=True)
 class SnapshotSource:
-    """The tables that the snapshot job wrote to a folder.
+    """The snapshot that was current in a folder when this source was opened.
 
     What a snapshot does not hold, such as the logs of past forecasts and runs, is read ``live``.
     """
 
-    spark: SparkSession
-    folder: str
-    live: Source
+    def __init__(self, spark: SparkSession, folder: str, live: Source) -> None:
+        version = Versions(spark, folder).latest
+        if not version:
+            raise FileNotFoundError(f"No snapshot has been written to {folder}.")
+        self.spark, self._live = spark, live
+        self._copies = FolderSource(spark, f"{folder}/{version['copy']}")
 
-    def table(self, name: str) -> DataFrame:
-        """The table with exactly its declared columns, or a ``SchemaError``."""
-        if name not in OPERATIONAL_TABLES:
-            return self.live.table(name)
-        return conform(name, ParquetTable(self.spark, f"{self.folder}/{name}").read())
+    def table(self, name: str, without: Collection[str] = ()) -> DataFrame:
+        """The declared columns of the table but those ``without``, or a ``SchemaError``."""
+        return (self._copies if name in OPERATIONAL_TABLES else self._live).table(name, without)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

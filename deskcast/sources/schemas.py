@@ -1,5 +1,7 @@
 """The declared schema of every source table, and the check that a table meets it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -127,11 +129,16 @@ class SchemaError(ValueError):
     """A source table lacks a declared column or stores it in an unusable type."""
 
 
-def check_schema(table: str, found: T.StructType) -> None:
+def declared(table: str, without: Collection[str] = ()) -> T.StructType:
+    """The schema of ``table``, less the columns that a job can do ``without``."""
+    return T.StructType([field for field in SCHEMAS[table] if field.name not in without])
+
+
+def check_schema(table: str, found: T.StructType, without: Collection[str] = ()) -> None:
     """Raise a ``SchemaError`` that names every missing or mistyped column of ``table``."""
     stored = {field.name.lower(): field.dataType for field in found}
     problems = []
-    for field in SCHEMAS[table]:
+    for field in declared(table, without):
         if field.name not in stored:
             problems.append(f"column {field.name} is missing")
         elif not _fits(stored[field.name], field.dataType):
@@ -143,16 +150,15 @@ def check_schema(table: str, found: T.StructType) -> None:
         raise SchemaError(f"Table {table}: {'; '.join(problems)}.")
 
 
-def conform(table: str, rows: DataFrame) -> DataFrame:
+def conform(table: str, rows: DataFrame, without: Collection[str] = ()) -> DataFrame:
     """Check ``rows`` and give them exactly the declared columns and types of ``table``."""
-    check_schema(table, rows.schema)
-    return rows.select(
-        *(rows[field.name].cast(field.dataType).alias(field.name) for field in SCHEMAS[table])
-    )
+    check_schema(table, rows.schema, without)
+    fields = declared(table, without)
+    return rows.select(*(rows[f.name].cast(f.dataType).alias(f.name) for f in fields))
 
 
-def _fits(stored: T.DataType, declared: T.DataType) -> bool:
-    if isinstance(stored, T.DecimalType) and isinstance(declared, T.DecimalType):
-        whole_digits = declared.precision - declared.scale
-        return stored.scale <= declared.scale and stored.precision - stored.scale <= whole_digits
-    return stored == declared or isinstance(stored, _ACCEPTED.get(declared, ()))
+def _fits(stored: T.DataType, wanted: T.DataType) -> bool:
+    if isinstance(stored, T.DecimalType) and isinstance(wanted, T.DecimalType):
+        whole_digits = wanted.precision - wanted.scale
+        return stored.scale <= wanted.scale and stored.precision - stored.scale <= whole_digits
+    return stored == wanted or isinstance(stored, _ACCEPTED.get(wanted, ()))

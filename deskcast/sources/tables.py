@@ -1,143 +1,135 @@
-"""Result tables in Parquet whose writes take effect whole or not at all.
+"""Result tables: ordinary partitioned Parquet, plus a marker that makes each write atomic.
 
 Spark's own append and overwrite leave half a batch behind when a job stops while committing. Here
-every write goes to a new folder under ``data/``, and a numbered JSON file under ``versions/`` then
-lists the folders that make up the table. Until that file exists, readers see the table as it was.
-Nothing is deleted or changed in place.
+every write goes to a new folder ``data/write=<name>/``, and a numbered file under ``versions/``
+then lists the folders that are current. Until that file exists, readers see the table as it was.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskcast.session import cached, no_rows
-from deskcast.sources.files import Folder
+from deskcast.session import cached, no_rows, run_together
+from deskcast.sources.files import Folder, Versions
 
+# What Spark calls the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-class Table(Protocol):
-    """What a job needs from the place it publishes to."""
 
-    def exists(self) -> bool:
-        """Whether anything was ever written."""
+class Partitioning(NamedTuple):
+    """A folder column, and the SQL that gives its few dates or integers."""
 
-    def read(self) -> DataFrame:
-        """The stored rows."""
+    column: str
+    sql: str
 
-    def append(self, rows: DataFrame) -> None:
-        """Add all of ``rows`` or none."""
-
-    def replace(self, rows: DataFrame) -> None:
-        """Exchange the whole content in one step."""
 
+def by_month(day: str) -> Partitioning:
+    """For tables whose changes cluster in time."""
+    return Partitioning(f"{day}_month", f"trunc({day}, 'month')")
 
-# A place to publish to: it opens its tables by name.
-Target = Callable[[str], Table]
 
+def by_year(day: str) -> Partitioning:
+    """For such tables with few rows per key and month."""
+    return Partitioning(f"{day}_year", f"year({day})")
 
-def by_quarter(column: str) -> str:
-    """A partitioning for tables whose changes cluster in time. It wraps after 32 quarters."""
-    return f"pmod(year({column}) * 4 + quarter({column}), 32)"
 
+def by_id_range(key: str, ids: int, max_partitions: int = 1024) -> Partitioning:
+    """For tables that change by key. Beyond ``max_partitions``, ranges of ids share folders."""
+    return Partitioning(f"{key}_range", f"pmod({key} div {ids}, {max_partitions})")
 
-def by_year(column: str) -> str:
-    """A coarser one, for tables with few rows per key and quarter. It wraps after 32 years."""
-    return f"pmod(year({column}), 32)"
 
+class Table(Protocol):
+    """What a job needs from the place it publishes to."""
 
-def by_hash(column: str, buckets: int) -> str:
-    """A partitioning for tables that are looked up by key."""
-    return f"pmod(xxhash64({column}), {buckets})"
+    def exists(self) -> bool:
+        """Whether anything was ever written."""
 
+    def read(self) -> DataFrame:
+        """The stored rows."""
 
-class Load(NamedTuple):
-    """The identity of an append. The loads of one ``name`` come with rising numbers."""
+    def append(self, rows: DataFrame) -> None:
+        """Add all of ``rows`` or none."""
 
-    name: str
-    number: int = 0
+    def replace(self, rows: DataFrame) -> None:
+        """Exchange the whole content in one step."""
 
 
-@dataclass(frozen=True)
-class _Version:
-    """``folders`` lists each partition's data; ``loads`` has each name's last number and folder."""
+class Target(Protocol):
+    """A place to publish to."""
 
-    partitioning: str | None
-    number: int = 0
-    schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    loads: dict[str, tuple[int, str]] = field(default_factory=dict)
+    def __call__(self, name: str, partitioning: Partitioning | None = None) -> Table:
+        """Open one of its tables."""
 
 
 class ParquetTable:
     """A table at ``path``, as it was when opened plus what was written through this object.
 
-    A write fails with ``FileExistsError`` if someone else has written in between, so a decision
-    taken on the rows that were read is never applied to different rows.
-
-    ``partitioning`` is an SQL expression with few integer values and no null, such as
-    ``by_year("day")``. The first write fixes it. Merges rewrite only the partitions they touch.
+    A table has one writer at a time. A write that finds a newer version fails with
+    ``FileExistsError``, but two that commit in the same instant are told apart only by a file
+    system whose rename refuses to overwrite. The first write fixes the ``partitioning``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partitioning: Partitioning | None = None
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._versions = Folder(spark, f"{self.path}/versions")
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        self._version = (
-            _Version(**self._versions.read_json(names[-1])) if names else _Version(partitioning)
-        )
+        self._data = Folder(spark, f"{self.path}/data")
+        self._versions = Versions(spark, self.path)
+        fixed = self._versions.latest.get("partitioning", partitioning)
+        self._partitioning = fixed and Partitioning(*fixed)
+        self._own_writes: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return self._version.number > 0
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows, or those of some partitions. Later writes do not change the result."""
-        folders = self._version.folders
-        chosen = folders if partitions is None else folders.keys() & partitions
-        return self._read(name for part in chosen for name in folders[part])
-
-    def read_last_load(self, load_name: str) -> tuple[DataFrame, set[str]]:
-        """The rows of the latest load of this name, and the partitions that they went to."""
-        _, written = self._version.loads[load_name]
-        found = {
-            part: name
-            for part, names in self._version.folders.items()
-            for name in names
-            if name.startswith(written)
-        }
-        return self._read(found.values()), set(found)
-
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Exchange the whole content, or that of some partitions, in one step."""
-        if partitions is None:
-            self._write(rows, kept={})
-        else:
-            folders = self._version.folders
-            kept = {part: names for part, names in folders.items() if part not in partitions}
-            self._write(self._aligned(rows), kept)
+        return bool(self._versions.latest)
+
+    def read(self) -> DataFrame:
+        """The stored rows. Later writes do not change the result."""
+        return self._read(self._folders)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall in."""
+        return self._read(self._split(rows)[0])
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add all of ``rows`` or none. A ``load`` that was appended before is ignored."""
-        last = self._version.loads.get(load.name) if load else None
-        if last is None or last[0] < load.number:
-            self._write(self._aligned(rows), self._version.folders, load)
+    def create_view(self, name: str) -> None:
+        """Publish the current version in Spark's catalog, for readers without this library.
+
+        The view also has the folder column, and a filter on that skips folders.
+        """
+        schema, columns, source = self._schema, [], "range(0)"
+        for field in schema:
+            empty = "" if self._folders else f"CAST(NULL AS {field.dataType.simpleString()}) AS "
+            columns.append(f"{empty}`{field.name}`")
+        if self._folders:
+            root = self._data.uri()
+            source = f"parquet.`{root}/{{{','.join(self._folders)}}}` WITH (basePath = '{root}')"
+        if self._partitioning:
+            column, sql = self._partitioning
+            columns.append(column if self._folders else f"{sql} AS {column}")
+        query = f"SELECT {', '.join(columns)} FROM {source}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Exchange the whole content in one step."""
+        self._write(rows, kept=[])
+
+    def append(self, rows: DataFrame) -> None:
+        """Add all of ``rows`` or none."""
+        self._write(self._aligned(rows), self._folders)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Rewrite the partitions that ``changes`` fall in as ``combine(stored, changes)``."""
-        if not self.exists():
-            self.replace(combine(no_rows(self.spark, changes.schema), changes))
-        elif self._version.partitioning is None:
-            self.replace(self._aligned(combine(self.read(), changes)))
-        elif values := changes.selectExpr(self._version.partitioning).distinct().collect():
-            touched = {str(value) for (value,) in values}
-            self.replace(combine(self.read(touched), changes), touched)
+        touched, kept = self._split(changes)
+        stored = self._read(touched) if self.exists() else no_rows(self.spark, changes.schema)
+        self._write(self._aligned(combine(stored, changes)), kept)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: str | None = None) -> None:
         """Store ``changes`` in place of the rows with the same keys.
@@ -153,66 +145,73 @@ class ParquetTable:
         with cached(changes):
             self.merge(changes, overlay)
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the partitions that appends have spread over more than ``max_folders``."""
-        spread = {part for part, names in self._version.folders.items() if len(names) > max_folders}
-        if spread:
-            self.replace(self.read(spread).hint("rebalance"), spread)
-
     def unused_folders(self) -> list[str]:
-        """The data folders that this version does not need.
+        """The writes that this version does not need.
 
         A retention policy may expire those that are older than any running reader or writer.
         """
-        used = {name.split("/")[0] for names in self._version.folders.values() for name in names}
-        written = Folder(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in written if name not in used]
-
-    def _read(self, names: Iterable[str]) -> DataFrame:
+        used = {folder.split("/")[0] for folder in self._folders}
+        return [f"{self._data.path}/{name}" for name in self._data.names() if name not in used]
+
+    def expire_own_writes(self) -> None:
+        """Delete the unused folders that this object wrote. Readers of those versions will fail."""
+        expired = self._own_writes - {folder.split("/")[0] for folder in self._folders}
+        for name in expired:
+            self._data.delete(name)
+        self._own_writes -= expired
+
+    @property
+    def _folders(self) -> list[str]:
+        return self._versions.latest.get("folders", [])
+
+    @property
+    def _schema(self) -> StructType:
         if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.path}.")
-        paths = sorted(f"{self.path}/data/{name}" for name in names)
-        return self.spark.read.schema(StructType.fromJson(self._version.schema)).parquet(*paths)
+        return StructType.fromJson(self._versions.latest["schema"])
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        paths = (f"{self._data.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(self._schema).parquet(*paths)
+
+    def _split(self, rows: DataFrame) -> tuple[list[str], list[str]]:
+        """The current folders that ``rows`` fall in, and the others."""
+        if not (self._partitioning and self._folders):
+            return self._folders, []
+        value = f"nvl(string({self._partitioning.sql}), '{_NULL_PARTITION}')"
+        values = {value for (value,) in rows.selectExpr(value).distinct().collect()}
+        touched = {folder for folder in self._folders if folder.rpartition("=")[2] in values}
+        return sorted(touched), [folder for folder in self._folders if folder not in touched]
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         if not self.exists():
             return rows
-        stored = StructType.fromJson(self._version.schema)
+        stored = self._schema
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in stored}:
             raise ValueError(
                 f"{self.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}."
             )
         return rows.select(*stored.fieldNames())
 
-    def _write(self, rows: DataFrame, kept: dict[str, list[str]], load: Load | None = None) -> None:
-        name, folders = uuid.uuid4().hex, dict(kept)
-        for part, written in self._write_folder(rows, name).items():
-            folders[part] = [*folders.get(part, []), written]
-        version = _Version(
-            partitioning=self._version.partitioning,
-            number=self._version.number + 1,
-            schema=rows.schema.jsonValue(),
-            folders=folders,
-            loads=self._version.loads | ({load.name: (load.number, name)} if load else {}),
-        )
-        self._versions.create_json(f"{version.number:010d}.json", asdict(version))
-        self._version = version
-
-    def _write_folder(self, rows: DataFrame, name: str) -> dict[str, str]:
-        target = f"{self.path}/data/{name}"
-        if self._version.partitioning is None:
+    def _write(self, rows: DataFrame, kept: Sequence[str]) -> None:
+        name = f"write=w{uuid.uuid4().hex}"
+        target, written = f"{self._data.path}/{name}", [name]
+        if self._partitioning:
+            # Each task writes its own share of every partition, so a crowded one is never gathered.
+            column, sql = self._partitioning
+            rows.withColumn(column, F.expr(sql)).write.partitionBy(column).parquet(target)
+            entries = Folder(self.spark, target).names()
+            written = [f"{name}/{entry}" for entry in entries if "=" in entry]
+        else:
             rows.write.parquet(target)
-            return {"0": name}
-        # Each task writes its own share of every partition, so a crowded one is never gathered.
-        placed = rows.withColumn("_part", F.expr(self._version.partitioning))
-        placed.write.partitionBy("_part").parquet(target)
-        entries = [entry for entry in Folder(self.spark, target).names() if "=" in entry]
-        return {entry.removeprefix("_part="): f"{name}/{entry}" for entry in entries}
+        self._own_writes.add(name)
+        schema, folders = rows.schema.jsonValue(), [*kept, *written]
+        self._versions.add(partitioning=self._partitioning, schema=schema, folders=folders)
 
 
 def folder_target(spark: SparkSession, folder: str) -> Target:
     """Publish to Parquet tables under ``folder``."""
-    return lambda name: ParquetTable(spark, f"{folder}/{name}")
+    return lambda name, partitioning=None: ParquetTable(spark, f"{folder}/{name}", partitioning)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -220,3 +219,10 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     table = ParquetTable(rows.sparkSession, path)
     table.replace(rows)
     return table.read()
+
+
+def store_all(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """``store`` several tables under ``folder`` at the same time, each by its name."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(store, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, run_together(spark, *writes)))

@@ -1,6 +1,6 @@
 """Tables that are kept current from feeds of Parquet files, with Structured Streaming.
 
-Rows may arrive weeks late and must still count, so no stream has a watermark. Where one small value
-per key is all that must be remembered, Spark's state store holds it. What grows with the feed, such
-as the ids behind a distinct count, goes to a Parquet ledger and so never into executor memory.
+Rows may arrive weeks late and must still count, so no stream has a watermark. What a stream must
+remember lies in Spark's state store, on RocksDB: it stays out of the executors' heap, and a batch
+looks up only its own keys. The changed results are then upserted into the partitions they fall in.
 """

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from deskcast.operators.joins import broadcast_if_small
 from deskcast.priority.eligibility import CallingRules, attempt_totals, callable_if_untried
 from deskcast.session import materialize
-from deskcast.sources.tables import ParquetTable
-from deskcast.streaming.feeds import TableStream
+from deskcast.sources.tables import by_id_range
+from deskcast.streaming.feeds import TableStream, open_stream_table
+
+ITEMS_PER_PARTITION = 65_536
 
 
 def callable_items(
@@ -13,19 +16,23 @@ def callable_items(
 ) -> TableStream:
     """The items that may be called, from which an item drops once it was tried often enough.
 
-    A folder serves one set of ``items`` and one as-of time; the next day starts in a new one.
+    The state holds a total only for the items that were callable to begin with. A folder serves one
+    set of ``items`` and one as-of time; the next day starts in a new one.
     """
     untried = materialize(
         callable_if_untried(items, rules).select("item_id", "desk_id", "approval_date")
     )
-    table = ParquetTable(attempts.sparkSession, f"{folder}/table")
-    if not table.exists():
-        table.replace(untried.selectExpr("item_id", "desk_id", "bigint(NULL) AS total_attempts"))
+    partitioning = by_id_range("item_id", ITEMS_PER_PARTITION)
+    table = open_stream_table(attempts.sparkSession, folder, partitioning)
 
     def upsert(totals: DataFrame) -> None:
+        if not table.exists():
+            table.replace(untried.selectExpr("item_id", "desk_id", "bigint(NULL) total_attempts"))
         tried = untried.join(totals, "item_id").selectExpr(
             "item_id", "desk_id", "total_attempts", f"{rules.attempt_condition} AS is_eligible"
         )
         table.upsert(tried, ["item_id"], keep="is_eligible")
 
-    return TableStream.of_totals(attempt_totals(attempts), upsert, table, folder)
+    ids = untried.select("item_id")
+    relevant = attempts.join(broadcast_if_small(ids), "item_id", "left_semi")
+    return TableStream(attempt_totals(relevant), upsert, table, folder)

@@ -4,29 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskcast.capacity import history, publications
-from deskcast.operators.incremental import IncrementalSummary
 from deskcast.session import materialize
-from deskcast.sources.tables import ParquetTable, by_quarter, by_year
-from deskcast.streaming.feeds import TableStream
+from deskcast.sources.tables import by_month, by_year
+from deskcast.streaming.feeds import TableStream, open_stream_table
 
 _DAY = ["desk_id", "call_date"]
 
 
 def daily_call_counts(calls: DataFrame, folder: str) -> TableStream:
     """Per desk and day, the calls as delivered and the distinct calls among them."""
-
-    def condense(batch: DataFrame) -> DataFrame:
-        per_call = history.queue_calls(batch).groupBy(*_DAY, "call_id")
-        return per_call.agg(F.count("call_id").alias("deliveries"))
-
-    def summarize(entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*_DAY).agg(
-            F.sum("deliveries").alias("calls"), F.count_distinct("call_id").alias("distinct_calls")
-        )
-
-    spark = calls.sparkSession
-    summary = IncrementalSummary(spark, folder, _DAY, by_quarter("call_date"), summarize)
-    return TableStream.of_summary(calls, condense, summary, folder)
+    table = open_stream_table(calls.sparkSession, folder, by_month("call_date"))
+    delivered = history.queue_calls(calls).select(*_DAY, "call_id")
+    first_deliveries = delivered.dropna(subset="call_id").dropDuplicates().toDF(*_DAY, "new_id")
+    counts = (
+        delivered.unionByName(first_deliveries, allowMissingColumns=True)
+        .groupBy(*_DAY)
+        .agg(F.count("call_id").alias("calls"), F.count("new_id").alias("distinct_calls"))
+    )
+    return TableStream(counts, lambda days: table.upsert(days, _DAY), table, folder)
 
 
 def band_alerts(calls: DataFrame, published: DataFrame, folder: str) -> TableStream:
@@ -39,7 +34,7 @@ def band_alerts(calls: DataFrame, published: DataFrame, folder: str) -> TableStr
         bands.where(F.col("published_date") <= F.col("forecast_date")), ["calls_upper"]
     )
     bounds = materialize(in_force.withColumnRenamed("forecast_date", "call_date"))
-    alerts = ParquetTable(calls.sparkSession, f"{folder}/table", by_year("call_date"))
+    alerts = open_stream_table(calls.sparkSession, folder, by_year("call_date"))
     is_exceeded = F.col("calls") > F.round("calls_upper", publications.BOUND_DECIMALS)
 
     def upsert(days: DataFrame) -> None:
@@ -47,4 +42,4 @@ def band_alerts(calls: DataFrame, published: DataFrame, folder: str) -> TableStr
         alerts.upsert(compared.withColumn("is_exceeded", is_exceeded), _DAY, keep="is_exceeded")
 
     totals = history.daily_calls(calls.where(F.col("call_id").isNotNull()))
-    return TableStream.of_totals(totals, upsert, alerts, folder)
+    return TableStream(totals, upsert, alerts, folder)

@@ -1,18 +1,25 @@
 """Reading a feed, and running a stream into its table."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from deskcast.operators.incremental import IncrementalSummary
 from deskcast.session import cached, new_folder, no_rows
 from deskcast.sources.files import Folder
 from deskcast.sources.schemas import SCHEMAS
-from deskcast.sources.tables import Load, ParquetTable
+from deskcast.sources.tables import ParquetTable, Partitioning
+
+# The state store of all streams, unless the session has chosen its own.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -26,79 +33,72 @@ def replay(rows: DataFrame, table: str, batches: int = 3) -> DataFrame:
     """Stream the stored ``rows`` of a table in several batches, as they once arrived.
 
     The rows are copied, unchanged and without a shuffle, into one delivery per span of load times.
+    Rows that all arrived at once are dealt out by their hash instead.
     """
     spark, arrival = rows.sparkSession, F.unix_timestamp("loaded_at")
     first, last = rows.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
     folder = new_folder(spark, f"{table}-feed")
-    delivery = F.floor((arrival - first) * batches / (last - first + 1))
+    if first < last:
+        delivery = F.floor((arrival - first) * batches / (last - first + 1))
+    else:
+        delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
     n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return read_feed(spark, folder, table, max(math.ceil(n_files / batches), 1))
 
 
+def open_stream_table(
+    spark: SparkSession, folder: str, partitioning: Partitioning | None = None, name: str = "table"
+) -> ParquetTable:
+    """A table of the stream whose progress and state are kept in ``<folder>/progress``."""
+    table = ParquetTable(spark, f"{folder}/{name}", partitioning)
+    if table.exists() and not Folder(spark, f"{folder}/progress").names():
+        # Totals would start again from nothing, and overwrite the stored ones.
+        raise FileNotFoundError(f"{folder} has lost its progress; start over in a new folder.")
+    return table
+
+
 @dataclass(frozen=True)
 class TableStream:
-    """A stream and the table that it maintains. Its progress is kept in ``<folder>/progress``.
+    """A stream of ``changes``, and the ``upsert`` that takes each batch of them into ``table``.
 
-    After a stop Spark hands the unfinished batch to ``apply`` again, with the same rows and id.
-    ``apply`` must therefore leave the same table when it is repeated.
+    After a stop Spark hands over the unfinished batch again, with the same rows. ``upsert`` must
+    therefore leave the same tables when it is repeated. With ``expire``, each batch deletes what it
+    has superseded of this run's own writes, which a reader of an older version may still need.
     """
 
-    rows: DataFrame
-    apply: Callable[[DataFrame, int], None]
+    changes: DataFrame
+    upsert: Callable[[DataFrame], None]
     table: ParquetTable
     folder: str
+    side_tables: Sequence[ParquetTable] = ()
 
-    @classmethod
-    def of_totals(
-        cls,
-        totals: DataFrame,
-        upsert: Callable[[DataFrame], None],
-        table: ParquetTable,
-        folder: str,
-    ) -> "TableStream":
-        """Hand the changed rows of a streaming aggregation to ``upsert``."""
-
-        def apply(changed: DataFrame, _: int) -> None:
-            # Counting commits the state of every partition, also if the upsert needs none of it.
-            with cached(changed):
-                if changed.count() or not table.exists():
-                    upsert(changed)
-
-        return cls(totals, apply, table, folder)
-
-    @classmethod
-    def of_summary(
-        cls,
-        rows: DataFrame,
-        condense: Callable[[DataFrame], DataFrame],
-        summary: IncrementalSummary,
-        folder: str,
-    ) -> "TableStream":
-        """Condense each batch and apply it to a summary as one load."""
-        if summary.table.exists() and not Folder(rows.sparkSession, f"{folder}/progress").names():
-            # Batch numbers would start again, and new rows be taken for repeats.
-            raise FileNotFoundError(f"{folder} has lost its progress; start over in a new folder.")
-
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            summary.apply(condense(batch), Load("feed", batch_id))
-
-        return cls(rows, apply, summary.table, folder)
-
-    def start(self, every: str = "1 minute") -> StreamingQuery:
+    def start(self, every: str = "1 minute", expire: bool = False) -> StreamingQuery:
         """Keep running, and look for new files at this interval."""
-        return self._writer().trigger(processingTime=every).start()
+        return self._writer(expire).trigger(processingTime=every).start()
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, expire: bool = False) -> DataFrame:
         """Take in everything that has arrived, stop, and return the table."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._writer(expire).trigger(availableNow=True).start().awaitTermination()
         if not self.table.exists():
-            self.apply(no_rows(self.table.spark, self.rows.schema), -1)
+            self.upsert(no_rows(self.table.spark, self.changes.schema))
         return self.table.read()
 
-    def _writer(self) -> DataStreamWriter:
+    def _writer(self, expire: bool) -> DataStreamWriter:
+        def apply(changed: DataFrame, _: int) -> None:
+            # Counting commits the state of every partition, also if the upsert needs none of it.
+            with cached(changed):
+                if changed.count() or not self.table.exists():
+                    self.upsert(changed)
+            if expire:
+                for table in (self.table, *self.side_tables):
+                    table.expire_own_writes()
+
+        settings = self.changes.sparkSession.conf
+        for name, value in STATE_SETTINGS.items():
+            settings.set(name, settings.get(name, value))
         return (
-            self.rows.writeStream.outputMode("update")
+            self.changes.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.apply)
+            .foreachBatch(apply)
         )

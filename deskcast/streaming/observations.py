@@ -1,28 +1,74 @@
 """The stream on the feed of series observations."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from deskcast.operators.incremental import IncrementalSummary
+from deskcast.functions.numbers import is_finite
 from deskcast.series import arima
 from deskcast.series.forecasts import with_next_value
-from deskcast.series.points import SERIES, current_points
-from deskcast.sources.tables import by_hash
-from deskcast.streaming.feeds import TableStream
+from deskcast.series.points import SERIES
+from deskcast.sources.tables import by_id_range
+from deskcast.streaming.feeds import TableStream, open_stream_table
+
+SERIES_PER_PARTITION = 4096
 
-BUCKETS = 8
+_POINT = np.dtype([("day", "<i4"), ("loaded", "<i8"), ("y", "<f8")])
 
 
-def series_forecasts(deliveries: DataFrame, folder: str, buckets: int = BUCKETS) -> TableStream:
+def series_forecasts(
+    deliveries: DataFrame, folder: str, series_per_partition: int = SERIES_PER_PARTITION
+) -> TableStream:
     """The next value of each series, refitted whenever a new, late or revised point arrives.
 
     A late point shifts all lags after it, so a changed series is refitted from all its points.
-    Choose ``buckets`` so that one of them is cheap to read; the first batch fixes their number.
+    They are its state, which the calendar bounds: 20 bytes for each date that has a value.
     """
+    partitioning = by_id_range("series_id", series_per_partition)
+    table = open_stream_table(deliveries.sparkSession, folder, partitioning)
+
+    def refit(points: DataFrame) -> None:
+        dated = points.selectExpr("series_id", "date_from_unix_date(day) AS ts", "y")
+        forecasts = with_next_value(arima.fit(arima.difference_lags(dated)))
+        table.upsert(forecasts.select(*SERIES, "n_points", "last_ts", "status", "forecast"), SERIES)
+
+    arrivals = (
+        deliveries.where(is_finite("y"))
+        .dropna(subset=["series_id", "ts", "loaded_at"])
+        .selectExpr(
+            "series_id",
+            "unix_date(ts) AS day",
+            "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', loaded_at) AS loaded",
+            "y",
+        )
+    )
+    # Each task settles its own revisions first, so a much-revised series floods no other task.
+    condensed = arrivals.mapInPandas(lambda batches: map(_latest, batches), arrivals.schema)
+    changed_series = condensed.groupBy(*SERIES).applyInPandasWithState(
+        _take_in,
+        "series_id long, day int, y double",
+        "points binary",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    return TableStream(changed_series, refit, table, folder)
+
+
+def _latest(rows: pd.DataFrame) -> pd.DataFrame:
+    """Per series and day, the value loaded last, the greater one on a tie."""
+    ordered = rows.sort_values(["day", "loaded", "y"])
+    return ordered.drop_duplicates(["series_id", "day"], keep="last")
 
-    def refit(entries: DataFrame) -> DataFrame:
-        models = arima.fit(arima.difference_lags(current_points(entries)))
-        return with_next_value(models).select(*SERIES, "n_points", "last_ts", "status", "forecast")
 
-    spark = deliveries.sparkSession
-    summary = IncrementalSummary(spark, folder, SERIES, by_hash("series_id", buckets), refit)
-    return TableStream.of_summary(deliveries, current_points, summary, folder)
+def _take_in(
+    key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    stored = np.frombuffer(state.get[0] if state.exists else b"", _POINT)
+    points = pd.DataFrame(stored).assign(series_id=key[0])
+    for batch in batches:
+        points = _latest(pd.concat([points, batch]))
+    state.update((np.rec.fromarrays([points[name] for name in _POINT.names], _POINT).tobytes(),))
+    yield points[["series_id", "day", "y"]]

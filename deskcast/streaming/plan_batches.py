@@ -7,8 +7,7 @@ from deskcast.capacity.plan import PLAN_METRIC, last_publications
 from deskcast.functions.dates import Horizon
 from deskcast.functions.numbers import is_finite
 from deskcast.session import materialize
-from deskcast.sources.tables import ParquetTable
-from deskcast.streaming.feeds import TableStream
+from deskcast.streaming.feeds import TableStream, open_stream_table
 
 
 def forecast_queue(
@@ -34,7 +33,7 @@ def forecast_queue(
         )
     )
     last = materialize(last_publications(published).select("desk_id", "last_batch"))
-    queue = ParquetTable(plan.sparkSession, f"{folder}/table")
+    queue = open_stream_table(plan.sparkSession, folder)
     is_waiting = ~F.col("batch_id").eqNullSafe(F.col("last_batch"))
 
     def upsert(changed: DataFrame) -> None:
@@ -43,4 +42,4 @@ def forecast_queue(
 
     if queue.exists():
         upsert(queue.read())
-    return TableStream.of_totals(desks, upsert, queue, folder)
+    return TableStream(desks, upsert, queue, folder)

@@ -3,28 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskcast.capacity.staffing import desk_days
-from deskcast.operators.incremental import IncrementalSummary
-from deskcast.sources.tables import by_quarter
-from deskcast.streaming.feeds import TableStream
+from deskcast.capacity.staffing import desk_days, is_full_day
+from deskcast.sources.tables import by_month
+from deskcast.streaming.feeds import TableStream, open_stream_table
 
 _DAY = ["desk_id", "review_date"]
 
 
 def daily_productivity(reviews: DataFrame, folder: str) -> TableStream:
-    """Per desk and day, the reviewers who worked a full day and their items per head."""
-
-    def condense(batch: DataFrame) -> DataFrame:
-        dated = batch.withColumn("review_date", F.to_date("review_ts"))
-        return dated.select(*_DAY, "reviewer", "item_id").dropna().distinct()
-
-    def summarize(entries: DataFrame) -> DataFrame:
-        per_reviewer = entries.groupBy(*_DAY, "reviewer").agg(
-            F.count_distinct("item_id").alias("n_items")
-        )
-        # Counts only grow, so a day that has been stored never has to be taken out again.
-        return desk_days(per_reviewer).where(F.col("n_reviewers") > 0)
-
-    spark = reviews.sparkSession
-    summary = IncrementalSummary(spark, folder, _DAY, by_quarter("review_date"), summarize)
-    return TableStream.of_summary(reviews, condense, summary, folder)
+    """Per desk and day, the reviewers who worked a full day and their items per head.
+
+    Those reviewers' own counts are kept in ``<folder>/reviewers``. Counts only grow, so a row of
+    either table never has to be taken out again.
+    """
+    table, reviewers = (
+        open_stream_table(reviews.sparkSession, folder, by_month("review_date"), name)
+        for name in ("table", "reviewers")
+    )
+
+    def upsert(changed: DataFrame) -> None:
+        reviewers.upsert(changed.where(is_full_day()), [*_DAY, "reviewer"])
+        touched = reviewers.read_near(changed).join(changed, _DAY, "left_semi")
+        table.upsert(desk_days(touched), _DAY)
+
+    dated = reviews.withColumn("review_date", F.to_date("review_ts"))
+    first_reviews = dated.select(*_DAY, "reviewer", "item_id").dropna().dropDuplicates()
+    counts = first_reviews.groupBy(*_DAY, "reviewer").agg(F.count("*").alias("n_items"))
+    return TableStream(counts, upsert, table, folder, side_tables=(reviewers,))

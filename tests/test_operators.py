@@ -3,18 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from deskcast.operators import incremental, joins
-from deskcast.operators.incremental import IncrementalSummary
+from deskcast.operators import joins
 from deskcast.operators.ranking import with_rank
-from deskcast.operators.segments import SEGMENT_DAYS, sequenced
+from deskcast.operators.segments import SEGMENT_STEPS, sequenced
 from deskcast.operators.splits import with_daily_holdout, with_holdout
-from deskcast.sources.tables import Load
-from tests.support import assert_same_rows, series_table, stop_before_commit, tuples
+from tests.support import assert_same_rows, final_plan, series_table, tuples
 
 
 def largest_partition_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    """All columns are fetched, since Spark finds skew by the bytes of a partition."""
+    placed = rows.withColumn("partition", F.spark_partition_id()).toArrow()["partition"]
+    return placed.to_pandas().value_counts(normalize=True).max()
 
 
 def test_ranks_have_no_gaps_and_equal_values_span_partitions(fixed_plans):
@@ -55,19 +54,34 @@ def test_the_daily_holdout_is_exact_in_each_group(spark):
     assert_same_rows(with_daily_holdout(days.repartition(5), ["size"], "day", 0.2, seed=1), split)
 
 
-def test_children_of_a_hot_key_are_joined_where_they_lie(fixed_plans):
-    parents = fixed_plans.range(3000).selectExpr("nullif(id, 1) AS key", "id AS parent")
+@pytest.fixture(scope="module")
+def splitting(spark):
+    """A session that takes kilobytes for hundreds of megabytes when it looks for skew."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "1k")
+    return session
+
+
+def test_children_of_a_hot_key_are_split_over_tasks(splitting):
+    parents = splitting.range(3000).selectExpr("nullif(id, 1) AS key", "id AS parent")
     key = "CASE id % 10 WHEN 0 THEN id DIV 20 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE 7 END"
-    children = fixed_plans.range(20_000).selectExpr(f"{key} AS key", "id % 3 AS child")
+    children = splitting.range(20_000).selectExpr(f"{key} AS key", "id % 9000 AS child")
     joined = joins.left_join_children(parents, children, "key")
     assert_same_rows(joined, parents.join(children, "key", "left"))
     assert largest_partition_share(joined) < 0.25
 
 
-def test_a_salted_lookup_spreads_a_hot_key(fixed_plans):
-    rows = fixed_plans.range(9000).selectExpr("IF(id % 3 = 0, nullif(id, 0), 7) AS key", "id")
-    lookup = fixed_plans.range(100).selectExpr("id AS key", "-id AS value")
-    joined = joins.salted_lookup(rows, lookup, "key", salt_by=["id"])
+@pytest.mark.parametrize("limit, join", [(100, "BroadcastHashJoin"), (99, "skew=true")])
+def test_a_lookup_spreads_a_hot_key_whatever_its_size(splitting, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    rows = splitting.range(9000).selectExpr("IF(id % 3 = 0, nullif(id, 0), 7) AS key", "id")
+    lookup = splitting.range(100).selectExpr("id AS key", "-id AS value")
+    joined = rows.join(joins.broadcast_if_small(lookup), "key", "left")
+    assert join in final_plan(joined)
     assert_same_rows(joined, rows.join(lookup, "key", "left"))
     assert largest_partition_share(joined) < 0.3
 
@@ -79,7 +93,7 @@ def test_narrowing_is_skipped_when_the_keys_are_too_many(spark, monkeypatch):
     assert joins.narrowed_to(rows, wanted, ["id"]).count() == 10
 
 
-@pytest.mark.parametrize("days_apart", [1, SEGMENT_DAYS // 2, 3 * SEGMENT_DAYS])
+@pytest.mark.parametrize("days_apart", [1, SEGMENT_STEPS // 2, 3 * SEGMENT_STEPS])
 def test_looking_back_crosses_segments_but_not_series(spark, days_apart):
     points = series_table(spark, {1: range(1, 12), 2: range(1, 3)}, days_apart)
     rows = sequenced(points, ["series_id"], depth=4, start="head").collect()
@@ -101,28 +115,3 @@ def test_one_long_series_is_spread_over_tasks(fixed_plans):
     rows = sequenced(series_table(fixed_plans, {1: range(1, 100_001)}), ["series_id"], depth=1)
     assert rows.where("position = y AND prev1 = y - 1").count() == 99_999
     assert largest_partition_share(rows) < 0.5
-
-
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_an_incremental_summary_survives_repeats_and_stops(
-    spark, tmp_path, monkeypatch, broadcast_limit
-):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
-    monkeypatch.setattr(incremental, "MAX_LEDGER_FOLDERS", 1)
-
-    def summarize(rows):
-        return rows.groupBy("key").agg(F.count("v").alias("n"), F.count_distinct("v").alias("d"))
-
-    def apply(name, *entries):
-        summary = IncrementalSummary(spark, str(tmp_path), ["key"], "key % 2", summarize)
-        summary.apply(spark.createDataFrame(entries, "key int, v int"), Load(name))
-        return tuples(summary.table.read())
-
-    apply("a", (1, 5), (2, 5), (3, 5))
-    late = [(1, 5), (1, 6), (5, 5)]
-    for table in ("ledger", "table"):
-        with stop_before_commit(tmp_path / table, version=2):
-            apply("b", *late)
-    expected = [(1, 3, 2), (2, 1, 1), (3, 1, 1), (5, 1, 1)]
-    assert apply("b", *late) == apply("a", (1, 5), (2, 5), (3, 5)) == apply("c") == expected
-    assert apply("d", (1, 6)) == [(1, 4, 2), *expected[1:]]

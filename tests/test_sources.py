@@ -1,14 +1,16 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from deskcast.cli import main
 from deskcast.plans.snapshot import take_snapshot
 from deskcast.session import new_folder, shared_folder
 from deskcast.sources.readers import CatalogSource, FolderSource, SnapshotSource, read_table
 from deskcast.sources.schemas import OPERATIONAL_TABLES, SCHEMAS, SchemaError
-from deskcast.sources.tables import Load, ParquetTable
+from deskcast.sources.tables import ParquetTable, by_id_range, by_month
 from tests.support import AS_OF, assert_same_rows, stop_before_commit, tuples, write_extract
 
 
@@ -64,30 +66,56 @@ def test_replacing_keeps_no_old_row_and_disturbs_no_reader(pairs, reopen):
     assert (tuples(reopen().read()), tuples(earlier)) == ([], [(1, 1)])
 
 
-def test_a_load_is_appended_once(pairs, reopen):
-    loads = [Load("a"), Load("a"), Load("b"), Load("a", 1), Load("a"), None, None]
-    for number, load in enumerate(loads):
-        reopen().append(pairs((number, 0)), load)
-    assert tuples(reopen().read(), "key") == [(0,), (2,), (3,), (5,), (6,)]
-
-
-def test_compacting_rewrites_only_scattered_partitions(pairs, reopen):
-    for rows in (pairs((1, 1), (11, 1)), pairs((2, 1))):
-        reopen("key DIV 10").append(rows)
-    untouched = reopen().read(["1"]).inputFiles()
-    reopen().compact()
-    assert tuples(reopen().read(), "key") == [(1,), (2,), (11,)]
-    assert len(reopen().read(["0"]).inputFiles()) == 1
-    assert reopen().read(["1"]).inputFiles() == untouched
-
-
 def test_an_upsert_rewrites_only_its_partitions(pairs, reopen):
-    reopen("key DIV 10").upsert(pairs((1, 1), (2, 2), (11, 3), (21, 4)), ["key"])
-    untouched = reopen().read(["1"]).inputFiles()
+    reopen(by_id_range("key", 10)).upsert(pairs((1, 1), (2, 2), (11, 3), (21, 4)), ["key"])
+    untouched = reopen().read_near(pairs((10, 0))).inputFiles()
     changes = pairs((2, 9), (3, 9), (21, None)).withColumn("stays", F.col("value") > 0)
     reopen().upsert(changes, ["key"], keep="stays")
     assert tuples(reopen().read()) == [(1, 1), (2, 9), (3, 9), (11, 3)]
-    assert reopen().read(["1"]).inputFiles() == untouched
+    assert reopen().read_near(pairs((10, 0))).inputFiles() == untouched != []
+
+
+def test_a_merge_finds_the_partition_of_null(pairs, reopen):
+    for _ in range(2):
+        table = reopen(by_id_range("key", 10))
+        table.merge(pairs((None, 1)), lambda stored, new: stored.union(new).distinct())
+    assert tuples(reopen().read()) == [(None, 1)]
+
+
+def test_a_view_shows_plain_spark_the_current_rows_and_prunes_by_month(spark, tmp_path, reopen):
+    def days(*rows):
+        return spark.createDataFrame([(date(2019, m, 9), n) for m, n in rows], "day date, n int")
+
+    reopen(by_month("day")).replace(days((1, 1), (2, 2), (3, 3)))
+    reopen().upsert(days((2, 9)), ["day"])
+    main(["view", "current_days", "--table", str(tmp_path)])
+    view = spark.newSession().table("current_days")
+    assert tuples(view, "n") == [(1,), (3,), (9,)]
+
+    # Corrupted on purpose, to show that this file is never opened.
+    (january,) = tmp_path.glob("data/*/day_month=2019-01-01/*.parquet")
+    january.write_bytes(b"no Parquet")
+    recent = view.where("day_month >= '2019-02-01'")
+    assert tuples(recent, "n") == [(3,), (9,)]
+
+    reopen().replace(days())
+    reopen().create_view("current_days")
+    assert (spark.table("current_days").dtypes, spark.table("current_days").count()) == (
+        view.dtypes, 0
+    )
+
+
+def test_a_table_expires_only_what_it_wrote_and_no_longer_needs(spark, pairs, reopen):
+    reopen().replace(pairs((1, 1)))
+    table = reopen()
+    table.replace(pairs((2, 2)))
+    of_an_earlier_run = table.unused_folders()
+    table.replace(pairs((3, 3)))
+    table.append(pairs((4, 4)))
+    table.expire_own_writes()
+    assert table.unused_folders() == of_an_earlier_run != []
+    table.create_view("current_pairs")
+    assert tuples(spark.table("current_pairs")) == [(3, 3), (4, 4)]
 
 
 def test_the_slower_of_two_writers_fails(pairs, reopen):
@@ -126,6 +154,17 @@ def test_a_snapshot_is_an_exact_copy_and_replaces_the_one_before(
         assert_same_rows(*(source.table(name).selectExpr(as_text) for source in (snapshot, live)))
 
 
+def test_a_stopped_snapshot_leaves_every_table_as_it_was(
+    spark, tmp_path, small_extract, empty_extract
+):
+    live = FolderSource(spark, small_extract)
+    take_snapshot(FolderSource(spark, empty_extract), str(tmp_path))
+    with stop_before_commit(tmp_path, version=2):
+        take_snapshot(live, str(tmp_path))
+    snapshot = SnapshotSource(spark, str(tmp_path), live)
+    assert all(snapshot.table(name).isEmpty() for name in OPERATIONAL_TABLES)
+
+
 def test_a_bad_source_stops_the_snapshot_before_any_write(spark, tmp_path):
     folder = Path(write_extract(tmp_path / "sources"))
     (folder / "monthly_plan.parquet").write_bytes((folder / "reviews.parquet").read_bytes())
