@@ -15,5 +15,5 @@ STAGES: list[tuple[str, stages.Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a folder. The result has one row per packed piece."""
+    """Apply the stages to the ``documents`` of a folder. Returns one row per packed piece."""
     return stages.run_stages(spark, STAGES, read_corpus_table(spark, sf_dir, "documents"), sf_dir)
