@@ -60,9 +60,10 @@ def smallest_reachable_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``nodes`` has one row per ``node``, with the smallest id of the rows that it stands for.
     """
-    members = materialize(connected_components(links).join(nodes.select("node", "first_id"), "node"))
-    smallest = materialize(members.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    return members.join(smallest, "component").select("node", "component_id")
+    components = connected_components(links)
+    members = materialize(components.join(nodes.select("node", "first_id"), "node"))
+    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return members.join(materialize(smallest), "component").select("node", "component_id")
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:

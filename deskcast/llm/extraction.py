@@ -87,7 +87,8 @@ def site_style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "htm
     from_text = F.when(F.col("chars") > 0, 1.0).otherwise(F.pow(ATTENUATION, F.col("features")))
     importance = from_text * F.col("content") + (1 - from_text) * F.col("presentation")
     parent = F.try_element_at("ancestors", F.lit(-1)).alias("parent")
-    return nodes.join(content, "node").select("node", parent, "pages", importance.alias("importance"))
+    scored = nodes.join(content, "node").withColumn("importance", importance)
+    return scored.select("node", parent, "pages", "importance")
 
 
 def extract_main_text(
@@ -192,7 +193,7 @@ def _merge_pages(placed_pages: Iterator[_PlacedPage]) -> pa.RecordBatch:
         features.update([*texts, *((n, _hash(" ".join(tags)), 0) for n, tags in layouts.items())])
         pages.update([*layouts, *set(placed.text_nodes)])
 
-    rows = [(node, key, count, size, 0, 0, 0, None) for (node, key, size), count in features.items()]
+    rows = [(n, key, count, size, 0, 0, 0, None) for (n, key, size), count in features.items()]
     rows += [(n, None, 0, 0, pages[n], chars[n], plain_chars[n], ancestors[n]) for n in pages]
     return pa.record_batch(list(map(list, zip(*rows))), schema=_FEATURES)
 
@@ -203,7 +204,8 @@ def _text_by_broadcast(template: DataFrame) -> Column:
     shared = template.sparkSession.sparkContext.broadcast(nodes)
 
     def clean(placed: _PlacedPage) -> str:
-        return placed.main_text(set(shared.value[shared.value.searchsorted(placed.nodes())].tolist()))
+        nearest = shared.value[shared.value.searchsorted(placed.nodes())]
+        return placed.main_text(set(nearest.tolist()))
 
     return _per_page(clean, pa.string())
 

@@ -2,7 +2,7 @@
 
 The kernel of two texts is the number of character n-grams of length 1 to ``max_gram`` present in
 both, scaled to 1 for equal texts (Popescu and Ionescu, 2013). Each language is regressed against
-the rest in the span of a few hundred landmark texts, the Nyström method (Williams and Seeger, 2001).
+the rest in the span of some landmark texts, the Nyström method (Williams and Seeger, 2001).
 """
 
 import unicodedata
@@ -55,7 +55,8 @@ class LanguageModel:
 
         def classify(texts: pa.Array) -> pa.Array:
             languages = model.value.languages
-            odds = np.exp(_SHARPNESS * np.clip(model.value.outputs(texts) - _UNLEARNED_OUTPUT, -9, 9))
+            leads = model.value.outputs(texts) - _UNLEARNED_OUTPUT
+            odds = np.exp(_SHARPNESS * leads.clip(-9, 9))
             shares = np.c_[odds / (1 + odds.sum(axis=1, keepdims=True)), np.zeros(len(texts))]
             has_letter = texts.is_valid().to_numpy(zero_copy_only=False)
             best = np.where(has_letter, shares.argmax(axis=1), len(languages))
@@ -118,7 +119,8 @@ def gram_presence(texts: pa.Array, max_gram: int) -> SparseRows:
     Letters are lower-cased. Every run of other characters, and either end, counts as one space.
     """
     characters = Characters(texts)
-    padded = np.insert(characters.map(_symbol, np.uint32), characters.bounds.repeat(2)[1:-1], _SPACE)
+    ends = characters.bounds.repeat(2)[1:-1]
+    padded = np.insert(characters.map(_symbol, np.uint32), ends, _SPACE)
     rows = np.repeat(np.arange(len(texts), dtype=np.uint32), np.diff(characters.bounds) + 2)
     is_kept = padded != _SPACE
     is_kept[1:] |= is_kept[:-1].copy()
@@ -176,10 +178,12 @@ def _shared_grams(
             yield counts / np.sqrt(grams.sizes.clip(min=1))[:, None]
 
     def multiply(texts: pa.Array) -> pa.Array:
-        return binary_array(np.vstack([*blocks(texts)]).ravel(), np.arange(len(texts) + 1) * landmarks)
+        products = np.vstack([*blocks(texts)])
+        return binary_array(products.ravel(), np.arange(len(texts) + 1) * landmarks)
 
     table = _in_turn(sample.withColumn("text", F.arrow_udf(multiply, "binary")("text")).toArrow())
-    return table["label"].to_pylist(), flat_bytes(table["text"])[0].view("f8").reshape(-1, landmarks)
+    products, _ = flat_bytes(table["text"])
+    return table["label"].to_pylist(), products.view(np.float64).reshape(-1, landmarks)
 
 
 def _in_turn(examples: pa.Table) -> pa.Table:

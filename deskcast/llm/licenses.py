@@ -52,9 +52,9 @@ def scan_licenses(
     passages = docs.select(
         docs[id_col].alias("id"), F.inline_outer(_passages(text, is_known, ratio))
     )
-    classes = F.sequence(_size_class(F.size("wanted") * ratio), _size_class(F.size("wanted") / ratio))
-    by_size = F.broadcast(known.withColumn("size_class", F.explode(classes)))
     size, wanted = F.col("size"), F.size("wanted")
+    classes = F.sequence(_size_class(wanted * ratio), _size_class(wanted / ratio))
+    by_size = F.broadcast(known.withColumn("size_class", F.explode(classes)))
     is_candidate = (
         (_size_class(size) == F.col("size_class"))
         & (F.size("shared") >= ratio * wanted)

@@ -34,7 +34,8 @@ _ENDS = {
 # Tags, roles, and words in classes and ids by which pages mark what surrounds their content.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav", "search"}
 _FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _FURNITURE_WORDS = set(
     """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs
@@ -82,7 +83,7 @@ class TextBlock(NamedTuple):
 
 
 class Page:
-    """``elements`` with parents before children, ``blocks`` in page order, and the ``main`` element.
+    """``elements`` with parents first, ``blocks`` in page order, and the ``main`` element.
 
     An element ``is_furniture`` if its markup says so, or if it lies beside the main element.
     """
@@ -232,7 +233,7 @@ def _main_element(root: Element, candidates: list[Element]) -> Element:
 
     def best(tag: str) -> Element | None:
         tagged = (element for element in candidates if element.tag == tag)
-        return max(tagged, key=lambda element: (element.has_title, element.plain_chars), default=None)
+        return max(tagged, key=lambda found: (found.has_title, found.plain_chars), default=None)
 
     article, main = best("article"), best("main")
     if article and (article.has_title or 2 * article.plain_chars > (main or root).plain_chars):

@@ -47,8 +47,8 @@ def pack_pieces(
         .join(parts.select("length", "part", earlier.alias("earlier")), ["length", "part"])
         .withColumn("rank", F.col("earlier") + F.col("number") - 1)
     )
-    placed = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
-    return placed.selectExpr(
+    offered = ranked.join(F.broadcast(slots), "length")
+    return offered.where("rank >= first_rank AND rank < end_rank").selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) div copies AS sequence_id",
         "first_offset + (rank - first_rank) % copies * length AS offset",

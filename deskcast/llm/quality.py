@@ -117,7 +117,7 @@ def train_quality_model(
     """
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     terms = term_weights(texts.select("text"), max_terms)
-    marks = labels.select(labels[id_col].alias("id"), labels[label_col].cast("double").alias("mark"))
+    marks = labels.select(labels[id_col], labels[label_col].cast("double")).toDF("id", "mark")
     known = marks.dropna().groupBy("id").agg(F.avg("mark").alias("label"))
     chosen = bounded_sample(known.join(texts, "id", "left_semi"), max_examples)
     sample = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text"))
@@ -162,11 +162,11 @@ def term_counts(texts: pa.Array) -> SparseRows:
     edges = np.flatnonzero(cuts)
     is_token = kinds[edges[:-1]] != _BLANK
     starts, ends = edges[:-1][is_token], edges[1:][is_token]
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(starts.searchsorted(text.bounds)))
+    rows = np.arange(len(texts), dtype=np.uint64).repeat(np.diff(starts.searchsorted(text.bounds)))
 
     # A token is hashed by its first character and its pairs of neighbouring characters.
     points = text.map(ord, np.uint64)
-    pair_sums = np.concatenate([np.zeros(1, np.uint64), scramble(window_hashes(points, 2)).cumsum()])
+    pair_sums = np.insert(scramble(window_hashes(points, 2)).cumsum(), 0, 0)
     tokens = scramble(pair_sums[ends - 1] - pair_sums[starts] + points[starts])
     case = (kinds[starts] * 8 + kinds[ends - 1]).astype(np.uint64)
     shapes = np.where(kinds[starts] == _SYMBOL, tokens, case)

@@ -45,7 +45,9 @@ def test_odd_texts_over_many_blocks_and_shards(spark, vocabulary):
     encoded = bpe.encode(docs, vocabulary, block_bytes=30_000, shard_bytes=50_000)
     encode = library_encoder(vocabulary)
     assert tuples(bpe.decode(encoded, vocabulary), "row", "doc_id", "token_ids", "decoded") == [
-        (row, key, encode(text or ""), (text or "").encode()) for key, text, row, _ in [*rows, rows[-1]]
+        (row, key, encode(text or ""), (text or "").encode()) for key, text, row, _ in [
+            *rows, rows[-1]
+        ]
     ]
 
 

@@ -19,7 +19,8 @@ MUTE_PAGE = """<div class=a>Welcome to the best site on all things made up</div>
 and we are not done.</div><div>{day} May</div></div>"""
 
 # Everything around this article changes from page to page; only the markup says what it is.
-LABELLED_PAGE = """<html><head><title>{x}</title><style>p {{}}</style></head><body class=has-sidebar>
+LABELLED_PAGE = """<html><head><title>{x}</title><style>p {{}}</style></head>
+<body class=has-sidebar>
 <header><h1>{x}</h1></header><div id=cookieNotice><p>{x}</div><div role=navigation>{x}</div>
 <div class="post tag-social"><h1>{title}</h1><p>{first}<div class="ad-slot">{x}</div><p>{second}
 <form><label>{x}<input></label></form><p style="display: none">{x}</p>
@@ -35,7 +36,9 @@ SNIPPETS = {
     "<p>a&amp;lt;b &#233;&#x41; &copy &nosuch; 1 < 2": "a&lt;b éA © &nosuch; 1 < 2",
     "<P><b>one<br>line<br><p>t<i>w</i>o</b></p>three</span></div>": "one line\n\ntwo\n\nthree",
     '<p title="a>b">x<!-- <p>y --></p><script>"</p>"</SCRIPT >z<svg><text>w</text></svg>': "x\n\nz",
-    "<ul><li>a<li>b<ol><li>c</ol></ul><table><tr><td>d<td>e<tr><th>f</table>": "\n\n".join("abcdef"),
+    "<ul><li>a<li>b<ol><li>c</ol></ul><table><tr><td>d<td>e<tr><th>f</table>": "\n\n".join(
+        "abcdef"
+    ),
     "<form><div class=sidebar-layout><h1>a</h1><p>b</p></div></form>": "a\n\nb",
     "x<article><header><h1><a href=/>a</a></h1></header>b<footer>y</footer></article>": "a\n\nb",
     "<nav><a href=/>only a menu</a></nav>": "",
@@ -50,7 +53,9 @@ def site(template, host, keys):
     """Rows of pages, and the article of each."""
     rows, articles = [], []
     for number, key in enumerate(keys):
-        parts = {"title": prose(4, key), "first": prose(30, key + 1000), "second": prose(9, key + 2000)}
+        parts = {
+            "title": prose(4, key), "first": prose(30, key + 1000), "second": prose(9, key + 2000)
+        }
         page = template.format(**parts, x=prose(12, number + 3000), day=number)
         rows.append((number, f"http{'s' * (number % 2)}://{host}/{number}", page))
         articles.append("\n\n".join(parts.values()))
@@ -58,7 +63,9 @@ def site(template, host, keys):
 
 
 def texts(spark, rows, **settings):
-    return [row[2] for row in tuples(extract_main_text(spark.createDataFrame(rows, SCHEMA), **settings))]
+    return [
+        row[2] for row in tuples(extract_main_text(spark.createDataFrame(rows, SCHEMA), **settings))
+    ]
 
 
 @pytest.mark.parametrize("max_broadcast_nodes", [0, 1000])
@@ -76,7 +83,9 @@ def test_markup_finds_what_changes_with_every_page(spark, size):
     assert texts(spark, rows) == articles
 
 
-@pytest.mark.parametrize("template, keys", [(MUTE_PAGE, [0] * 60 + [1, 2]), (LABELLED_PAGE, [0] * 9)])
+@pytest.mark.parametrize(
+    "template, keys", [(MUTE_PAGE, [0] * 60 + [1, 2]), (LABELLED_PAGE, [0] * 9)]
+)
 def test_an_article_that_most_pages_copy_is_no_template(spark, template, keys):
     rows, articles = site(template, "copies.example", keys)
     assert texts(spark, rows) == articles
@@ -106,6 +115,8 @@ def test_the_report_on_a_crawl(spark, extract):
     expected = []
     for key, url, source in stored(extract, "pages", "page_id", "url", "html"):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", source)[1])
-        text = "\n\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n\n".join(
+            " ".join(html.unescape(block).split()) for block in blocks if block.strip()
+        )
         expected.append((key, url, text, len(text)))
     assert tuples(queries.page_texts(spark, extract)) == sorted(expected)

@@ -33,7 +33,9 @@ def presence_matrix(texts, max_gram=4):
 
 def guesses(spark, model, texts):
     guess = model.predict(spark, F.col("text"))
-    return [tuple(row[1]) for row in tuples(documents(spark, enumerate(texts)).select("doc_id", guess))]
+    return [
+        tuple(row[1]) for row in tuples(documents(spark, enumerate(texts)).select("doc_id", guess))
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +47,7 @@ def model(spark):
 
 def test_the_kernel_counts_shared_grams_of_all_lengths_once():
     def grams(text):
-        return {text[n : n + size] for size in (1, 2, 3) for n in range(len(text) - size + 1)} - {" "}
+        return {text[n : n + size] for size in (1, 2, 3) for n in range(len(text))} - {" "}
 
     one, other = grams(" banana éa "), grams(" nab an ")
     matrix = presence_matrix(["Banana, 12 Éa!", "nab an", "", "..."], max_gram=3)

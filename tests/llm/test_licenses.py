@@ -36,12 +36,16 @@ def test_size_bounds_lose_no_template(spark, min_dice):
     texts = [" ".join([*base[draw.randint(0, 3) : n], prose(n % 7, n)]) for n in range(200)]
     found = scan_licenses(documents(spark, enumerate(texts)), templates, min_dice)
     best = (max((dice(text, t.text), t.license) for t in templates) for text in texts)
-    expected = [(n, *match) if match[0] >= min_dice else (n, None, None) for n, match in enumerate(best)]
+    expected = [
+        (n, *match) if match[0] >= min_dice else (n, None, None) for n, match in enumerate(best)
+    ]
     assert tuples(found, "doc_id", "dice", "license") == expected
 
 
 def test_every_standard_template_is_found_inside_a_longer_text(spark):
-    texts = [f"{prose(300, 1)}. {template.text}\n{prose(300, 2)}" for template in STANDARD_TEMPLATES]
+    texts = [
+        f"{prose(300, 1)}. {template.text}\n{prose(300, 2)}" for template in STANDARD_TEMPLATES
+    ]
     assert licenses_of(spark, texts) == [[template.license] for template in STANDARD_TEMPLATES]
 
 
@@ -58,7 +62,9 @@ def test_reworded_commented_and_several_licences(spark):
 
 
 def test_odd_texts_and_ids(spark):
-    rows = [*enumerate(ODD_TEXTS), *[(20, "All rights reserved")] * 2, (None, "Licensed under CC0 1.0")]
+    rows = [
+        *enumerate(ODD_TEXTS), *[(20, "All rights reserved")] * 2, (None, "Licensed under CC0 1.0")
+    ]
     found = scan_licenses(documents(spark, [(*row, 1) for row in rows], "license int"))
     assert tuples(found) == [
         (None, "CC0-1.0", "public domain", 1.0, ["CC0-1.0"]),

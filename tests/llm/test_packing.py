@@ -53,7 +53,9 @@ def count_gapless_sequences(placed, capacity):
 def test_a_plan_places_every_piece_and_keeps_up_with_best_fit(shape):
     lengths = LENGTHS[shape](np.random.default_rng(0)).astype(int).clip(1, 512)
     plan = patterns.plan_sequences(np.bincount(lengths, minlength=513))
-    assert Counter(size for pattern in plan.elements() for size in pattern) == Counter(lengths.tolist())
+    assert Counter(size for pattern in plan.elements() for size in pattern) == Counter(
+        lengths.tolist()
+    )
     assert max(map(sum, plan)) <= 512
     assert plan.total() <= 1.002 * best_fit_decreasing(lengths, 512)
 
@@ -84,7 +86,8 @@ def test_places_ignore_partitioning_and_serve_odd_keys(spark):
     assert placed.columns == ["doc_id", "piece", "length", "rank", "sequence_id", "offset"]
     assert_same_rows(placed.drop("sequence_id", "offset"), pieces.drop("offset"))
     assert_same_rows(pack_pieces(pieces.repartition(7), 64), placed)
-    assert count_gapless_sequences(placed, 64) < 1.02 * sum(row.length for row in pieces.collect()) / 64
+    tokens = sum(row.length for row in pieces.collect())
+    assert count_gapless_sequences(placed, 64) < 1.02 * tokens / 64
 
 
 def test_assembled_sequences_hold_their_pieces_in_place(spark):
@@ -113,4 +116,6 @@ def test_the_report_on_a_corpus(spark, extract):
     pieces = sorted(plain_pieces(rows, "word_bpe_49k.json", 2048))
     placed = queries.packed_pieces(spark, extract)
     assert [row[:5] for row in tuples(placed)] == [(*p[:4], zlib.crc32(p[4])) for p in pieces]
-    assert count_gapless_sequences(placed, 2048) <= best_fit_decreasing([p[3] for p in pieces], 2048)
+    assert count_gapless_sequences(placed, 2048) <= best_fit_decreasing(
+        [p[3] for p in pieces], 2048
+    )

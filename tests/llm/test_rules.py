@@ -27,7 +27,9 @@ def plain_counts(key, text):
 
 def test_counts_of_odd_texts_and_at_the_limits(spark):
     twice = f"{prose(15, 1)} {prose(15, 1)}"
-    texts = [*ODD_TEXTS, "a #\n \n \na #\na #\r\n<|>\na #", prose(19, 2), prose(20, 2), prose(20, 2)]
+    texts = [
+        *ODD_TEXTS, "a #\n \n \na #\na #\r\n<|>\na #", prose(19, 2), prose(20, 2), prose(20, 2)
+    ]
     texts += [f"{twice} {prose(70, 3)}", f"{twice} {prose(69, 3)}", "a " * 9]
     rows = [(key, text, None, None, "x") for key, text in [*enumerate(texts), (11, texts[11])]]
     verdicts = apply_quality_rules(documents(spark, rows, f"{GROUPS}, kept string"))
@@ -51,7 +53,9 @@ def test_a_group_in_chunks_recovers_the_clean_distribution_like_one_in_a_single_
     draw, covariance = np.random.default_rng(0), np.array([[4.0, 1.8], [1.8, 1.0]])
     clean = draw.multivariate_normal([3, -1], covariance, 8000)
     vectors = np.vstack([clean, draw.normal([0, 4], 0.1, (2000, 2))])
-    rows = spark.createDataFrame([("g", *row) for row in enumerate(vectors.tolist())], ["group", "id", "vector"])
+    rows = spark.createDataFrame(
+        [("g", *row) for row in enumerate(vectors.tolist())], ["group", "id", "vector"]
+    )
     estimator, distances = robust.Estimator((1e-3, 1e-3)), []
     for chunk_rows in (700, 10_000):
         fitted = rows.join(robust.fit_groups(rows, estimator, chunk_rows), "group")

@@ -32,12 +32,17 @@ def plain_groups(prints, radius=4):
 
 def test_odd_texts_copies_and_near_copies(spark):
     base = prose(900, 0)
-    texts = [*ODD_TEXTS, *[base] * 40, *(f"{base} {prose(n % 9, n)}" for n in range(60)), base.upper()]
+    texts = [
+        *ODD_TEXTS, *[base] * 40, *(f"{base} {prose(n % 9, n)}" for n in range(60)), base.upper()
+    ]
     rows = [(key, text, "x", 0) for key, text in enumerate(texts)]
     docs = documents(spark, [*rows, rows[3]], "node string, component_id int")
     prints = dict(enumerate(map(plain_fingerprint, texts)))
     groups = plain_groups(prints)
-    found = [(key, bits % 2**64, group) for key, bits, group in tuples(simhash.near_duplicate_groups(docs))]
+    found = [
+        (key, bits % 2**64, group)
+        for key, bits, group in tuples(simhash.near_duplicate_groups(docs))
+    ]
     assert found == sorted((key, prints[key], groups[key]) for key in [*prints, 3])
 
     kept = simhash.drop_near_duplicates(docs)
@@ -51,7 +56,9 @@ def test_skipping_tile_pairs_loses_no_link(spark, monkeypatch, parts, radius):
     draw, values = random.Random(parts), {0, 2**64 - 1}
     values |= {draw.getrandbits(64) for _ in range(40)}
     while len(values) < 500:
-        flipped = sum(1 << bit for bit in draw.sample(range(64), draw.randint(radius - 1, radius + 1)))
+        flipped = sum(
+            1 << bit for bit in draw.sample(range(64), draw.randint(radius - 1, radius + 1))
+        )
         values.add(draw.choice(sorted(values)) ^ flipped)
     signed = [value - (value >> 63 << 64) for value in values]
     nodes = spark.createDataFrame([(value,) for value in signed], "node long")

@@ -39,8 +39,12 @@ def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [-inf, 1.0]]
     rows = [(key, vector, 1, "x") for key, vector in enumerate(odd * 2)]
     rows += [(key, [1.0, 0.0], None, None) for key in (12, 13)] + [(14, [1.0, 0.0, 0.0], 1, "x")]
-    rows += [(20, [1e300, 0.0], 1, "x"), (21, [1e-300, -0.0], 1, "x"), *[(22, [2.0, 0.0], 1, "x")] * 2]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, node string")
+    rows += [
+        (20, [1e300, 0.0], 1, "x"), (21, [1e-300, -0.0], 1, "x"), *[(22, [2.0, 0.0], 1, "x")] * 2
+    ]
+    table = spark.createDataFrame(
+        rows, "vec_id long, embedding array<double>, label int, node string"
+    )
     assert tuples(near_duplicate_vectors(table, group_col="label")) == [
         *((key, 0, key, True) for key in range(15)),
         *((key, 3, 20, key == 20) for key in (20, 21, 22, 22)),
