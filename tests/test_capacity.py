@@ -8,7 +8,7 @@ from pytest import approx
 
 from deskcast.capacity import duckdb_sql, history, plan, publications, queries, staffing, workload
 from deskcast.sources.readers import read_table
-from deskcast.sources.tables import Load, ParquetTable
+from deskcast.sources.tables import ParquetTable
 from tests.support import AS_OF, assert_same_rows, run_sql, source_table, stop_before_commit, tuples
 
 
@@ -96,9 +96,9 @@ def test_publications_may_be_merged_in_any_order_and_twice(spark, tmp_path, dirt
 def test_a_workload_load_counts_once_however_often_it_is_applied(spark, tmp_path, dirty_extract):
     tables = [read_table(spark, dirty_extract, name) for name in ("inbound_calls", "decisions")]
     for year in (2019, 2018, 2019):
-        summary = workload.open_daily_workload(spark, str(tmp_path))
+        summary = workload.DailyWorkload(spark, str(tmp_path))
         rows = (table.where(F.year("loaded_at") == year) for table in tables)
-        summary.apply(workload.workload_entries(*rows), Load(f"loaded in {year}"))
+        summary.apply(*rows, f"loaded in {year}")
     expected = run_sql(duckdb_sql.DAILY_WORKLOAD_REFRESH, dirty_extract)
     assert_same_rows(summary.table.read(), expected)
 
