@@ -130,7 +130,9 @@ class Page:
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
                 element = self._open[-1][1]
-                links = 0 if element.tag == "h1" else min(self._pending_link_chars, len(text))
+                # Titles often link to their own page or section.
+                is_title = element.tag in (_HEADINGS if self._open_counts["article"] else {"h1"})
+                links = 0 if is_title else min(self._pending_link_chars, len(text))
                 element.plain_chars += len(text) - links
                 self.blocks.append(TextBlock(element, text, links))
             self._pending, self._pending_link_chars = [], 0

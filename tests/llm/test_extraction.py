@@ -41,6 +41,7 @@ SNIPPETS = {
     ),
     "<form><div class=sidebar-layout><h1>a</h1><p>b</p></div></form>": "a\n\nb",
     "x<article><header><h1><a href=/>a</a></h1></header>b<footer>y</footer></article>": "a\n\nb",
+    "<article><h2><a href=#a>a</a></h2><p>b</article>": "a\n\nb",
     "<nav><a href=/>only a menu</a></nav>": "",
     "<p hidden>x<p>a<hr>b<!-- never closed": "a\n\nb",
     "<div>" * 5000 + "deep": "deep",
