@@ -1,6 +1,7 @@
 """A test of the daily forecast in time, which the random holdouts of the forests cannot give."""
 
-from datetime import datetime, time
+from dataclasses import replace
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,35 @@ from deskcast.functions.dates import Horizon, first_of_month
 from deskcast.session import materialize
 
 
-def hindcast_errors(history: DailyHistory, as_of: datetime) -> DataFrame:
+def hindcast_cutoff(as_of: datetime) -> date:
+    """The day of the latest forecast whose horizon has wholly passed by ``as_of``."""
+    return first_of_month(as_of, -(Horizon.lead_months + Horizon.months))
+
+
+def items_as_on(items: DataFrame, closures: DataFrame, day: date) -> DataFrame:
+    """The items as on the eve of ``day``: active unless they had been closed by then.
+
+    An item without a dated closure keeps its present state.
+    """
+    first = closures.groupBy("item_id").agg((F.min("closed_date") >= day).alias("was_open"))
+    dated = items.join(first, "item_id", "left")
+    return dated.withColumn("is_active", F.coalesce("was_open", "is_active")).drop("was_open")
+
+
+def hindcast_errors(
+    history: DailyHistory, as_of: datetime, volume_then: DataFrame | None = None
+) -> DataFrame:
     """Per desk and measure, the mean absolute error of the learned and of the baseline forecast.
 
     Both are made again for the latest horizon that has wholly passed, from the days known back
     then. The real monthly totals stand in for the plan, so that a wrong plan counts against
-    neither. Only days with an actual and both forecasts are compared.
+    neither. Only days with an actual and both forecasts are compared. ``volume_then`` is the daily
+    volume as it stood at the cutoff, without the items that closed later.
     """
-    cutoff = first_of_month(as_of, -(Horizon.lead_months + Horizon.months))
-    horizon, known = Horizon(datetime.combine(cutoff, time.min)), history.before(cutoff)
+    cutoff = hindcast_cutoff(as_of)
+    horizon = Horizon(datetime.combine(cutoff, time.min))
+    then = history if volume_then is None else replace(history, volume=materialize(volume_then))
+    known = then.before(cutoff)
     targets = monthly_volume(history.volume).withColumnRenamed("month_total", "month_target")
     calendar = materialize(horizon_days(targets, horizon))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deskcast.capacity import forecast, forests, history, plan, publications, staffing, workload
 from deskcast.capacity.call_series import backtest_calls, hourly_steps, walk_forward_hours
-from deskcast.capacity.hindcast import hindcast_errors
+from deskcast.capacity.hindcast import hindcast_cutoff, hindcast_errors, items_as_on
 from deskcast.capacity.history import DailyHistory
 from deskcast.capacity.publications import PUBLICATION
 from deskcast.functions.dates import Horizon, wall_time
@@ -161,7 +161,9 @@ def capacity_hindcast_error(
     spark: SparkSession, folder: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Forecast the last three finished months again, by forests and by averages, and score both."""
-    return hindcast_errors(_history(spark, folder).with_stored_volume(), as_of)
+    items, closures = (read_table(spark, folder, name) for name in ("work_items", "item_closures"))
+    volume_then = history.daily_volume(items_as_on(items, closures, hindcast_cutoff(as_of)))
+    return hindcast_errors(_history(spark, folder).with_stored_volume(), as_of, volume_then)
 
 
 def call_forecast_band(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,6 +53,7 @@ SCHEMAS = {
         **ATTRIBUTES,
     ),
     "item_steps": _schema(item_id=_BIGINT, step_code=_TEXT, opened_at=_TIME, note=_TEXT),
+    "item_closures": _schema(item_id=_BIGINT, closed_date=_DATE),
     "contact_attempts": _schema(item_id=_BIGINT, attempts=_BIGINT, loaded_at=_TIME),
     "inbound_calls": _schema(
         call_id=_BIGINT, desk_id=_BIGINT, call_date=_DATE, queue=_TEXT, loaded_at=_TIME

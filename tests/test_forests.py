@@ -1,6 +1,7 @@
 """The capacity forests, judged on days that they have not seen."""
 
 import math
+from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from deskcast.capacity import forests, history, queries
-from deskcast.capacity.hindcast import hindcast_errors
+from deskcast.capacity.hindcast import hindcast_cutoff, hindcast_errors, items_as_on
 from deskcast.capacity.history import DailyHistory
 from deskcast.sources.readers import FolderSource
-from tests.support import AS_OF, assert_same_rows, tuples
+from tests.support import AS_OF, assert_same_rows, source_table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -119,3 +120,26 @@ def test_the_hindcast_sees_nothing_after_its_cutoff(spark):
         assert row.n_days == 92
         assert row.learned_mae / row.mean_actual == approx(missed, abs=0.02)
         assert row.baseline_mae / row.mean_actual == approx(missed, abs=0.02)
+
+
+def test_items_that_closed_after_the_cutoff_were_still_open_then(spark):
+    eve, cutoff = date(2019, 4, 30), hindcast_cutoff(AS_OF)
+    closed = [(1, eve), (1, cutoff), (2, cutoff), (3, None), (5, eve)]
+    closures = source_table(
+        spark, "item_closures", [dict(item_id=n, closed_date=d) for n, d in closed]
+    )
+    items = source_table(
+        spark, "work_items", [dict(item_id=n, is_active=n > 4) for n in range(1, 7)]
+    )
+    assert tuples(items_as_on(items, closures, cutoff).where("is_active"), "item_id") == [
+        (2,), (6,)
+    ]
+
+
+@pytest.mark.parametrize("noise, depth", [(0, 9), (1000, 1)])
+def test_trees_grow_only_as_far_as_the_validation_days_gain(spark, noise, depth):
+    draw = np.random.default_rng(0)
+    days = labelled_days(spark, {1: [(x, 9000 + x + draw.normal(0, noise)) for x in range(400)]})
+    sizes = (forests.TreeSize(1, 50), forests.TreeSize(9, 1))
+    forest = forests.fit_forest(days, replace(forests.SHARE_FOREST, sizes=sizes))
+    assert forest.trees.getMaxDepth() == depth
