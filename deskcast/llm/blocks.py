@@ -16,6 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from deskcast.llm.texts import binary_array, byte_strings, flat_bytes, run_starts
@@ -100,8 +101,10 @@ class Blocks:
         """The documents without their text, plus computed ``columns`` that replace namesakes."""
         added = StructType.fromDDL(columns)
         row = self._rows.schema["row"]
+        # Timestamps arrive in the session's zone, but must return in UTC.
+        row_type = to_arrow_type(row.dataType)
         result = self._visit(
-            lambda rows, block: pa.table({"row": rows["row"], **compute(block)}),
+            lambda rows, block: pa.table({"row": rows["row"].cast(row_type), **compute(block)}),
             StructType([row, *added]),
             replies,
         )

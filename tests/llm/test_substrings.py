@@ -59,6 +59,14 @@ def test_layout_spans_and_other_columns_survive(spark):
     ]
 
 
+def test_columns_of_any_type_pass_through(spark):
+    values = ["TIMESTAMP '2019-09-29 01:30:00'", "map(1, array(2.5))", "NULL", "struct(X'00')"]
+    docs = documents(spark, [(1, "a")]).selectExpr(
+        "*", *(f"{v} c{n}" for n, v in enumerate(values))
+    )
+    assert remove_repeated_passages(docs).select(*docs.columns).collect() == docs.collect()
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
