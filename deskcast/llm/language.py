@@ -20,6 +20,8 @@ from deskcast.llm.texts import Characters, binary_array, bounds_of, flat_bytes,
 from deskcast.session import materialize
 
 UNDETERMINED = "und"
+# Bounds the broadcast model, which takes 2 MB per language.
+MAX_LANGUAGES = 256
 
 # Regression outputs aim at 1 for the true language and 0 for others. A score is their softmax at
 # this sharpness, against a rival output that stands for all the languages that were not learned.
@@ -58,13 +60,13 @@ class LanguageModel:
             leads = model.value.outputs(texts) - _UNLEARNED_OUTPUT
             odds = np.exp(_SHARPNESS * leads.clip(-9, 9))
             shares = np.c_[odds / (1 + odds.sum(axis=1, keepdims=True)), np.zeros(len(texts))]
-            has_letter = texts.is_valid().to_numpy(zero_copy_only=False)
-            best = np.where(has_letter, shares.argmax(axis=1), len(languages))
+            is_readable = texts.is_valid().to_numpy(zero_copy_only=False)
+            best = np.where(is_readable, shares.argmax(axis=1), len(languages))
             names = pa.array([*languages, UNDETERMINED]).take(best)
             scores = shares[np.arange(len(best)), best]
             return pa.StructArray.from_arrays([names, scores], ["language", "score"])
 
-        readable = F.when(_has_letter(text), text)
+        readable = F.when(has_letter(text), text)
         return F.arrow_udf(classify, "struct<language: string, score: double>")(readable)
 
 
@@ -82,13 +84,14 @@ def train_language_model(
 
     Rows with a null id or language, or without a letter, teach nothing; an id counts once. Other
     columns are ignored. Without examples the model knows no language. What is collected is bounded
-    by 32 kB per landmark and one kernel row per example, and the model by 2 MB per language.
+    by 32 kB per landmark and one kernel row per example. Examples of more than ``MAX_LANGUAGES``
+    raise ``ValueError``.
     """
     rows = docs.select(
         docs[id_col].alias("id"), docs[text_col].alias("text"), docs[language_col].alias("label")
     ).dropna(subset=["id", "label"])
     chosen = F.broadcast(bounded_sample(rows, max_examples, balanced=True))
-    readable = rows.join(chosen, ["id", "label"]).where(_has_letter(F.col("text")))
+    readable = rows.join(chosen, ["id", "label"]).where(has_letter(F.col("text")))
     sample = materialize(readable.groupBy("turn", "id", "label").agg(F.min("text").alias("text")))
 
     holders, scales = _landmarks(sample.orderBy("turn", "id", "label").limit(landmarks), max_gram)
@@ -97,6 +100,8 @@ def train_language_model(
     labels, shared = _shared_grams(sample, holders, len(scales), max_gram)
     kernel = shared * scales
     languages, targets = np.unique(labels, return_inverse=True)
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"{language_col} holds more than {MAX_LANGUAGES} languages.")
 
     # The landmarks are the first examples, so their own kernel is the top of that of the sample.
     spectrum, axes = np.linalg.eigh(kernel[: len(scales)])
@@ -137,12 +142,13 @@ def gram_presence(texts: pa.Array, max_gram: int) -> SparseRows:
     return counts._replace(values=np.repeat(counts.sizes.clip(min=1) ** -0.5, counts.sizes))
 
 
-def _symbol(character: str) -> int:
-    return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else _SPACE
+def has_letter(text: Column) -> Column:
+    """Whether a text holds a letter of any script; null for null."""
+    return text.rlike(r"\p{L}")
 
 
-def _has_letter(text: Column) -> Column:
-    return text.rlike(r"\p{L}")
+def _symbol(character: str) -> int:
+    return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else _SPACE
 
 
 def _landmarks(examples: DataFrame, max_gram: int) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskcast.llm.components import Forest, smallest_reachable_ids
@@ -82,11 +82,20 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """The rows that have the smallest id of their group, with all their columns."""
-    groups = near_duplicate_groups(docs, id_col=id_col, **settings)
-    later = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(later, id_col, "left_anti")
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings
+) -> DataFrame:
+    """The row with the smallest id of each of the ``near_duplicate_groups``, with all its columns.
+
+    An id is one document, so of its rows only the one whose text sorts first stays. Rows with a
+    null id cannot be told apart, and all stay.
+    """
+    groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, **settings)
+    later = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).toDF("id")
+    rows = docs.select(docs[id_col].alias("id"), F.struct("*").alias("row"))
+    copy = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text_col]))
+    firsts = rows.join(later, "id", "left_anti").withColumn("copy", copy)
+    return firsts.where("copy = 1 OR id IS NULL").select("row.*")
 
 
 def hamming_links(nodes: DataFrame, radius: int, tile_size: int) -> DataFrame:

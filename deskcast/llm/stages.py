@@ -1,7 +1,9 @@
 """The stages that turn documents into packed training sequences.
 
 Each takes a session, the documents that the stage before it kept, and the corpus folder. All but
-the last return the columns of those documents. No documents give no rows.
+the last return the columns of those documents, extra ones of any name included. Texts of any length
+are read whole, nulls in ``lang``, ``source`` and ``n_chars`` drop nothing, and no documents give no
+rows.
 """
 
 from collections.abc import Callable, Iterable
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskcast.llm.corpus import tokenizer_file
-from deskcast.llm.language import train_language_model
+from deskcast.llm.language import has_letter, train_language_model
 from deskcast.llm.learning import is_held_out
 from deskcast.llm.packing import pack_pieces
 from deskcast.llm.quality import MIN_QUALITY, train_quality_model
@@ -27,24 +29,41 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop null texts, those without a letter, and those in none of the documents' languages."""
+    """Drop null texts, those without a letter, and those in none of the documents' languages.
+
+    Each row is judged by its text alone, also if its id is null or repeated. If no document names
+    its language, there is nothing to judge by, and all texts with a letter stay.
+    """
     model = train_language_model(docs.where(~is_held_out(docs["doc_id"])))
+    if not model.languages:
+        return docs.where(has_letter(docs["text"]))
     return docs.where(model.predict(spark, docs["text"])["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that resemble those marked as poor in the folder's ``labels``."""
+    """Drop the documents that resemble those marked as poor in the folder's ``labels``.
+
+    Each row is judged by its text alone, and a score right at the limit passes. A null or empty
+    text scores the mean label. Without any label, all documents stay.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~is_held_out(F.col("doc_id")))
     return docs.where(train_quality_model(docs, labels).score(spark, docs["text"]) >= MIN_QUALITY)
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest id among documents whose fingerprints are linked within 4 bits."""
+    """Keep the smallest id among documents whose fingerprints are linked within 4 bits.
+
+    Null and blank texts are copies of each other. A repeated id keeps one row; null ids all stay.
+    """
     return drop_near_duplicates(docs, radius=4, shingle_words=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut 13-word passages that an earlier document holds. A text may end up empty."""
+    """Cut 13-word passages that an earlier document holds, and count ``n_chars`` again.
+
+    Every row stays, also if its text ends up empty, as a null one does. Rows with the same id take
+    nothing from each other, and a null id comes last.
+    """
     others = (f"`{name}`" for name in docs.columns if name != "text")
     wrapped = docs.select("doc_id", "text", F.struct(*others).alias("given"))
     cleaned = remove_repeated_passages(wrapped, window=13).select("given.*", "text")
@@ -52,7 +71,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' pieces, with their token ids and their places in sequences of 2,048."""
+    """The documents' pieces, with their token ids and their places in sequences of 2,048.
+
+    Every row is packed, whatever its id. A null or empty text is its end token alone.
+    """
     pieces = tokenize_into_pieces(docs, tokenizer_file("word_bpe_49k.json"), 2048)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")), 2048)
 

@@ -47,7 +47,7 @@ def test_odd_texts_copies_and_near_copies(spark):
 
     kept = simhash.drop_near_duplicates(docs)
     assert kept.schema == docs.schema
-    assert {row.doc_id for row in kept.collect()} == set(groups.values())
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(set(groups.values()))
 
 
 @pytest.mark.parametrize("parts, radius", [(1, 4), (2, 4), (4, 3), (8, 4)])
