@@ -37,6 +37,9 @@ _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _KIND = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)")
 _WHITE_SPACE = 1
 
+# Decoding often shares a task with encoding, and a batch is copied several times on its way.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Ends each word of a parcel; UTF-8 never uses this byte.
 _WORD_END = b"\xff"
 
@@ -93,8 +96,8 @@ def encode(
     vocabulary: Vocabulary,
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_bytes: int = 8 << 20,
-    shard_bytes: int = 32 << 20,
+    block_bytes: int = 4 << 20,
+    shard_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Every row with ``token_ids`` in place of its whole text. There are no special tokens.
 
@@ -145,7 +148,11 @@ def decode(
     The ids are joined to the broadcast token table batch by batch, so they keep their order and
     nothing is shuffled. No ids give no bytes. A null array, or one with a null or unknown id, gives
     null. The result is binary because a part of a text may end within a character.
+
+    Unless the session limits the bytes of an Arrow batch itself, it is given a limit of 8 MB.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, "8m"))
     tokens = rows.sparkSession.sparkContext.broadcast(vocabulary.token_table())
 
     def join_tokens(ids: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from deskcast.llm.rules import apply_quality_rules
 from deskcast.llm.simhash import near_duplicate_groups
 from deskcast.llm.substrings import remove_repeated_passages
 from deskcast.llm.texts import BLANKS
-from deskcast.llm.tokens import id_bytes, tokenize_into_pieces
+from deskcast.llm.tokens import ids_sha256, tokenize_into_pieces
 from deskcast.llm.vectors import near_duplicate_vectors
 
 
@@ -92,6 +92,6 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
     return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(id_bytes(F.col("token_ids")), 256).alias("ids_sha256"),
+        ids_sha256(F.col("token_ids")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -1,5 +1,6 @@
 """Documents as pieces of token ids that fit into a training sequence."""
 
+import hashlib
 import json
 from collections.abc import Iterator
 from itertools import chain
@@ -67,14 +68,14 @@ def tokenize_into_pieces(
     return rows.mapInArrow(cut, schema)
 
 
-def id_bytes(token_ids: Column) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers; null counts as empty."""
+def ids_sha256(token_ids: Column) -> Column:
+    """The hexadecimal SHA-256 of an array of ids as little-endian unsigned 32-bit integers."""
 
-    def pack(ids: pa.Array) -> pa.Array:
-        bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
-        return binary_array(ids.flatten().to_numpy().astype(ID_TYPE), bounds)
+    def digest(arrays: pa.Array) -> pa.Array:
+        contents = (ids.values.to_numpy().astype(ID_TYPE) if ids else b"" for ids in arrays)
+        return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
 
-    return F.arrow_udf(pack, "binary")(token_ids)
+    return F.arrow_udf(digest, "string")(token_ids)
 
 
 class _Encoder:
