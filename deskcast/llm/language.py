@@ -94,7 +94,9 @@ def train_language_model(
     readable = rows.join(chosen, ["id", "label"]).where(has_letter(F.col("text")))
     sample = materialize(readable.groupBy("turn", "id", "label").agg(F.min("text").alias("text")))
 
-    holders, scales = _landmarks(sample.orderBy("turn", "id", "label").limit(landmarks), max_gram)
+    # Storing them pins the choice: a limit that ends up behind a Python step may lose its order.
+    first_examples = materialize(sample.orderBy("turn", "id", "label").limit(landmarks))
+    holders, scales = _landmarks(first_examples, max_gram)
     if len(scales) == 0:
         return LanguageModel((), np.zeros((SLOTS, 0)), max_gram)
     labels, shared = _shared_grams(sample, holders, len(scales), max_gram)
