@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskcast.llm.chunks import collect_in_chunks
 from deskcast.llm.components import Forest, smallest_reachable_ids
 from deskcast.llm.texts import byte_strings
 from deskcast.session import materialize, spread
@@ -107,9 +108,7 @@ def hamming_links(nodes: DataFrame, radius: int, tile_size: int) -> DataFrame:
     forward = [step for step in _cell_steps(parts, radius) if step >= 0]
     steps = F.from_json(F.lit(str(forward)), "array<long>")
 
-    left, right = (
-        tiles.toDF(f"{side}_cell", f"{side}_tile", side) for side in ("left", "right")
-    )
+    left, right = (tiles.toDF(f"{side}_cell", f"{side}_tile", side) for side in ("left", "right"))
     reach = left.select("left_cell", "left_tile", F.explode(steps).alias("step"))
     pairs = (
         reach.withColumn("right_cell", F.col("left_cell") + F.col("step"))
@@ -141,18 +140,13 @@ def counted_parts(fingerprints: int, tile_size: int) -> int:
 
 
 def _tiles(nodes: DataFrame, parts: int, tile_size: int) -> DataFrame:
-    """``cell``, ``tile`` and sorted ``members``. A crowded cell is split by hash."""
+    """The cell, number and sorted members of each tile. A crowded cell is split by hash."""
     bits = _BITS // parts
     mask = F.lit(-1 if parts == 1 else (1 << bits) - 1).cast("long")
     counts = (F.bit_count(F.shiftright("node", bits * n).bitwiseAND(mask)) for n in range(parts))
     cell = sum(count.cast("long") * _CELL_BASE**n for n, count in enumerate(counts))
     placed = nodes.select("node", cell.alias("cell"))
-    sizes = materialize(placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
-    return (
-        placed.join(sizes, "cell")
-        .groupBy("cell", F.pmod(F.xxhash64("node"), "tiles").alias("tile"))
-        .agg(F.sort_array(F.collect_list("node")).alias("members"))
-    )
+    return collect_in_chunks(placed, "cell", "node", "node", tile_size).drop("chunks")
 
 
 def _cell_steps(parts: int, radius: int) -> list[int]:
