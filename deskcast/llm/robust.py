@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from deskcast.llm.chunks import collect_in_chunks, shuffled_anew
 from deskcast.session import materialize
 
 # The squared distances at which one band ends and the next begins, 4% apart.
@@ -64,7 +65,8 @@ class Estimator:
         centre, covariance = self._unpack(estimate)
         vectors = values.reshape(-1, len(centre))
         distances = np.square((vectors - centre) @ _whitening(covariance).T).sum(axis=1)
-        bands, columns = np.searchsorted(_BAND_EDGES, distances), [np.ones(len(vectors)), *vectors.T]
+        bands = np.searchsorted(_BAND_EDGES, distances)
+        columns = [np.ones(len(vectors)), *vectors.T]
         products = (columns[a] * columns[b] for a, b in zip(*np.triu_indices(len(columns))))
         return np.ravel([np.bincount(bands, product, len(_BAND_EDGES) + 1) for product in products])
 
@@ -105,12 +107,8 @@ class Estimator:
 
 def fit_groups(rows: DataFrame, estimator: Estimator, chunk_rows: int = 8192) -> DataFrame:
     """The reweighted ``fit`` of every ``group``, from rows of ``group``, ``id`` and ``vector``."""
-    sizes = rows.groupBy("group").agg(F.ceil(F.count("*") / chunk_rows).alias("chunks"))
-    chunks = materialize(
-        rows.join(materialize(sizes), "group")
-        .groupBy("group", "chunks", F.pmod(F.xxhash64("id"), "chunks").alias("chunk"))
-        .agg(F.flatten(F.sort_array(F.collect_list("vector"))).alias("values"))
-    )
+    dealt = collect_in_chunks(rows, "group", "id", "vector", chunk_rows)
+    chunks = materialize(dealt.withColumn("values", F.flatten("members")).drop("members"))
 
     def outcome(moments: np.ndarray) -> tuple:
         estimate = estimator.concentrate(moments)
@@ -132,10 +130,10 @@ def fit_groups(rows: DataFrame, estimator: Estimator, chunk_rows: int = 8192) ->
         summed = (
             chunks.join(moving, "group")
             .select("group", F.col("state.volume").alias("before"), moments.alias("moments"))
-            .groupBy("group", "before")
+            .groupBy(shuffled_anew("group", "before"))
             .agg(vector_to_array(Summarizer.sum(array_to_vector("moments"))).alias("moments"))
         )
-        stepped = summed.withColumn("state", _per_row(outcome, state, "moments"))
+        stepped = summed.select("key.*", _per_row(outcome, state, "moments").alias("state"))
         is_done = F.col("state.volume") > F.col("before") - _TOLERANCE
         # The start's determinant is that of one chunk, and cannot be compared with the group's.
         is_done &= F.lit(len(finished) > 1)
