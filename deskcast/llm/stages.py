@@ -64,10 +64,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     Every row stays, also if its text ends up empty, as a null one does. Rows with the same id take
     nothing from each other, and a null id comes last.
     """
-    others = (f"`{name}`" for name in docs.columns if name != "text")
-    wrapped = docs.select("doc_id", "text", F.struct(*others).alias("given"))
-    cleaned = remove_repeated_passages(wrapped, window=13).select("given.*", "text")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    columns = [f"`{name}`" for name in docs.columns]
+    # Wrapping them keeps the result columns from replacing namesakes.
+    others = F.struct(*(name for name in columns if name != "`text`")).alias("given")
+    cleaned = remove_repeated_passages(docs.select("doc_id", "text", others), window=13)
+    counted = cleaned.select("given.*", "text").withColumn("n_chars", F.length("text").cast("long"))
+    return counted.select(*columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
