@@ -5,8 +5,9 @@ weighted by their frequency in the whole corpus and projected on the leading sin
 labelled examples (Deerwester et al., 1990).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -122,10 +123,10 @@ def train_quality_model(
     chosen = bounded_sample(known.join(texts, "id", "left_semi"), max_examples)
     sample = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text"))
 
-    matrix, marked = _example_matrix(sample.toDF("id", "label", "text"), terms)
-    axes = _leading_axes(matrix, dimensions)
-    parts = np.array_split(matrix, 16)
-    vectors = _unit_rows(np.vstack([part.astype(np.float64) @ axes for part in parts]))
+    examples = _weighted_examples(sample.toDF("id", "label", "text"), terms)
+    blocks = partial(_dense_blocks, examples["text"], len(terms.slots))
+    axes, marked = _leading_axes(blocks, len(terms.slots), dimensions), examples["label"].to_numpy()
+    vectors = _unit_rows(np.vstack([block @ axes for block in blocks()]))
     tried = np.arange(0, len(marked), len(marked) // _TRIED_EXAMPLES + 1)
     return min(
         (QualityModel(terms, axes, vectors, marked, count) for count in neighbours),
@@ -194,8 +195,8 @@ def _kind(character: str) -> int:
     return _BLANK if character.isspace() else _DIGIT if character.isdigit() else _SYMBOL
 
 
-def _example_matrix(sample: DataFrame, terms: TermWeights) -> tuple[np.ndarray, np.ndarray]:
-    """The examples' weighted terms as unit rows, and their labels, in the order of their ids."""
+def _weighted_examples(sample: DataFrame, terms: TermWeights) -> pa.Table:
+    """The examples in the order of their ids, with their weighted terms in place of their text."""
 
     def entries(texts: pa.Array) -> pa.Array:
         blocks = [terms.matrix(some) for some in in_slices(texts)]
@@ -205,23 +206,30 @@ def _example_matrix(sample: DataFrame, terms: TermWeights) -> tuple[np.ndarray,
         return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), pairs)
 
     weighted = F.arrow_udf(entries, "array<struct<term: int, value: double>>")("text")
-    table = sample.withColumn("text", weighted).toArrow().sort_by("id")
-    matrix = np.zeros((len(table), len(terms.slots)), np.float32)
-    for row, pairs in zip(matrix, table["text"]):
-        columns, values = (part.to_numpy() for part in pairs.values.flatten())
-        row[columns] = values / np.linalg.norm(values)
-    return matrix, table["label"].to_numpy()
+    return sample.withColumn("text", weighted).toArrow().sort_by("id")
 
 
-def _leading_axes(matrix: np.ndarray, dimensions: int) -> np.ndarray:
+def _dense_blocks(examples: pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:
+    """The matrix of the examples' unit rows, a few at a time; one empty block if there are none."""
+    for top in range(0, max(len(examples), 1), _DOCUMENTS_PER_PRODUCT):
+        some = examples[top : top + _DOCUMENTS_PER_PRODUCT].combine_chunks()
+        columns, values = (part.to_numpy() for part in some.flatten().flatten())
+        rows = np.arange(len(some)).repeat(some.value_lengths().to_numpy())
+        block = np.zeros((len(some), width))
+        block[rows, columns] = values / np.sqrt(np.bincount(rows, values**2))[rows]
+        yield block
+
+
+def _leading_axes(
+    blocks: Callable[[], Iterator[np.ndarray]], width: int, dimensions: int
+) -> np.ndarray:
     """The leading right singular vectors, by randomised subspace iteration (Halko et al., 2011)."""
-    if matrix.size == 0:
-        return np.zeros((matrix.shape[1], 1))
-    basis = np.random.default_rng(0).standard_normal((matrix.shape[1], dimensions + 16), np.float32)
+    basis = np.random.default_rng(0).standard_normal((width, dimensions + 16))
     for _ in range(4):
-        basis, _ = np.linalg.qr(matrix.T @ (matrix @ basis))
-    _, strengths, turn = np.linalg.svd((matrix @ basis).astype(np.float64), full_matrices=False)
-    return basis @ turn[strengths > 1e-4 * strengths[0]][:dimensions].T
+        basis, _ = np.linalg.qr(sum(block.T @ (block @ basis) for block in blocks()))
+    projected = np.vstack([block @ basis for block in blocks()])
+    _, strengths, turn = np.linalg.svd(projected, full_matrices=False)
+    return basis @ turn[strengths > 1e-6 * strengths.max(initial=0)][:dimensions].T
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
