@@ -1,10 +1,11 @@
 """Corpus-wide questions about the words of documents, without a shuffled row for every word.
 
-Documents are dealt into blocks of a few megabytes by the hash of their id. A block condenses its
-content into distinct values and sends each to the shard that the value hashes to, one packed parcel
-per shard. A shard sees the values of all blocks and returns a parcel to each. A value that is in
-every document therefore travels once per block. Blocks and shards grow in number with the corpus,
-not in size, and their content depends on the rows alone, so any task can be run again.
+Documents are dealt into blocks of a few megabytes by the hash of their id and text, which spreads
+both the copies of a text and the rows without an id. A block condenses its content into distinct
+values and sends each to the shard that the value hashes to, one packed parcel per shard. A shard
+sees the values of all blocks and returns a parcel to each. A value that is in every document
+therefore travels once per block. Blocks and shards grow in number with the corpus, not in size, and
+their content depends on the rows alone, so any task can be run again.
 """
 
 import math
@@ -53,7 +54,7 @@ class Blocks:
         size = F.sum(F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + _ROW_BYTES)
         self._total_bytes = docs.agg(size).first()[0] or 0
         self._cores = docs.sparkSession.sparkContext.defaultParallelism
-        block = F.pmod(F.xxhash64(docs[id_col]), F.lit(self.parts_of(block_bytes)))
+        block = F.pmod(F.xxhash64(docs[id_col], text), F.lit(self.parts_of(block_bytes)))
         others = [docs[f"`{name}`"] for name in docs.columns if name != text_col]
         self._rows = docs.select(
             block.cast("int").alias("block"),

@@ -101,7 +101,7 @@ def encode(
 ) -> DataFrame:
     """Every row with ``token_ids`` in place of its whole text. There are no special tokens.
 
-    Null and empty texts give no ids. The id only deals rows to blocks, so it may be null or
+    Null and empty texts give no ids. The id only spreads copies of a text, so it may be null or
     repeated, and repeated rows each get their ids. Other columns pass through, except one named
     ``token_ids``. No rows give no rows. A task's memory follows ``block_bytes`` plus the longest
     text, or ``shard_bytes``; neither changes the result.
