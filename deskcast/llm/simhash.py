@@ -14,12 +14,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskcast.llm.chunks import collect_in_chunks
+from deskcast.llm.chunks import collect_in_chunks, shuffled_anew
 from deskcast.llm.components import Forest, smallest_reachable_ids
 from deskcast.llm.texts import byte_strings
+from deskcast.operators.joins import broadcast_if_small
 from deskcast.session import materialize, spread
 
 _BITS = 64
@@ -90,13 +91,24 @@ def drop_near_duplicates(
 
     An id is one document, so of its rows only the one whose text sorts first stays. Rows with a
     null id cannot be told apart, and all stay.
+
+    The ids that lose a row are counted, and broadcast if they fit; texts then stay where they were
+    read. Otherwise they meet in a join that adaptive execution splits.
     """
     groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, **settings)
-    later = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).toDF("id")
+    losing = materialize(
+        groups.toDF("id", "fingerprint", "component_id")
+        .dropna(subset="id")
+        .groupBy("id")
+        .agg(F.expr("bool_and(id = component_id) AS is_first"), F.count("*").alias("copies"))
+        .where("NOT is_first OR copies > 1")
+    )
     rows = docs.select(docs[id_col].alias("id"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text_col]))
-    firsts = rows.join(later, "id", "left_anti").withColumn("copy", copy)
-    return firsts.where("copy = 1 OR id IS NULL").select("row.*")
+    untouched = rows.join(broadcast_if_small(losing.select("id")), "id", "left_anti")
+    repeated = rows.join(broadcast_if_small(losing.where("is_first").select("id")), "id")
+    first = F.min_by("row", F.struct(F.col("row")[text_col])).alias("row")
+    chosen = repeated.groupBy(shuffled_anew("id")).agg(first)
+    return untouched.select("row.*").union(chosen.select("row.*"))
 
 
 def hamming_links(nodes: DataFrame, radius: int, tile_size: int) -> DataFrame:

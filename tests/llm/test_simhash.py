@@ -7,9 +7,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from deskcast.llm import queries, simhash
 from deskcast.llm.components import connected_components
+from deskcast.operators import joins
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, stored, words
 from tests.support import tuples
 
@@ -50,6 +52,18 @@ def test_odd_texts_copies_and_near_copies(spark):
     assert sorted(row.doc_id for row in kept.collect()) == sorted(set(groups.values()))
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_crowded_and_null_ids_when_dropping(fixed_plans, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+    unnamed = [(None, prose(30, n)) for n in range(100, 160)]
+    rows = [(1, prose(30, n)) for n in range(60)] + [(2, None), (2, prose(30, 70))]
+    rows += [(3, prose(30, 0)), (3, prose(30, 0)), (4, prose(30, 80)), *unnamed]
+    kept = simhash.drop_near_duplicates(documents(fixed_plans, rows))
+    assert tuples(kept) == [*sorted(unnamed), min(rows[:60]), (2, None), (4, prose(30, 80))]
+    if broadcast_limit:
+        assert kept.where("doc_id IS NULL").select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.parametrize("parts, radius", [(1, 4), (2, 4), (4, 3), (8, 4)])
 def test_skipping_tile_pairs_loses_no_link(spark, monkeypatch, parts, radius):
     monkeypatch.setattr(simhash, "counted_parts", lambda *_: parts)
@@ -77,7 +91,9 @@ def test_larger_corpora_count_more_parts():
     assert [simhash.counted_parts(size, 1 << 15) for size in sizes] == [1, 2, 4, 8]
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("broadcast_limit", [30, 1000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
     links = [*((n, n + 1) for n in range(400)), *((2000, n) for n in range(1000, 1300)), (-5, -5)]
     found = tuples(connected_components(spark.createDataFrame(links * 2, "a long, b long")))
     assert [node for node, _ in found] == [*range(401), *range(1000, 1300), 2000]
