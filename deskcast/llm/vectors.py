@@ -102,9 +102,10 @@ def near_duplicate_vectors(
     group = rows[group_col] if group_col else F.lit(0)
     given = rows.select(rows[id_col], group, rows[vector_col]).toDF("id", "group", "vector")
     is_finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
-    usable = given.dropna(subset="group").where(is_finite & F.exists("vector", lambda x: x != 0))
+    is_usable = F.col("group").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0)
     nodes = materialize(
-        usable.groupBy("group", "vector")
+        given.where(is_usable)
+        .groupBy("group", "vector")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -115,9 +116,14 @@ def near_duplicate_vectors(
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = smallest_reachable_ids(nodes, found.select("node", "root").toDF("a", "b"))
 
-    described = nodes.join(counts.join(components, "node"), "node", "left")
+    # Rows find their node by a 128-bit digest, so that no vector is shuffled for it.
+    digest = F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low")))
+    described = nodes.withColumn("vector", digest).join(
+        counts.join(components, "node"), "node", "left"
+    )
+    digested = given.withColumn("vector", F.when(is_usable, digest))
     component_id = F.coalesce("component_id", "first_id", "id")
-    return given.join(described, ["group", "vector"], "left").select(
+    return digested.join(described, ["group", "vector"], "left").select(
         F.col("id").alias(id_col),
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         component_id.alias("component_id"),

@@ -51,6 +51,13 @@ def test_odd_vectors_link_with_nothing(spark):
     ]
 
 
+def test_a_vector_with_a_null_is_not_taken_for_the_one_without_it(spark):
+    rows = [(1, [1.0, 2.0], 1), (2, [1.0, None, 2.0], 1), (3, [1.0, 2.0], 1), (4, [2.0, 1.0], 1)]
+    assert tuples(near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA))) == [
+        (1, 1, 1, True), (2, 0, 2, True), (3, 1, 1, False), (4, 0, 4, True)
+    ]
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
 
