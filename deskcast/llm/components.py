@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskcast.operators.joins import broadcast_if_small, fits_broadcast
 from deskcast.session import materialize
 
 
@@ -34,7 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     lowest-ranked neighbour or keeps its own, and nodes of one name are contracted. The first step
     ranks by value, which folds the stars of a ``Forest`` at once. Later steps rank by hash, so a
     chain shrinks by a share of its length each time. The centre of a large star is absorbed by
-    partial aggregation, and its joins are of the kind that adaptive execution splits.
+    partial aggregation. Names are counted and broadcast if they fit; otherwise their joins are of
+    the kind that adaptive execution splits.
     """
     links = materialize(links.where(F.col("a") != F.col("b")).select("a", "b"))
     steps = []
@@ -44,14 +46,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
         lowest = F.min_by(lower, F.least(rank("a"), rank("b")))
         names = materialize(ends.groupBy("node").agg(lowest.alias("component")))
-        steps.append(names)
-        renamed = _renamed(_renamed(links, "a", names), "b", names).where(F.col("a") != F.col("b"))
+        is_small = fits_broadcast(names)
+        steps.append((names, is_small))
+        renamed = _renamed(_renamed(links, "a", names, is_small), "b", names, is_small)
         ordered = renamed.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        links = materialize(ordered.distinct())
+        links = materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
-    components = steps.pop()
-    while steps:
-        components = _renamed(steps.pop(), "component", components)
+    components, is_small = steps.pop()
+    for names, fits in reversed(steps):
+        components, is_small = _renamed(names, "component", components, is_small), fits
     return components.select("node", "component")
 
 
@@ -63,10 +66,11 @@ def smallest_reachable_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links)
     members = materialize(components.join(nodes.select("node", "first_id"), "node"))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return members.join(materialize(smallest), "component").select("node", "component_id")
+    named = members.join(broadcast_if_small(materialize(smallest)), "component")
+    return named.select("node", "component_id")
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, names: DataFrame, is_small: bool) -> DataFrame:
     lookup = names.select(F.col("node").alias(column), F.col("component").alias("name"))
-    joined = rows.join(lookup, column, "left")
+    joined = rows.join(F.broadcast(lookup) if is_small else lookup, column, "left")
     return joined.withColumn(column, F.coalesce("name", column)).drop("name")
