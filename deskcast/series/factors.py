@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from deskcast.functions.arrays import array_function, collect_ordered
 from deskcast.operators.segments import join_segments
+from deskcast.session import limit_arrow_batches
 
 
 def factor_of(rows: Column, width: int) -> Column:
@@ -32,6 +33,7 @@ def with_earlier_factor(
     ``wanted`` names a flag that, once true, stays true to the end of the series. The rows before
     are only factored, and not returned. Just one factor per segment leaves that segment's task.
     """
+    limit_arrow_batches(rows.sparkSession)
     part = [*keys, "segment", wanted]
     own = rows.groupBy(*part).agg(collect_ordered(values, by="ts").alias("values"))
     place = F.struct("segment", wanted)

@@ -89,6 +89,11 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_batch_bytes(spark: SparkSession) -> int:
+    """The size at which this session ends an Arrow batch for Python."""
+    return spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables of an extract."""
     with duckdb.connect() as database:
