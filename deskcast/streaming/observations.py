@@ -1,6 +1,7 @@
 """The stream on the feed of series observations."""
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,12 @@ from deskcast.streaming.feeds import TableStream, open_stream_table
 
 SERIES_PER_PARTITION = 4096
 
-_POINT = np.dtype([("day", "<i4"), ("loaded", "<i8"), ("y", "<f8")])
+# Spark spends milliseconds on each entry of state that it hands to Python, however small, so this
+# many neighbouring ids share one. Stored progress depends on the number.
+_SERIES_PER_ENTRY = 64
+_POINT = np.dtype([("series_id", "<i8"), ("day", "<i4"), ("loaded", "<i8"), ("y", "<f8")])
+
+_Points = dict[str, np.ndarray]
 
 
 def series_forecasts(
@@ -25,7 +31,7 @@ def series_forecasts(
     """The next value of each series, refitted whenever a new, late or revised point arrives.
 
     A late point shifts all lags after it, so a changed series is refitted from all its points.
-    They are its state, which the calendar bounds: 20 bytes for each date that has a value.
+    They are its state, which the calendar bounds: 28 bytes for each date that has a value.
     """
     partitioning = by_id_range("series_id", series_per_partition)
     table = open_stream_table(deliveries.sparkSession, folder, partitioning)
@@ -46,29 +52,45 @@ def series_forecasts(
         )
     )
     # Each task settles its own revisions first, so a much-revised series floods no other task.
-    condensed = arrivals.mapInPandas(lambda batches: map(_latest, batches), arrivals.schema)
-    changed_series = condensed.groupBy(*SERIES).applyInPandasWithState(
+    condensed = arrivals.mapInPandas(_condense, arrivals.schema)
+    entries = condensed.selectExpr("*", f"series_id div {_SERIES_PER_ENTRY} AS entry")
+    changed_series = entries.groupBy("entry").applyInPandasWithState(
         _take_in,
         "series_id long, day int, y double",
-        "points binary",
+        ", ".join(f"{name} binary" for name in _POINT.names),
         "update",
         GroupStateTimeout.NoTimeout,
     )
     return TableStream(changed_series, refit, table, folder)
 
 
-def _latest(rows: pd.DataFrame) -> pd.DataFrame:
+def _points(rows: pd.DataFrame) -> _Points:
+    return {name: rows[name].to_numpy(_POINT[name]) for name in _POINT.names}
+
+
+def _latest(*parts: _Points) -> _Points:
     """Per series and day, the value loaded last, the greater one on a tie."""
-    ordered = rows.sort_values(["day", "loaded", "y"])
-    return ordered.drop_duplicates(["series_id", "day"], keep="last")
+    points = {name: np.concatenate([part[name] for part in parts]) for name in _POINT.names}
+    order = np.lexsort([*points.values()][::-1])
+    series, day = points["series_id"][order], points["day"][order]
+    is_last = np.ones(len(order), bool)
+    is_last[:-1] = (series[:-1] != series[1:]) | (day[:-1] != day[1:])
+    return {name: values[order[is_last]] for name, values in points.items()}
+
+
+def _condense(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (pd.DataFrame(_latest(_points(batch))) for batch in batches)
 
 
 def _take_in(
-    key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
+    _: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    stored = np.frombuffer(state.get[0] if state.exists else b"", _POINT)
-    points = pd.DataFrame(stored).assign(series_id=key[0])
-    for batch in batches:
-        points = _latest(pd.concat([points, batch]))
-    state.update((np.rec.fromarrays([points[name] for name in _POINT.names], _POINT).tobytes(),))
-    yield points[["series_id", "day", "y"]]
+    """Store the arrivals of one entry, and return all points of just the series that had any."""
+    stored = zip(_POINT.names, state.get if state.exists else repeat(b""))
+    points = {name: np.frombuffer(values, _POINT[name]) for name, values in stored}
+    changed = np.empty(0, _POINT["series_id"])
+    for arrived in map(_points, batches):
+        points, changed = _latest(points, arrived), np.union1d(changed, arrived["series_id"])
+    state.update(tuple(values.tobytes() for values in points.values()))
+    is_changed = np.isin(points["series_id"], changed)
+    yield pd.DataFrame({name: points[name][is_changed] for name in ("series_id", "day", "y")})
