@@ -18,6 +18,7 @@ from deskcast.functions.arrays import batch_function, collect_ordered
 from deskcast.operators.segments import attach, per_series, sequenced
 from deskcast.series.factors import factor_of
 from deskcast.series.points import SERIES
+from deskcast.session import limit_arrow_batches
 
 # What is left of a column below this share of its length is rounding, and counts as 0.
 _NEGLIGIBLE = 1e-13
@@ -112,6 +113,7 @@ def fit(lagged: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
 
     Forecasts start from ``last_ts`` and ``recent``, the last values with the newest first.
     """
+    limit_arrow_batches(lagged.sparkSession)
     latest = {f"last_{name}": name for name in ["y", *spec.earlier_values[:-1]]}
     facts = {last: f"IF(position = n_points, {name}, NULL)" for last, name in latest.items()}
     opening = {f"opening{index}": f"opening[{index}]" for index in range(spec.p)}

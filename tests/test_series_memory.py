@@ -41,3 +41,9 @@ def test_a_session_keeps_its_own_batch_limit(spark):
     session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "10m")
     likelihood.walk_forward(lagged_walk(session))
     assert 10e6 < largest_batch_bytes(session) < 11e6
+
+
+def test_a_fit_limits_the_batches_that_python_is_sent(spark):
+    session = spark.newSession()
+    arima.fit(lagged_walk(session))
+    assert largest_batch_bytes(session) < 5e6
