@@ -47,3 +47,11 @@ def test_a_fit_limits_the_batches_that_python_is_sent(spark):
     session = spark.newSession()
     arima.fit(lagged_walk(session))
     assert largest_batch_bytes(session) < 5e6
+
+
+def test_likelihood_residuals_come_from_limited_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    lagged = lagged_walk(session)
+    assert likelihood.residuals(lagged, likelihood.fit(lagged)).count() == 39
+    assert largest_batch_bytes(session) < 5e6
