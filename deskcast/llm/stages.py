@@ -3,7 +3,7 @@
 Each takes a session, the documents that the stage before it kept, and the corpus folder. All but
 the last return the columns of those documents, extra ones of any name included. Texts of any length
 are read whole, nulls in ``lang``, ``source`` and ``n_chars`` drop nothing, and no documents give no
-rows.
+rows. The stages share their executors, so each limits the batches of text that Python is sent.
 """
 
 from collections.abc import Callable, Iterable
@@ -19,7 +19,7 @@ from deskcast.llm.quality import MIN_QUALITY, train_quality_model
 from deskcast.llm.simhash import drop_near_duplicates
 from deskcast.llm.substrings import remove_repeated_passages
 from deskcast.llm.tokens import tokenize_into_pieces
-from deskcast.session import new_folder
+from deskcast.session import limit_arrow_batches, new_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -34,6 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Each row is judged by its text alone, also if its id is null or repeated. If no document names
     its language, there is nothing to judge by, and all texts with a letter stay.
     """
+    limit_arrow_batches(spark)
     model = train_language_model(docs.where(~is_held_out(docs["doc_id"])))
     if not model.languages:
         return docs.where(has_letter(docs["text"]))
@@ -46,6 +47,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     Each row is judged by its text alone, and a score right at the limit passes. A null or empty
     text scores the mean label. Without any label, all documents stay.
     """
+    limit_arrow_batches(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~is_held_out(F.col("doc_id")))
     return docs.where(train_quality_model(docs, labels).score(spark, docs["text"]) >= MIN_QUALITY)
 
@@ -55,6 +57,7 @@ def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder:
 
     Null and blank texts are copies of each other. A repeated id keeps one row; null ids all stay.
     """
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs, radius=4, shingle_words=4)
 
 
@@ -64,6 +67,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     Every row stays, also if its text ends up empty, as a null one does. Rows with the same id take
     nothing from each other, and a null id comes last.
     """
+    limit_arrow_batches(spark)
     columns = [f"`{name}`" for name in docs.columns]
     # Wrapping them keeps the result columns from replacing namesakes.
     others = F.struct(*(name for name in columns if name != "`text`")).alias("given")
@@ -77,6 +81,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Every row is packed, whatever its id. A null or empty text is its end token alone.
     """
+    limit_arrow_batches(spark)
     pieces = tokenize_into_pieces(docs, tokenizer_file("word_bpe_49k.json"), 2048)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")), 2048)
 
