@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from deskcast.operators.joins import broadcast_if_small, fits_broadcast
 from deskcast.session import materialize
 
+_LINKS_PER_TASK = 50_000
+
 
 class Forest:
     """Disjoint sets of the numbers below ``size``; ``roots`` has the smallest of each one's set.
@@ -36,21 +38,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     ranks by value, which folds the stars of a ``Forest`` at once. Later steps rank by hash, so a
     chain shrinks by a share of its length each time. The centre of a large star is absorbed by
     partial aggregation. Names are counted and broadcast if they fit; otherwise their joins are of
-    the kind that adaptive execution splits.
+    the kind that adaptive execution splits. The tasks of a step follow the number of links that are
+    left, so the late steps do not run a task for every shuffle partition.
     """
     links = materialize(links.where(F.col("a") != F.col("b")).select("a", "b"))
     steps = []
-    while not steps or not links.isEmpty():
+    while (n_links := links.count()) or not steps:
+        tasks = n_links // _LINKS_PER_TASK + 2
+        links = links.coalesce(tasks)
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         rank = F.xxhash64 if steps else F.col
         lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
         lowest = F.min_by(lower, F.least(rank("a"), rank("b")))
-        names = materialize(ends.groupBy("node").agg(lowest.alias("component")))
+        names = materialize(ends.groupBy("node").agg(lowest.alias("component")).coalesce(tasks))
         is_small = fits_broadcast(names)
         steps.append((names, is_small))
         renamed = _renamed(_renamed(links, "a", names, is_small), "b", names, is_small)
         ordered = renamed.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        links = materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+        links = materialize(ordered.where(F.col("a") != F.col("b")).distinct().coalesce(tasks))
 
     components, is_small = steps.pop()
     for names, fits in reversed(steps):

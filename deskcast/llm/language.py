@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskcast.llm.broadcasts import broadcast_object
-from deskcast.llm.learning import SLOTS, SparseRows, bounded_sample
-from deskcast.llm.texts import Characters, binary_array, bounds_of, flat_bytes, in_slices
+from deskcast.llm.learning import SLOTS, SparseRows, bounded_sample, collect_packed, unpacked
+from deskcast.llm.texts import Characters, bounds_of, in_slices
 from deskcast.session import materialize
 
 UNDETERMINED = "und"
@@ -28,6 +28,8 @@ MAX_LANGUAGES = 256
 _SHARPNESS = 20.0
 _UNLEARNED_OUTPUT = 0.1
 _SPACE = ord(" ")
+_ROWS_AT_ONCE = 256
+_IN_TURN = ("turn", "id")
 
 
 @dataclass(frozen=True)
@@ -84,8 +86,8 @@ def train_language_model(
 
     Rows with a null id or language, or without a letter, teach nothing; an id counts once. Other
     columns are ignored. Without examples the model knows no language. What is collected is bounded
-    by 32 kB per landmark and one kernel row per example. Examples of more than ``MAX_LANGUAGES``
-    raise ``ValueError``.
+    by 32 kB per landmark and one kernel row per example, both compressed. Examples of more than
+    ``MAX_LANGUAGES`` raise ``ValueError``.
     """
     rows = docs.select(
         docs[id_col].alias("id"), docs[text_col].alias("text"), docs[language_col].alias("label")
@@ -100,21 +102,13 @@ def train_language_model(
     if len(scales) == 0:
         return LanguageModel((), np.zeros((SLOTS, 0)), max_gram)
     labels, shared = _shared_grams(sample, holders, len(scales), max_gram)
-    kernel = shared * scales
     languages, targets = np.unique(labels, return_inverse=True)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{language_col} holds more than {MAX_LANGUAGES} languages.")
 
-    # The landmarks are the first examples, so their own kernel is the top of that of the sample.
-    spectrum, axes = np.linalg.eigh(kernel[: len(scales)])
-    is_kept = spectrum > 1e-5 * spectrum[-1].clip(max=1)
-    whitening = axes[:, is_kept] / np.sqrt(spectrum[is_kept])
-    features = kernel @ whitening
-    gram = features.T @ features + ridge * np.eye(features.shape[1])
-    coefficients = whitening @ np.linalg.solve(gram, features.T @ np.eye(len(languages))[targets])
-
-    weights = np.zeros((SLOTS, len(languages)))
-    for slots in np.array_split(np.flatnonzero(holders.any(axis=1)), 32):
+    coefficients = _regression(shared, scales, targets, ridge)
+    weights, used = np.zeros((SLOTS, len(languages))), np.flatnonzero(holders.any(axis=1))
+    for slots in np.split(used, range(_ROWS_AT_ONCE, len(used), _ROWS_AT_ONCE)):
         held = np.unpackbits(holders[slots], axis=1, count=len(scales))
         weights[slots] = held @ (coefficients * scales[:, None])
     return LanguageModel(tuple(map(str, languages)), weights, max_gram)
@@ -156,43 +150,57 @@ def _symbol(character: str) -> int:
 def _landmarks(examples: DataFrame, max_gram: int) -> tuple[np.ndarray, np.ndarray]:
     """Per slot, one bit for each landmark that holds it; and the scale of each landmark."""
 
-    def as_bits(texts: pa.Array) -> pa.Array:
-        grams = (gram_presence(texts[n : n + 1], max_gram).columns for n in range(len(texts)))
-        bits = [np.packbits(np.bincount(slots, minlength=SLOTS) > 0).tobytes() for slots in grams]
-        return pa.array(bits, pa.binary())
+    def as_bits(texts: pa.Array) -> Iterator[np.ndarray]:
+        grams = gram_presence(texts, max_gram)
+        for slots in np.split(grams.columns, grams.bounds[1:-1]):
+            yield np.packbits(np.bincount(slots, minlength=SLOTS) > 0).view("<u4")
 
-    table = examples.withColumn("text", F.arrow_udf(as_bits, "binary")("text")).toArrow()
-    bits = flat_bytes(_in_turn(table)["text"])[0].reshape(-1, SLOTS // 8)
-    holders = np.zeros((SLOTS, -(-len(bits) // 8)), np.uint8)
+    _, bits = collect_packed(examples, as_bits, *_IN_TURN)
+    holders, sizes = np.zeros((SLOTS, -(-len(bits) // 8)), np.uint8), np.zeros(len(bits))
     for number, own in enumerate(bits):
-        holders[np.flatnonzero(np.unpackbits(own).view(bool)), number // 8] |= 0x80 >> number % 8
-    return holders, np.bitwise_count(bits).sum(axis=1).clip(min=1) ** -0.5
+        slots = np.flatnonzero(np.unpackbits(unpacked(own).view(np.uint8)).view(bool))
+        holders[slots, number // 8] |= 0x80 >> number % 8
+        sizes[number] = len(slots)
+    return holders, sizes.clip(min=1) ** -0.5
 
 
 def _shared_grams(
     sample: DataFrame, holders: np.ndarray, landmarks: int, max_gram: int
-) -> tuple[list[str], np.ndarray]:
-    """The examples' labels, and their presence rows times the unscaled landmarks."""
+) -> tuple[list[str], list[bytes]]:
+    """The examples' labels; and packed, how many n-grams each shares with each landmark and has."""
     shared = sample.sparkSession.sparkContext.broadcast(holders)
 
     def landmark_rows(slots: np.ndarray) -> np.ndarray:
         return np.unpackbits(shared.value[slots], axis=1, count=landmarks).astype(np.float32)
 
-    def blocks(texts: pa.Array) -> Iterator[np.ndarray]:
-        for some in in_slices(texts):
-            grams = gram_presence(some, max_gram)
-            # Whole counts are exact in single precision.
-            counts = grams._replace(values=np.ones(len(grams.columns))).times(landmark_rows)
-            yield counts / np.sqrt(grams.sizes.clip(min=1))[:, None]
+    def count(texts: pa.Array) -> np.ndarray:
+        grams = gram_presence(texts, max_gram)
+        # Whole counts are exact in single precision.
+        counts = grams._replace(values=np.ones(len(grams.columns))).times(landmark_rows)
+        return np.c_[counts, grams.sizes]
 
-    def multiply(texts: pa.Array) -> pa.Array:
-        products = np.vstack([*blocks(texts)])
-        return binary_array(products.ravel(), np.arange(len(texts) + 1) * landmarks)
+    try:
+        return collect_packed(sample, count, *_IN_TURN)
+    finally:
+        shared.destroy()
 
-    table = _in_turn(sample.withColumn("text", F.arrow_udf(multiply, "binary")("text")).toArrow())
-    products, _ = flat_bytes(table["text"])
-    return table["label"].to_pylist(), products.view(np.float64).reshape(-1, landmarks)
 
+def _regression(
+    shared: list[bytes], scales: np.ndarray, targets: np.ndarray, ridge: float
+) -> np.ndarray:
+    """A coefficient per landmark and language. The kernel is never held as a whole."""
 
-def _in_turn(examples: pa.Table) -> pa.Table:
-    return examples.sort_by([(name, "ascending") for name in ("turn", "id", "label")])
+    def kernel(top: int, height: int) -> np.ndarray:
+        counts = np.array(list(map(unpacked, shared[top : top + height])))
+        return counts[:, :-1] / np.sqrt(counts[:, -1:].clip(min=1)) * scales
+
+    # The landmarks are the first examples, so their own kernel is the top of that of the sample.
+    spectrum, axes = np.linalg.eigh(kernel(0, len(scales)))
+    is_kept = spectrum > 1e-5 * spectrum[-1].clip(max=1)
+    whitening = axes[:, is_kept] / np.sqrt(spectrum[is_kept])
+    gram, aims, one_hot = ridge * np.eye(is_kept.sum()), 0, np.eye(targets.max() + 1)
+    for top in range(0, len(shared), _ROWS_AT_ONCE):
+        features = kernel(top, _ROWS_AT_ONCE) @ whitening
+        gram += features.T @ features
+        aims += features.T @ one_hot[targets[top : top + _ROWS_AT_ONCE]]
+    return whitening @ np.linalg.solve(gram, aims)

@@ -1,13 +1,15 @@
 """What the text classifiers share: a bounded training sample and sparse feature matrices."""
 
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskcast.llm.texts import bounds_of, run_starts
+from deskcast.llm.texts import bounds_of, in_slices, run_starts
 from deskcast.session import materialize
 
 # Features are hashed to this many bits.
@@ -40,6 +42,28 @@ def bounded_sample(examples: DataFrame, max_rows: int, balanced: bool = False) -
     return materialize(likely.orderBy("turn", "id", "label").limit(max_rows))
 
 
+def collect_packed(
+    sample: DataFrame, numbers: Callable[[pa.Array], Iterable[np.ndarray]], *order: str
+) -> tuple[list, list[bytes]]:
+    """The ``label`` and the ``numbers`` of each ``text`` of a bounded sample, in ``order``.
+
+    The numbers are whole and not negative. They travel and stay compressed, to be ``unpacked`` a
+    few rows at a time, since a process keeps much of the memory that it once needed.
+    """
+
+    def pack(texts: pa.Array) -> pa.Array:
+        rows = (row.astype("<u4") for some in in_slices(texts) for row in numbers(some))
+        return pa.array([zlib.compress(row.tobytes(), 1) for row in rows], pa.binary())
+
+    rows = sorted(sample.select(*order, "label", F.arrow_udf(pack, "binary")("text")).collect())
+    return [row[-2] for row in rows], [row[-1] for row in rows]
+
+
+def unpacked(packed: bytes) -> np.ndarray:
+    """The numbers of one row of ``collect_packed``."""
+    return np.frombuffer(zlib.decompress(packed), "<u4")
+
+
 class SparseRows(NamedTuple):
     """A matrix whose row ``i`` has the entries from ``bounds[i]`` up to ``bounds[i + 1]``."""
 

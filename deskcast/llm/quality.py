@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskcast.llm.broadcasts import broadcast_object
-from deskcast.llm.learning import SLOTS, SparseRows, bounded_sample
-from deskcast.llm.texts import Characters, bounds_of, in_slices, run_starts, scramble, window_hashes
+from deskcast.llm.learning import SLOTS, SparseRows, bounded_sample, collect_packed, unpacked
+from deskcast.llm.texts import Characters, in_slices, run_starts, scramble, window_hashes
 
 # The score from which a document counts as good enough to train on.
 MIN_QUALITY = 0.3
@@ -37,13 +37,21 @@ class TermWeights:
     slots: np.ndarray
     weights: np.ndarray
 
-    def matrix(self, texts: pa.Array) -> SparseRows:
-        """A row per text and a column per term: the root of its count, times its weight."""
+    def counts(self, texts: pa.Array) -> SparseRows:
+        """A row per text and a column per term: how often the text holds it."""
         counts, places = term_counts(texts), np.full(SLOTS, -1, np.int32)
         places[self.slots] = np.arange(len(self.slots))
         known = counts._replace(columns=places[counts.columns])
-        known = known.where(known.columns >= 0)
-        return known._replace(values=np.sqrt(known.values) * self.weights[known.columns])
+        return known.where(known.columns >= 0)
+
+    def weighted(self, columns: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The root of each count, times the weight of its term."""
+        return np.sqrt(counts) * self.weights[columns]
+
+    def matrix(self, texts: pa.Array) -> SparseRows:
+        """The weighted counts."""
+        known = self.counts(texts)
+        return known._replace(values=self.weighted(known.columns, known.values))
 
 
 @dataclass(frozen=True)
@@ -123,9 +131,9 @@ def train_quality_model(
     chosen = bounded_sample(known.join(texts, "id", "left_semi"), max_examples)
     sample = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text"))
 
-    examples = _weighted_examples(sample.toDF("id", "label", "text"), terms)
-    blocks = partial(_dense_blocks, examples["text"], len(terms.slots))
-    axes, marked = _leading_axes(blocks, len(terms.slots), dimensions), examples["label"].to_numpy()
+    marked, examples = _counted_examples(sample.toDF("id", "label", "text"), terms)
+    blocks = partial(_dense_blocks, examples, terms)
+    axes = _leading_axes(blocks, len(terms.slots), dimensions)
     vectors = _unit_rows(np.vstack([block @ axes for block in blocks()]))
     tried = np.arange(0, len(marked), len(marked) // _TRIED_EXAMPLES + 1)
     return min(
@@ -195,27 +203,26 @@ def _kind(character: str) -> int:
     return _BLANK if character.isspace() else _DIGIT if character.isdigit() else _SYMBOL
 
 
-def _weighted_examples(sample: DataFrame, terms: TermWeights) -> pa.Table:
-    """The examples in the order of their ids, with their weighted terms in place of their text."""
+def _counted_examples(sample: DataFrame, terms: TermWeights) -> tuple[np.ndarray, list[bytes]]:
+    """In the order of their ids, the examples' labels; and packed, their terms and then counts."""
 
-    def entries(texts: pa.Array) -> pa.Array:
-        blocks = [terms.matrix(some) for some in in_slices(texts)]
-        parts = ((block.columns, block.values, block.sizes) for block in blocks)
-        columns, values, sizes = map(np.concatenate, zip(*parts))
-        pairs = pa.StructArray.from_arrays([columns, values], ["term", "value"])
-        return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), pairs)
+    def entries(texts: pa.Array) -> list[np.ndarray]:
+        known = terms.counts(texts)
+        return np.hsplit(np.array([known.columns, known.values]), known.bounds[1:-1])
 
-    weighted = F.arrow_udf(entries, "array<struct<term: int, value: double>>")("text")
-    return sample.withColumn("text", weighted).toArrow().sort_by("id")
+    labels, packed = collect_packed(sample, entries, "id")
+    return np.array(labels, float), packed
 
 
-def _dense_blocks(examples: pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:
+def _dense_blocks(examples: list[bytes], terms: TermWeights) -> Iterator[np.ndarray]:
     """The matrix of the examples' unit rows, a few at a time; one empty block if there are none."""
-    for top in range(0, max(len(examples), 1), _DOCUMENTS_PER_PRODUCT):
-        some = examples[top : top + _DOCUMENTS_PER_PRODUCT].combine_chunks()
-        columns, values = (part.to_numpy() for part in some.flatten().flatten())
-        rows = np.arange(len(some)).repeat(some.value_lengths().to_numpy())
-        block = np.zeros((len(some), width))
+    if not examples:
+        yield np.zeros((0, len(terms.slots)))
+    for top in range(0, len(examples), _DOCUMENTS_PER_PRODUCT):
+        some = [unpacked(own).reshape(2, -1) for own in examples[top:][:_DOCUMENTS_PER_PRODUCT]]
+        columns, counts = np.hstack(some)
+        rows = np.arange(len(some)).repeat([own.shape[1] for own in some])
+        block, values = np.zeros((len(some), len(terms.slots))), terms.weighted(columns, counts)
         block[rows, columns] = values / np.sqrt(np.bincount(rows, values**2))[rows]
         yield block
 

@@ -1,6 +1,7 @@
 """Language identification: the kernel, the regression behind it, and held-out accuracy."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -104,3 +105,13 @@ def test_held_out_accuracy_does_not_rest_on_held_out_labels(spark, extract, tmp_
     found = queries.document_languages(spark, str(tmp_path)).collect()
     assert sorted(row.doc_id for row in found) == sorted(truth)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.98
+
+
+def test_a_full_sample_is_fitted_without_holding_its_kernel(spark):
+    rows = [(n, sentence(name, 3, n), name) for n, name in enumerate([*SYLLABLES] * 2800)]
+    docs = documents(spark, rows, "lang string")
+    tracemalloc.start()
+    fitted = train_language_model(docs)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert fitted.languages == tuple(SYLLABLES) and peak < 60e6

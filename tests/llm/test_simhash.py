@@ -110,3 +110,12 @@ def test_the_report_on_a_corpus(spark, extract):
     prints = {key: plain_fingerprint(text) for key, text in rows}
     expected = [(key, f"{prints[key]:016x}", group) for key, group in plain_groups(prints).items()]
     assert tuples(queries.simhash_groups(spark, extract)) == sorted(expected)
+
+
+def test_few_links_take_few_tasks_however_wide_the_shuffles_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "50")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = connected_components(session.range(9).selectExpr("id AS a", "id + 1 AS b"))
+    assert found.rdd.getNumPartitions() <= 2
+    assert [size for _, size in found.groupBy("component").count().collect()] == [10]
