@@ -15,6 +15,7 @@ from deskcast.series import arima, backtest
 from deskcast.series.arima import DEFAULT_SPEC, ArimaSpec
 from deskcast.series.diagnostics import information_criteria, named_elements, normal_tests
 from deskcast.series.newton import maximize_likelihood, shorter_predictors
+from deskcast.session import spread
 
 
 def fit(lagged: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
@@ -23,7 +24,9 @@ def fit(lagged: DataFrame, spec: ArimaSpec = DEFAULT_SPEC) -> DataFrame:
     The table serves forecasts and roots like that of ``arima.fit``. It adds ``mean_diff``,
     ``loglik`` and ``converged``, and its first ``std_err`` is that of the mean difference.
     """
-    return refine(arima.fit(lagged, spec))
+    # Each Python step of a task has a worker of its own, so the search gets a stage of its own. By
+    # the keys alone the models are placed already, and Spark would leave this shuffle out.
+    return refine(spread(arima.fit(lagged, spec), *spec.keys, "n_points"))
 
 
 def refine(models: DataFrame) -> DataFrame:

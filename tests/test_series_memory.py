@@ -6,7 +6,7 @@ import numpy as np
 
 from deskcast.series import arima, likelihood
 from deskcast.series.newton import maximize_likelihood
-from tests.support import largest_batch_bytes, random_walk, series_table
+from tests.support import final_plan, largest_batch_bytes, random_walk, series_table
 
 
 def lagged_walk(session):
@@ -55,3 +55,9 @@ def test_likelihood_residuals_come_from_limited_batches(spark):
     lagged = lagged_walk(session)
     assert likelihood.residuals(lagged, likelihood.fit(lagged)).count() == 39
     assert largest_batch_bytes(session) < 5e6
+
+
+def test_no_task_of_the_likelihood_residuals_has_more_than_two_python_workers(spark):
+    lagged = lagged_walk(spark)
+    stages = final_plan(likelihood.residuals(lagged, likelihood.fit(lagged))).split("Exchange")
+    assert max(stage.count("ArrowEvalPython") for stage in stages) == 2
