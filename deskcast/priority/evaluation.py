@@ -27,7 +27,7 @@ def compare_sizes(
     items = model.split_items(rows)
     schema = StructType.fromDDL(_SELECTION_SCHEMA)
     candidates = {
-        (fitted.trees.getMaxDepth(), trees): fitted.first_trees(trees)
+        (fitted.size[1], trees): fitted.first_trees(trees)
         for fitted in model.fit_depths(items, spec, stop_early=False)
         for trees in range(tree_step, spec.trees + 1, tree_step)
     }
