@@ -50,28 +50,32 @@ def permutation_importance(training: Training, seed: int = 0) -> DataFrame:
     """Per feature, the holdout accuracy that is lost when its values are permuted among the items.
 
     The test items form a ring in the order of a hash, and each borrows the value of its successor.
-    That is one join for all features. Without a training item there are no rows.
+    That is one join for all features. An item is scored again only where the borrowed value differs
+    from its own. Without a training item there are no rows.
     """
     features = list(training.model.features)
     order = [F.xxhash64(F.lit(seed), "item_id"), F.col("item_id")]
-    ring = with_rank(training.split.where("is_test"), order)
-    n_test = ring.count()
+    tested = training.model.predict(training.split.where("is_test"))
+    judged = tested.select("item_id", "label", *features, _is_right().alias("was_right"))
+    ring = with_rank(judged, order)
+    n_test, n_right = ring.agg(F.count("*"), F.count_if("was_right")).first()
     borrower = F.pmod(F.col("rank") - 1, F.lit(max(n_test, 1)))
     lenders = ring.select(borrower.alias("rank"), F.struct(*features).alias("lent"))
-    # Variant -1 borrows nothing.
-    variants = spread(ring.join(lenders, "rank"), "item_id").withColumn(
-        "variant", F.explode(F.sequence(F.lit(-1), F.lit(len(features) - 1)))
-    )
+    differences = F.array(*(F.col("lent")[name] != F.col(name) for name in features))
+    pairs = spread(ring.join(lenders, "rank"), "item_id")
+    variants = pairs.select("*", F.posexplode(differences).alias("variant", "differs"))
     shuffled = {
         name: F.when(F.col("variant") == place, F.col("lent")[name]).otherwise(F.col(name))
         for place, name in enumerate(features)
     }
-    scored = training.model.predict(variants.withColumns(shuffled).drop("lent"))
+    scored = training.model.predict(variants.where("differs").withColumns(shuffled).drop("lent"))
     # One row per feature is collected.
-    right = dict(scored.groupBy("variant").agg(F.count_if(_is_right())).collect())
+    gained = F.count_if(_is_right()) - F.count_if("was_right")
+    gains = dict(scored.groupBy("variant").agg(gained).collect())
+    right = {n: n_right + gains.get(n, 0) for n in range(len(features))}
     ranked = [] if training.split.where("NOT is_test").isEmpty() else range(len(features))
     report = [
-        (features[n], n_test, right[-1] / n_test, right[n] / n_test, rank)
+        (features[n], n_test, n_right / n_test, right[n] / n_test, rank)
         for rank, n in enumerate(sorted(ranked, key=right.get))
     ]
     schema = "feature string, n_test bigint, accuracy double, shuffled_accuracy double, rank bigint"
