@@ -20,6 +20,9 @@ SERIES_PER_PARTITION = 4096
 # Spark spends milliseconds on each entry of state that it hands to Python, however small, so this
 # many neighbouring ids share one. Stored progress depends on the number.
 _SERIES_PER_ENTRY = 64
+# PySpark pads every row that comes back with an empty row of state, which costs far more than a
+# point. So this many points share a row: few, because Arrow batches are cut by rows, not by bytes.
+_POINTS_PER_ROW = 16
 _POINT = np.dtype([("series_id", "<i8"), ("day", "<i4"), ("loaded", "<i8"), ("y", "<f8")])
 
 _Points = dict[str, np.ndarray]
@@ -56,12 +59,13 @@ def series_forecasts(
     entries = condensed.selectExpr("*", f"series_id div {_SERIES_PER_ENTRY} AS entry")
     changed_series = entries.groupBy("entry").applyInPandasWithState(
         _take_in,
-        "series_id long, day int, y double",
+        "series_id array<long>, day array<int>, y array<double>",
         ", ".join(f"{name} binary" for name in _POINT.names),
         "update",
         GroupStateTimeout.NoTimeout,
     )
-    return TableStream(changed_series, refit, table, folder)
+    changed_points = changed_series.selectExpr("inline(arrays_zip(series_id, day, y))")
+    return TableStream(changed_points, refit, table, folder)
 
 
 def _points(rows: pd.DataFrame) -> _Points:
@@ -93,4 +97,9 @@ def _take_in(
         points, changed = _latest(points, arrived), np.union1d(changed, arrived["series_id"])
     state.update(tuple(values.tobytes() for values in points.values()))
     is_changed = np.isin(points["series_id"], changed)
-    yield pd.DataFrame({name: points[name][is_changed] for name in ("series_id", "day", "y")})
+    returned = ("series_id", "day", "y")
+    yield pd.DataFrame({name: _in_rows(points[name][is_changed].tolist()) for name in returned})
+
+
+def _in_rows(values: list) -> list[list]:
+    return [values[at : at + _POINTS_PER_ROW] for at in range(0, len(values), _POINTS_PER_ROW)]
