@@ -11,6 +11,10 @@ from deskcast.sources.files import Versions
 from deskcast.sources.readers import Source, read_table
 from deskcast.sources.schemas import OPERATIONAL_TABLES
 
+_COUNTS = ("n_rows", "repeated_rows", "undated_rows")
+# A power of two, few enough to broadcast.
+_ID_BUCKETS = 2**19
+
 
 def take_snapshot(source: Source, folder: str) -> DataFrame:
     """Copy each source to a new snapshot under ``folder`` and report on the copies.
@@ -27,33 +31,64 @@ def take_snapshot(source: Source, folder: str) -> DataFrame:
     run_together(spark, *writes)
     versions.add(copy=copy)
     copies = {name: read_table(spark, f"{folder}/{copy}", name) for name in OPERATIONAL_TABLES}
-    reports = (_dirt_report(name, rows, copies["work_items"]) for name, rows in copies.items())
+    known = _known_items(copies["work_items"])
+    reports = (_dirt_report(name, rows, known) for name, rows in copies.items())
     return reduce(DataFrame.unionByName, reports)
 
 
-def _dirt_report(name: str, rows: DataFrame, work_items: DataFrame) -> DataFrame:
+def _known_items(work_items: DataFrame) -> DataFrame:
+    """Spark scans and shuffles these once, as long as each reader takes all rows and columns."""
+    is_undated = _is_undated("work_items").alias("is_undated_item")
+    return work_items.select("item_id", is_undated).repartition("item_id")
+
+
+def _dirt_report(name: str, rows: DataFrame, known: DataFrame) -> DataFrame:
+    dirt = _work_item_dirt(rows, known) if name == "work_items" else _dirt(name, rows, known)
+    return dirt.agg(F.lit(name).alias("table_name"), *map(_total, (*_COUNTS, "unknown_item_rows")))
+
+
+def _dirt(name: str, rows: DataFrame, known: DataFrame) -> DataFrame:
     """Copies collapse first and items next, so that no later step meets a hot key."""
-    date_column = OPERATIONAL_TABLES[name]
-    is_undated = F.col(date_column).isNull() if date_column else F.lit(False)
     n_rows = F.col("n_rows")
     groups = (
         rows.groupBy(*rows.drop("loaded_at").columns)
         .agg(F.count("*").alias("n_rows"))
-        .withColumns({"repeated_rows": n_rows - 1, "undated_rows": F.when(is_undated, n_rows)})
+        .withColumn("repeated_rows", n_rows - 1)
+        .withColumn("undated_rows", F.when(_is_undated(name), n_rows))
     )
-    counts = ("n_rows", "repeated_rows", "undated_rows")
-    totals = [_total(F.col(count)).alias(count) for count in counts]
     is_unknown = F.lit(False)
     if "item_id" in rows.columns:
-        known = work_items.select("item_id", F.lit(True).alias("is_known"))
-        groups = groups.groupBy("item_id").agg(*totals).join(known, "item_id", "left")
-        is_unknown = F.col("is_known").isNull()
-    return groups.agg(
-        F.lit(name).alias("table_name"),
-        *totals,
-        _total(F.when(is_unknown, n_rows)).alias("unknown_item_rows"),
+        # A left join would filter the null ids out of ``known``, and so scan it again.
+        groups = groups.groupBy("item_id").agg(*map(_total, _COUNTS)).join(known, "item_id", "full")
+        is_unknown = F.col("is_undated_item").isNull()
+    return groups.select(*_COUNTS, F.when(is_unknown, n_rows).alias("unknown_item_rows"))
+
+
+def _work_item_dirt(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """An item with an id of its own repeats no other, so its wide row need not be compared.
+
+    Shared and null ids are looked up by their hash bucket, which bounds the broadcast.
+    """
+    # Naming both columns keeps them from being pruned. The null id counts 0.
+    uses = F.expr("count(item_id, is_undated_item) AS uses")
+    shared = known.groupBy("item_id").agg(uses).where("uses != 1")
+    bucket = F.xxhash64("item_id").bitwiseAND(_ID_BUCKETS - 1)
+    doubtful = F.broadcast(shared.select(bucket.alias("bucket")).distinct())
+    in_doubt = bucket == F.col("bucket")
+
+    ids = known.join(doubtful, in_doubt, "left")
+    candidates = rows.join(doubtful, in_doubt, "left_semi")
+    compared = _dirt("work_items", candidates, ids.where("bucket IS NOT NULL"))
+    single = ids.where("bucket IS NULL").selectExpr(
+        "1 AS n_rows", "int(is_undated_item) AS undated_rows"
     )
+    return compared.unionByName(single, allowMissingColumns=True)
+
+
+def _is_undated(name: str) -> Column:
+    date_column = OPERATIONAL_TABLES[name]
+    return F.col(date_column).isNull() if date_column else F.lit(False)
 
 
-def _total(count: Column) -> Column:
-    return F.coalesce(F.sum(count), F.lit(0))
+def _total(count: str) -> Column:
+    return F.coalesce(F.sum(count), F.lit(0)).alias(count)

@@ -176,3 +176,22 @@ def test_a_bad_source_stops_the_snapshot_before_any_write(spark, tmp_path):
 def test_empty_sources_are_reported(spark, tmp_path, empty_extract):
     report = take_snapshot(FolderSource(spark, empty_extract), str(tmp_path))
     assert tuples(report) == [(name, 0, 0, 0, 0) for name in sorted(OPERATIONAL_TABLES)]
+
+
+@pytest.mark.parametrize("buckets", [1, 4, 2**19])
+def test_null_ids_and_ids_in_one_bucket_are_counted_exactly(spark, tmp_path, monkeypatch, buckets):
+    monkeypatch.setattr("deskcast.plans.snapshot._ID_BUCKETS", buckets)
+    items = [{"item_id": n, "approval_date": AS_OF.date() if n % 2 else None} for n in range(10)]
+    steps = [{"item_id": n} for n in (1, 1, 2, 77, 77, None, None)]
+    nameless = [{"rating": 1}, {"rating": 1}, {"rating": 2}]
+    folder = write_extract(tmp_path / "sources", work_items=items + nameless, item_steps=steps)
+    report = tuples(take_snapshot(FolderSource(spark, folder), str(tmp_path / "snapshot")))
+    assert {("work_items", 13, 1, 8, 3), ("item_steps", 7, 3, 7, 4)} <= set(report)
+
+
+def test_the_rows_of_a_repeated_item_id_count_once_for_each_of_its_items(spark, tmp_path):
+    items = [{"item_id": 1}, {"item_id": 1}, {"item_id": 1, "rating": 2}, {"item_id": 2}]
+    steps = [{"item_id": 1}, {"item_id": 2}]
+    folder = write_extract(tmp_path / "sources", work_items=items, item_steps=steps)
+    report = tuples(take_snapshot(FolderSource(spark, folder), str(tmp_path / "snapshot")))
+    assert {("work_items", 10, 3, 10, 0), ("item_steps", 4, 0, 4, 0)} <= set(report)
