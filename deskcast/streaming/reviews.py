@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskcast.capacity.staffing import desk_days, is_full_day
+from deskcast.session import materialize
 from deskcast.sources.tables import by_month
 from deskcast.streaming.feeds import TableStream, open_stream_table
 
@@ -22,8 +23,11 @@ def daily_productivity(reviews: DataFrame, folder: str) -> TableStream:
     )
 
     def upsert(changed: DataFrame) -> None:
-        reviewers.upsert(changed.where(is_full_day()), [*_DAY, "reviewer"])
-        touched = reviewers.read_near(changed).join(changed, _DAY, "left_semi")
+        # An upsert names its rows twice. Spark finds only the first in the cached batch, and would
+        # restore, update and commit the state of the counts again for the second.
+        full_days = materialize(changed.where(is_full_day()))
+        reviewers.upsert(full_days, [*_DAY, "reviewer"])
+        touched = reviewers.read_near(full_days).join(full_days, _DAY, "left_semi")
         table.upsert(desk_days(touched), _DAY)
 
     dated = reviews.withColumn("review_date", F.to_date("review_ts"))
