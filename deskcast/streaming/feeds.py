Look each review up once in stream_reviewer_productivity

Symptom: Dropping repeated reviews took half of the CPU of stream_reviewer_productivity, 12.7 of 25.2 seconds.
Evidence: That stage does little but read and write state, and RocksDB looked every key up a second time before writing it, only to report its total rows.
Fix: Turn that count off in the state settings of all streams. Their progress no longer counts numRowsTotal, unless the session sets trackTotalNumberOfRows itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1010 -> 831 s, shuffle 0.80 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.47 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2697 -> 2074 s, shuffle 4.88 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.76 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1034 -> 707 s, shuffle 0.74 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.45 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -19,6 +19,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Else RocksDB looks each key up again before writing it, only to report ``numRowsTotal``.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
